@@ -1,0 +1,7 @@
+"""Plain-SQL statements of what several jobs return, over the raw tables as named views.
+
+They are written for DuckDB and serve as independent statements of each job's result:
+the tests run them over small tables and compare with the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
