@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -59,33 +59,61 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
                      *[e.alias(f"x_{name}") for name, e in extra.items()]).first()
     vals = vals.select(*columns)
     result: dict[str, float | None] = {name: first[f"x_{name}"] for name in extra}
-    brackets: dict[str, tuple[float, float]] = {}
+    todo: dict[str, tuple] = {}
     for i, c in enumerate(columns):
         n = first[f"n_{i}"]
         if not n:
             result[c] = None
             continue
         lo, hi = first[f"b_{i}"]
-        brackets[c] = (lo, hi)
-    if not brackets:
-        return result
-    names = list(brackets)
-    counts = vals.agg(
-        *[F.count_if(F.col(c) < F.lit(brackets[c][0])).alias(f"below_{i}") for i, c in enumerate(names)],
-        *[F.count_if(F.col(c) <= F.lit(brackets[c][1])).alias(f"upto_{i}") for i, c in enumerate(names)],
-    ).first()
+        todo[c] = (n, lo, hi)
+    while todo:
+        solved, retry = _solve_brackets(vals, todo, q, accuracy)
+        result.update(solved)
+        todo = retry
+    return result
+
+
+def _solve_brackets(vals: DataFrame, todo: dict[str, tuple], q: float,
+                    accuracy: int) -> tuple[dict[str, float], dict[str, tuple]]:
+    """One pass over ``vals``: verify each bracket (via observed counts) and gather its values.
+
+    Returns the solved columns and, for brackets the sketch missed, widened brackets to
+    try again.  A bracket with too many distinct values is narrowed by refinement.
+    """
+    names = list(todo)
+    obs = Observation("bracket_counts")
+    checks = []
+    for i, c in enumerate(names):
+        _, lo, hi = todo[c]
+        below = F.count_if(F.col(c) < F.lit(lo)) if lo is not None else F.lit(0).cast("bigint")
+        upto = F.count_if(F.col(c) <= F.lit(hi)) if hi is not None else F.count(c)
+        checks += [below.alias(f"below_{i}"), upto.alias(f"upto_{i}")]
+    observed = vals.observe(obs, *checks)
+    tagged = F.array(*[F.when(_between(c, todo[c][1], todo[c][2]),
+                              F.struct(F.lit(i).alias("i"), F.col(c).alias("v"))) for i, c in enumerate(names)])
+    grouped = (observed.select(F.explode(tagged).alias("p")).filter(F.col("p").isNotNull())
+               .groupBy("p.i", "p.v").count())
+    rows = grouped.limit(MAX_BRACKET_VALUES * len(names) + 1).collect()
+    metrics = obs.get
+    pairs: dict[int, list] = {i: [] for i in range(len(names))}
+    for r in rows:
+        pairs[r["i"]].append((r["v"], r["count"]))
+    solved, retry = {}, {}
     for i, c in enumerate(names):
-        n = first[f"n_{columns.index(c)}"]
+        n, lo, hi = todo[c]
         h, k1, k2 = _ranks(n, q)
-        lo, hi = brackets[c]
-        below, upto = counts[f"below_{i}"], counts[f"upto_{i}"]
-        if below > k1:  # sketch overshot: open the bracket downwards
-            lo, below = None, 0
-        if upto < k2 + 1:  # sketch undershot: open the bracket upwards
-            hi = None
-        x1, x2 = _solve_in_bracket(vals, c, lo, hi, k1 - below, k2 - below, accuracy)
-        result[c] = x1 + (h - k1) * (x2 - x1)
-    return result
+        below, upto = metrics[f"below_{i}"], metrics[f"upto_{i}"]
+        if below > k1 or upto < k2 + 1:
+            retry[c] = (n, None if below > k1 else lo, None if upto < k2 + 1 else hi)
+            continue
+        if len(pairs[i]) >= MAX_BRACKET_VALUES or len(rows) > MAX_BRACKET_VALUES * len(names):
+            x1, x2 = _solve_in_bracket(vals, c, lo, hi, k1 - below, k2 - below, accuracy)
+        else:
+            ordered = sorted(pairs[i])
+            x1, x2 = _pick(ordered, k1 - below), _pick(ordered, k2 - below)
+        solved[c] = x1 + (h - k1) * (x2 - x1)
+    return solved, retry
 
 
 def _between(c: str, lo, hi):

@@ -1,7 +1,472 @@
-"""Plain-SQL statements of what several jobs return, over the raw tables as named views.
+"""Plain-SQL statements of what the jobs return, over the raw tables as named views.
 
 They are written for DuckDB and serve as independent statements of each job's result:
-the tests run them over small tables and compare with the Spark jobs.
+the tests run them over small tables (including rows with NULLs, repeats and repeated
+keys) and compare with the Spark jobs.  Shared steps are SQL fragments composed below.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# A time text parses when it is exactly 'yyyy-MM-dd HH:mm:ss' and a real date-time.
+def _ts(col: str) -> str:
+    return (f"CASE WHEN length({col}) = 19 AND regexp_full_match({col}, "
+            f"'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_cast({col} AS TIMESTAMP) END")
+
+
+TIME_COLUMNS = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+                "order_delivered_customer_date", "order_estimated_delivery_date"]
+
+TYPED_ORDERS_SQL = (
+    "SELECT ingest_line, order_id, customer_id, order_status, "
+    + ", ".join(f"{_ts(c)} AS {c}" for c in TIME_COLUMNS)
+    + " FROM shop_orders")
+
+# Surviving rows: parsed, not delivered before purchase, with floored delivery days.
+SURVIVING_ORDERS_SQL = f"""
+SELECT *, CAST(floor((epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) / 86400) AS BIGINT)
+          AS delivery_days
+FROM ({TYPED_ORDERS_SQL}) t
+WHERE NOT coalesce(order_delivered_customer_date < order_purchase_timestamp, false)"""
+
+CLEAN_ORDER_COLS = ("order_id, customer_id, order_status, " + ", ".join(TIME_COLUMNS)
+                    + ", delivery_days, ingest_line")
+
+CLEAN_ORDERS_SQL = f"""
+SELECT {CLEAN_ORDER_COLS} FROM ({SURVIVING_ORDERS_SQL}) s
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_line) = 1"""
+
+REPAIRED_ORDERS_SQL = f"""
+WITH s AS ({SURVIVING_ORDERS_SQL}),
+r AS (
+  SELECT * REPLACE (
+      CASE WHEN sw THEN order_delivered_customer_date ELSE order_delivered_carrier_date END
+        AS order_delivered_carrier_date,
+      CASE WHEN sw THEN order_delivered_carrier_date ELSE order_delivered_customer_date END
+        AS order_delivered_customer_date)
+  FROM (SELECT *, coalesce(order_delivered_carrier_date > order_delivered_customer_date, false) AS sw FROM s) x)
+SELECT order_id, customer_id, order_status, {", ".join(TIME_COLUMNS)},
+       CAST(floor((epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) / 86400) AS BIGINT)
+         AS delivery_days, ingest_line, sw AS dates_swapped
+FROM r QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingest_line) = 1"""
+
+CARRIER_AFTER_DELIVERY_SQL = f"""
+SELECT count(*) FILTER (WHERE order_delivered_carrier_date > order_delivered_customer_date)
+       AS carrier_after_customer
+FROM ({SURVIVING_ORDERS_SQL}) s"""
+
+DELIVERY_ANOMALIES_SQL = f"""
+SELECT count(*) FILTER (WHERE delivery_days < 0) AS negative_days,
+       count(*) FILTER (WHERE delivery_days > 365) AS very_long_days
+FROM ({SURVIVING_ORDERS_SQL}) s"""
+
+CLEANING_SUMMARY_SQL = f"""
+WITH t AS ({TYPED_ORDERS_SQL}), s AS ({SURVIVING_ORDERS_SQL}), c AS ({CLEAN_ORDERS_SQL})
+SELECT * FROM (VALUES
+  ('rows_input', (SELECT count(*) FROM t)),
+  ('rows_dropped', (SELECT count(*) FROM t) - (SELECT count(*) FROM s)),
+  ('rows_kept', (SELECT count(*) FROM c)),
+  ('rows_processed', (SELECT count(*) FROM c) + (SELECT count(*) FROM t) - (SELECT count(*) FROM s)),
+  ('carrier_after_customer',
+     (SELECT count(*) FROM s WHERE order_delivered_carrier_date > order_delivered_customer_date)),
+  ('negative_delivery_days', (SELECT count(*) FROM s WHERE delivery_days < 0)),
+  ('very_long_delivery_days', (SELECT count(*) FROM s WHERE delivery_days > 365)),
+  ('duplicate_order_ids_remaining', (SELECT count(*) - count(DISTINCT order_id) FROM c))
+) v(measure, value)"""
+
+TIMESTAMP_FAILURES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {_ts(c)} IS NULL) AS failures, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS missing, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_ts(c)} IS NULL) AS malformed FROM shop_orders"
+    for c in TIME_COLUMNS)
+
+
+def _flag(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN 'missing' WHEN {_ts(c)} IS NOT NULL THEN 'ok' ELSE 'malformed' END"
+
+
+TIMESTAMP_REVIEW_FLAGS_SQL = (
+    "SELECT ingest_line, order_id, " + ", ".join(f"{_flag(c)} AS {c}_flag" for c in TIME_COLUMNS)
+    + ", (" + " OR ".join(f"{_flag(c)} <> 'ok'" for c in TIME_COLUMNS) + ") AS needs_review FROM shop_orders")
+
+STATUS_COUNTS_SQL = "SELECT order_status, count(*) AS row_count FROM shop_orders GROUP BY order_status"
+
+UNKNOWN_STATUSES_SQL = """
+SELECT DISTINCT order_status FROM shop_orders
+WHERE order_status IS NOT NULL AND order_status NOT IN
+  ('created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered', 'canceled', 'unavailable')"""
+
+UNDELIVERED_BY_STATUS_SQL = f"""
+SELECT order_status, count(*) AS orders FROM ({CLEAN_ORDERS_SQL}) c
+WHERE order_delivered_customer_date IS NULL GROUP BY order_status"""
+
+DELIVERY_DAYS_HISTOGRAM_SQL = f"""
+SELECT delivery_days, count(*) AS orders FROM ({CLEAN_ORDERS_SQL}) c GROUP BY delivery_days"""
+
+CLEAN_CUSTOMERS_SQL = """
+SELECT DISTINCT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, customer_state
+FROM shop_customers WHERE customer_id IS NOT NULL AND trim(customer_id, ' ') <> ''"""
+
+REPEAT_CUSTOMERS_SQL = """
+SELECT count(*) AS rows, count(DISTINCT customer_unique_id) AS distinct_persons,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT customer_unique_id FROM shop_customers)) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT customer_unique_id FROM shop_customers WHERE customer_unique_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) AS persons_with_repeats
+FROM shop_customers"""
+
+
+def _norm(c: str) -> str:
+    inner = f"regexp_replace(lower(trim({c}, ' ')), '[ _-]+', '_', 'g')"
+    return f"CASE WHEN {c} IS NULL OR {inner} = '' THEN 'unknown' ELSE {inner} END"
+
+
+NORMALIZE_CATEGORIES_SQL = f"""
+SELECT product_category_name AS raw_category, {_norm('product_category_name')} AS normalized_category,
+       count(*) AS products
+FROM shop_products GROUP BY product_category_name"""
+
+_INT_COLS = ["product_name_lenght", "product_description_lenght", "product_photos_qty"]
+_SIZE_COLS = ["product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"]
+
+PRODUCT_MEDIANS_SQL = "SELECT " + ", ".join(
+    [f"CAST(round(quantile_cont({c}, 0.5)) AS INTEGER) AS {c}" for c in _INT_COLS]
+    + [f"quantile_cont({c}, 0.5) AS {c}" for c in _SIZE_COLS]) + " FROM shop_products"
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT p.product_id, {_norm('p.product_category_name')} AS product_category_name,
+  {", ".join(f"coalesce(p.{c}, m.{c}) AS {c}" for c in _INT_COLS + _SIZE_COLS)},
+  ({" OR ".join(f"p.{c} IS NULL" for c in _INT_COLS + _SIZE_COLS)}) AS is_imputed
+FROM shop_products p, ({PRODUCT_MEDIANS_SQL}) m"""
+
+PRODUCT_IMPUTATION_REPORT_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS column_name, CAST((SELECT {c} FROM ({PRODUCT_MEDIANS_SQL})) AS DOUBLE) AS fill_value, "
+     f"count(*) FILTER (WHERE {c} IS NULL) AS imputed_rows FROM shop_products" for c in _INT_COLS + _SIZE_COLS]
+    + ["SELECT 'any', CAST(NULL AS DOUBLE), count(*) FILTER (WHERE "
+       + " OR ".join(f"{c} IS NULL" for c in _INT_COLS + _SIZE_COLS) + ") FROM shop_products"])
+
+TRANSLATE_CATEGORIES_SQL = f"""
+SELECT c.product_category_name, count(*) AS products,
+       coalesce(any_value(t.product_category_name_english), c.product_category_name) AS product_category_name_english,
+       any_value(t.product_category_name_english) IS NOT NULL AS translated
+FROM ({CLEAN_PRODUCTS_SQL}) c LEFT JOIN category_translation t USING (product_category_name)
+GROUP BY c.product_category_name"""
+
+ORDER_REVENUE_SQL = """
+SELECT order_id,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS order_revenue,
+       CAST(coalesce(sum(CAST(freight_value AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS total_freight,
+       count(order_item_id) AS items_count,
+       CAST(sum(CAST(price AS DECIMAL(18,2))) AS DOUBLE) / count(price) AS average_item_price
+FROM shop_order_items WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+GROSS_ORDER_REVENUE_SQL = """
+SELECT order_id, item_revenue, freight, CAST(item_revenue + freight AS DECIMAL(28,2)) AS gross_revenue FROM (
+  SELECT order_id,
+         CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS item_revenue,
+         CAST(coalesce(sum(CAST(freight_value AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS freight
+  FROM shop_order_items WHERE order_id IS NOT NULL GROUP BY order_id) g"""
+
+SELLER_REVENUE_SQL = """
+SELECT seller_id, count(*) AS lines,
+       CAST(coalesce(sum(CAST(price AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS item_revenue,
+       CAST(coalesce(sum(CAST(freight_value AS DECIMAL(18,2))), 0) AS DECIMAL(28,2)) AS freight,
+       count(DISTINCT order_id) AS orders
+FROM shop_order_items GROUP BY seller_id"""
+
+AMOUNT_VIOLATIONS_SQL = """
+SELECT count(*) FILTER (WHERE price <= 0) AS price_not_positive,
+       count(*) FILTER (WHERE freight_value < 0) AS freight_negative
+FROM shop_order_items"""
+
+NULL_KEYS_SQL = """
+SELECT 'shop_customers.customer_id' AS key_column, count(*) FILTER (WHERE customer_id IS NULL) AS null_rows
+  FROM shop_customers
+UNION ALL SELECT 'shop_orders.order_id', count(*) FILTER (WHERE order_id IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_order_items.order_id', count(*) FILTER (WHERE order_id IS NULL) FROM shop_order_items
+UNION ALL SELECT 'shop_products.product_id', count(*) FILTER (WHERE product_id IS NULL) FROM shop_products"""
+
+
+def _orphans(child: str, ccol: str, parent: str, pcol: str) -> str:
+    return (f"(SELECT count(*) FROM {child} c WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {parent} p WHERE p.{pcol} IS NOT DISTINCT FROM c.{ccol}))")
+
+
+_LINKS = [("shop_orders", "customer_id", "shop_customers", "customer_id"),
+          ("shop_order_items", "order_id", "shop_orders", "order_id"),
+          ("shop_order_items", "product_id", "shop_products", "product_id")]
+
+ORPHAN_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}.{cc} -> {p}.{pc}' AS link, (SELECT count(*) FROM {c}) AS child_rows, "
+    f"{_orphans(c, cc, p, pc)} AS orphan_rows" for c, cc, p, pc in _LINKS)
+
+_KEYS = [("shop_customers", "customer_id"), ("shop_orders", "order_id"),
+         ("shop_order_items", "order_id, order_item_id"), ("shop_products", "product_id")]
+
+DUPLICATE_KEY_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_columns, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {t})) AS surplus_rows"
+    for t, k in _KEYS)
+
+DUPLICATE_KEY_GROUPS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_columns, "
+    f"(SELECT count(*) FROM (SELECT {k} FROM {t} GROUP BY {k} HAVING count(*) > 1)) AS repeated_keys"
+    for t, k in _KEYS)
+
+PRIMARY_KEY_GATE_SQL = """
+SELECT order_id, count(*) AS row_count, CASE WHEN order_id IS NULL THEN 'null' ELSE 'repeated' END AS violation
+FROM shop_orders GROUP BY order_id HAVING order_id IS NULL OR count(*) > 1"""
+
+JOIN_CARDINALITY_SQL = """
+SELECT 'shop_products.product_id' AS side, product_id AS key_value, count(*) AS row_count
+FROM shop_products GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'shop_orders.order_id', order_id, count(*) FROM shop_orders GROUP BY order_id HAVING count(*) > 1"""
+
+RAW_VALIDATION_SQL = f"""
+SELECT 'orders_missing_customer' AS check_name, {_orphans(*_LINKS[0])} AS value
+UNION ALL SELECT 'items_missing_order', {_orphans(*_LINKS[1])}
+UNION ALL SELECT 'items_missing_product', {_orphans(*_LINKS[2])}
+UNION ALL SELECT 'customers_duplicate_customer_id',
+  (SELECT count(*) FROM shop_customers) - (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM shop_customers))
+UNION ALL SELECT 'orders_duplicate_order_id',
+  (SELECT count(*) FROM shop_orders) - (SELECT count(*) FROM (SELECT DISTINCT order_id FROM shop_orders))
+UNION ALL SELECT 'items_duplicate_order_item', (SELECT count(*) FROM shop_order_items)
+  - (SELECT count(*) FROM (SELECT DISTINCT order_id, order_item_id FROM shop_order_items))
+UNION ALL SELECT 'items_price_not_positive', (SELECT count(*) FROM shop_order_items WHERE price <= 0)
+UNION ALL SELECT 'items_freight_negative', (SELECT count(*) FROM shop_order_items WHERE freight_value < 0)
+""" + "".join(
+    f"UNION ALL SELECT '{c}_parse_failures', (SELECT count(*) FROM shop_orders WHERE {_ts(c)} IS NULL)\n"
+    for c in TIME_COLUMNS)
+
+KEY_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS key_column, count(DISTINCT {c}) = count(*) AS is_unique, "
+    f"count(DISTINCT {c}) AS unique_count, count(*) AS total FROM {t}"
+    for t, c in [("shop_customers", "customer_id"), ("shop_orders", "order_id"), ("shop_products", "product_id")])
+
+COMPOSITE_KEY_CHECK_SQL = """
+SELECT 'shop_order_items' AS table_name, 'order_id, order_item_id' AS key_columns,
+       u = n AS is_unique, u AS unique_count, n AS total
+FROM (SELECT (SELECT count(*) FROM (SELECT DISTINCT order_id, order_item_id FROM shop_order_items)) AS u,
+             (SELECT count(*) FROM shop_order_items) AS n)"""
+
+_RAW_TABLES = ["shop_customers", "shop_orders", "shop_order_items", "shop_products", "category_translation"]
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))"
+    f" AS duplicate_rows" for t in _RAW_TABLES)
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count FROM {t}" for t in _RAW_TABLES)
+
+UNMATCHED_PRODUCTS_SQL = """
+SELECT missing_product + missing_category AS null_category_lines, missing_product, missing_category FROM (
+  SELECT count(*) FILTER (WHERE p.product_id IS NULL) AS missing_product,
+         count(*) FILTER (WHERE p.product_id IS NOT NULL AND p.product_category_name IS NULL) AS missing_category
+  FROM shop_order_items i LEFT JOIN shop_products p ON i.product_id = p.product_id)"""
+
+REVENUE_WITHOUT_ORDER_SQL = f"""
+SELECT count(*) AS revenue_rows,
+       count(*) FILTER (WHERE c.order_id IS NULL) AS revenue_not_in_orders
+FROM ({ORDER_REVENUE_SQL}) r LEFT JOIN ({CLEAN_ORDERS_SQL}) c ON r.order_id = c.order_id"""
+
+ORPHAN_KEYS_SQL = f"""
+SELECT count(*) AS missing_customer_ids FROM (SELECT DISTINCT customer_id FROM ({CLEAN_ORDERS_SQL})) o
+WHERE NOT EXISTS (SELECT 1 FROM ({CLEAN_CUSTOMERS_SQL}) c WHERE c.customer_id = o.customer_id)"""
+
+DELIVERY_DAYS_BY_STATE_SQL = f"""
+SELECT s.customer_state, count(*) AS orders, avg(o.delivery_days) AS mean_days, max(o.delivery_days) AS max_days
+FROM ({CLEAN_ORDERS_SQL}) o
+JOIN (SELECT DISTINCT customer_id, customer_state FROM ({CLEAN_CUSTOMERS_SQL})) s ON o.customer_id = s.customer_id
+WHERE o.delivery_days IS NOT NULL GROUP BY s.customer_state"""
+
+# Order lines with their cleaned product attributes (unmatched lines keep NULLs).
+LINES_SQL = f"""
+SELECT i.order_id, i.order_item_id, i.product_id,
+       CAST(i.price AS DECIMAL(18,2)) AS price, CAST(i.freight_value AS DECIMAL(18,2)) AS freight_value,
+       p.product_category_name, p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm,
+       p.product_length_cm * p.product_height_cm * p.product_width_cm AS item_volume_cm3
+FROM shop_order_items i LEFT JOIN ({CLEAN_PRODUCTS_SQL}) p ON i.product_id = p.product_id"""
+
+SIZE_THRESHOLDS_SQL = f"""
+SELECT quantile_cont(product_weight_g, 0.99) AS weight_p99, quantile_cont(item_volume_cm3, 0.99) AS volume_p99
+FROM ({LINES_SQL}) l"""
+
+FLAGGED_LINES_SQL = f"""
+SELECT *, is_invalid OR is_outlier AS is_abnormal FROM (
+  SELECT l.*,
+    coalesce(l.product_weight_g <= 0, false) OR coalesce(l.product_length_cm <= 0, false)
+      OR coalesce(l.product_height_cm <= 0, false) OR coalesce(l.product_width_cm <= 0, false)
+      OR coalesce(l.item_volume_cm3 <= 0, false) AS is_invalid,
+    coalesce(l.product_weight_g > t.weight_p99, false) OR coalesce(l.item_volume_cm3 > t.volume_p99, false)
+      AS is_outlier
+  FROM ({LINES_SQL}) l, ({SIZE_THRESHOLDS_SQL}) t) x"""
+
+ITEM_ABNORMAL_FLAGS_SQL = f"""
+SELECT order_id, order_item_id, product_id, item_volume_cm3, is_invalid, is_outlier, is_abnormal
+FROM ({FLAGGED_LINES_SQL}) f"""
+
+ORDER_PRODUCT_METRICS_SQL = f"""
+SELECT order_id, count(DISTINCT product_category_name) AS distinct_categories,
+       avg(product_weight_g) AS average_product_weight, coalesce(sum(item_volume_cm3), 0.0) AS total_volume_cm3
+FROM ({LINES_SQL}) l WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+ORDER_ABNORMAL_FLAGS_SQL = f"""
+SELECT order_id, count(*) FILTER (WHERE is_abnormal) AS abnormal_items_count,
+       count(*) FILTER (WHERE is_abnormal) > 0 AS has_abnormal_item
+FROM ({FLAGGED_LINES_SQL}) f WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+ABNORMAL_TOTALS_SQL = f"""
+SELECT count(*) FILTER (WHERE is_abnormal) AS abnormal_items,
+       count(DISTINCT order_id) FILTER (WHERE is_abnormal) AS orders_with_abnormal
+FROM ({FLAGGED_LINES_SQL}) f"""
+
+CATEGORY_ABNORMAL_RATES_SQL = f"""
+SELECT product_category_name, count(*) AS lines, count(*) FILTER (WHERE is_abnormal) AS abnormal_lines,
+       count(*) FILTER (WHERE is_abnormal) / count(*) AS abnormal_share
+FROM ({FLAGGED_LINES_SQL}) f WHERE product_category_name IS NOT NULL GROUP BY product_category_name"""
+
+CATEGORY_REVENUE_INSIGHTS_SQL = f"""
+WITH c AS (
+  SELECT product_category_name, CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS category_revenue,
+         count(order_item_id) AS items_sold, CAST(sum(price) AS DOUBLE) / count(price) AS average_price
+  FROM ({LINES_SQL}) l WHERE product_category_name IS NOT NULL GROUP BY product_category_name)
+SELECT c.*, CASE WHEN t.total > 0 THEN CAST(category_revenue AS DOUBLE) * 100.0 / CAST(t.total AS DOUBLE)
+                 ELSE 0.0 END AS revenue_share_pct
+FROM c, (SELECT sum(category_revenue) AS total FROM c) t"""
+
+CATEGORY_PRICE_OUTLIERS_SQL = f"""
+WITH m AS (SELECT * FROM ({LINES_SQL}) l WHERE product_category_name IS NOT NULL),
+q AS (SELECT product_category_name, quantile_cont(CAST(price AS DOUBLE), 0.99) AS price_p99
+      FROM m GROUP BY product_category_name)
+SELECT m.product_category_name, count(*) AS lines, any_value(q.price_p99) AS price_p99,
+       count(*) FILTER (WHERE CAST(m.price AS DOUBLE) > q.price_p99) AS above_p99,
+       count(*) FILTER (WHERE m.price <= 0) AS not_positive
+FROM m JOIN q USING (product_category_name) GROUP BY m.product_category_name"""
+
+ENRICHED_ORDERS_SQL = f"""
+WITH f AS ({FLAGGED_LINES_SQL}),
+m AS (
+  SELECT order_id,
+         CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS order_revenue,
+         CAST(coalesce(sum(freight_value), 0) AS DECIMAL(28,2)) AS total_freight,
+         count(order_item_id) AS items_count,
+         CAST(sum(price) AS DOUBLE) / count(price) AS average_item_price,
+         count(DISTINCT product_category_name) AS distinct_categories,
+         avg(product_weight_g) AS average_product_weight,
+         sum(item_volume_cm3) AS total_volume_cm3,
+         count(*) FILTER (WHERE is_abnormal) AS abnormal_items_count
+  FROM f WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT c.*,
+  coalesce(m.order_revenue, CAST(0 AS DECIMAL(28,2))) AS order_revenue,
+  coalesce(m.total_freight, CAST(0 AS DECIMAL(28,2))) AS total_freight,
+  coalesce(m.items_count, 0) AS items_count,
+  coalesce(m.average_item_price, 0.0) AS average_item_price,
+  coalesce(m.distinct_categories, 0) AS distinct_categories,
+  coalesce(m.average_product_weight, 0.0) AS average_product_weight,
+  coalesce(m.total_volume_cm3, 0.0) AS total_volume_cm3,
+  coalesce(m.abnormal_items_count, 0) AS abnormal_items_count,
+  coalesce(m.abnormal_items_count, 0) > 0 AS has_abnormal_item
+FROM ({CLEAN_ORDERS_SQL}) c LEFT JOIN m ON c.order_id = m.order_id"""
+
+REVENUE_CHECKS_SQL = f"""
+SELECT count(*) FILTER (WHERE order_revenue < 0) AS negative_revenue,
+       count(*) FILTER (WHERE order_revenue = 0) AS zero_revenue,
+       count(*) FILTER (WHERE items_count > 0 AND order_revenue <= 0) AS items_without_revenue,
+       count(*) - count(DISTINCT order_id) AS duplicate_orders
+FROM ({ENRICHED_ORDERS_SQL}) e"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+SELECT count(*) FILTER (WHERE items_count > 0) AS checked_orders,
+       count(*) FILTER (WHERE items_count > 0
+         AND abs(average_item_price - CAST(order_revenue AS DOUBLE) / items_count) > 1e-6) AS mismatched_orders,
+       count(*) FILTER (WHERE order_revenue IS NULL) + count(*) FILTER (WHERE total_freight IS NULL)
+         + count(*) FILTER (WHERE items_count IS NULL) + count(*) FILTER (WHERE average_item_price IS NULL)
+         AS null_revenue_fields
+FROM ({ENRICHED_ORDERS_SQL}) e"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, customer_id) AS INTEGER) AS rank, * FROM (
+  SELECT customer_id, CAST(sum(order_revenue) AS DECIMAL(28,2)) AS total_revenue, count(*) AS orders
+  FROM ({ENRICHED_ORDERS_SQL}) e WHERE customer_id IS NOT NULL GROUP BY customer_id)
+ORDER BY total_revenue DESC, customer_id LIMIT 5"""
+
+CUSTOMER_LIFETIME_SQL = f"""
+SELECT p.customer_unique_id, count(DISTINCT e.order_id) AS orders,
+       CAST(sum(e.order_revenue) AS DECIMAL(28,2)) AS total_revenue,
+       min(e.order_purchase_timestamp) AS first_purchase, max(e.order_purchase_timestamp) AS last_purchase
+FROM ({ENRICHED_ORDERS_SQL}) e
+JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM ({CLEAN_CUSTOMERS_SQL})) p ON e.customer_id = p.customer_id
+GROUP BY p.customer_unique_id"""
+
+STATUS_REVENUE_SQL = f"""
+SELECT order_status, count(*) AS orders, CAST(sum(order_revenue) AS DECIMAL(28,2)) AS order_revenue,
+       CAST(sum(total_freight) AS DECIMAL(28,2)) AS total_freight, CAST(sum(items_count) AS BIGINT) AS items
+FROM ({ENRICHED_ORDERS_SQL}) e GROUP BY order_status"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, count(*) AS orders,
+       CAST(sum(order_revenue) AS DECIMAL(28,2)) AS order_revenue,
+       CAST(sum(total_freight) AS DECIMAL(28,2)) AS total_freight, CAST(sum(items_count) AS BIGINT) AS items
+FROM ({ENRICHED_ORDERS_SQL}) e GROUP BY 1"""
+
+TYPED_ORDER_ITEMS_SQL = f"""
+SELECT order_id, CAST(order_item_id AS INTEGER) AS order_item_id, product_id, seller_id,
+       {_ts('shipping_limit_date')} AS shipping_limit_date,
+       CAST(price AS DECIMAL(18,2)) AS price, CAST(freight_value AS DECIMAL(18,2)) AS freight_value
+FROM shop_order_items"""
+
+ORACLE_SQL: dict[str, str] = {
+    "typed_orders": TYPED_ORDERS_SQL,
+    "typed_order_items": TYPED_ORDER_ITEMS_SQL,
+    "clean_orders": CLEAN_ORDERS_SQL,
+    "repair_delivery_dates": REPAIRED_ORDERS_SQL,
+    "cleaning_summary": CLEANING_SUMMARY_SQL,
+    "carrier_after_delivery": CARRIER_AFTER_DELIVERY_SQL,
+    "delivery_anomalies": DELIVERY_ANOMALIES_SQL,
+    "timestamp_failures": TIMESTAMP_FAILURES_SQL,
+    "timestamp_review_flags": TIMESTAMP_REVIEW_FLAGS_SQL,
+    "status_counts": STATUS_COUNTS_SQL,
+    "unknown_statuses": UNKNOWN_STATUSES_SQL,
+    "undelivered_by_status": UNDELIVERED_BY_STATUS_SQL,
+    "delivery_days_histogram": DELIVERY_DAYS_HISTOGRAM_SQL,
+    "clean_customers": CLEAN_CUSTOMERS_SQL,
+    "repeat_customers": REPEAT_CUSTOMERS_SQL,
+    "normalize_categories": NORMALIZE_CATEGORIES_SQL,
+    "clean_products": CLEAN_PRODUCTS_SQL,
+    "product_imputation_report": PRODUCT_IMPUTATION_REPORT_SQL,
+    "translate_categories": TRANSLATE_CATEGORIES_SQL,
+    "order_revenue": ORDER_REVENUE_SQL,
+    "gross_order_revenue": GROSS_ORDER_REVENUE_SQL,
+    "seller_revenue": SELLER_REVENUE_SQL,
+    "amount_violations": AMOUNT_VIOLATIONS_SQL,
+    "null_keys": NULL_KEYS_SQL,
+    "orphan_rows": ORPHAN_ROWS_SQL,
+    "duplicate_key_rows": DUPLICATE_KEY_ROWS_SQL,
+    "duplicate_key_groups": DUPLICATE_KEY_GROUPS_SQL,
+    "primary_key_gate": PRIMARY_KEY_GATE_SQL,
+    "join_cardinality": JOIN_CARDINALITY_SQL,
+    "raw_validation": RAW_VALIDATION_SQL,
+    "key_check": KEY_CHECK_SQL,
+    "composite_key_check": COMPOSITE_KEY_CHECK_SQL,
+    "duplicate_rows": DUPLICATE_ROWS_SQL,
+    "table_shape": TABLE_SHAPE_SQL,
+    "unmatched_products": UNMATCHED_PRODUCTS_SQL,
+    "revenue_without_order": REVENUE_WITHOUT_ORDER_SQL,
+    "orphan_keys": ORPHAN_KEYS_SQL,
+    "delivery_days_by_state": DELIVERY_DAYS_BY_STATE_SQL,
+    "size_thresholds": SIZE_THRESHOLDS_SQL,
+    "item_abnormal_flags": ITEM_ABNORMAL_FLAGS_SQL,
+    "order_product_metrics": ORDER_PRODUCT_METRICS_SQL,
+    "order_abnormal_flags": ORDER_ABNORMAL_FLAGS_SQL,
+    "abnormal_totals": ABNORMAL_TOTALS_SQL,
+    "category_abnormal_rates": CATEGORY_ABNORMAL_RATES_SQL,
+    "category_revenue_insights": CATEGORY_REVENUE_INSIGHTS_SQL,
+    "category_price_outliers": CATEGORY_PRICE_OUTLIERS_SQL,
+    "enriched_orders": ENRICHED_ORDERS_SQL,
+    "revenue_checks": REVENUE_CHECKS_SQL,
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "customer_lifetime": CUSTOMER_LIFETIME_SQL,
+    "status_revenue": STATUS_REVENUE_SQL,
+    "monthly_revenue": MONTHLY_REVENUE_SQL,
+}
