@@ -465,3 +465,34 @@ def staging_check_report(spark, root, database: str = DEFAULT_DATABASE):
 def revenue_summary(spark, root, database: str = DEFAULT_DATABASE):
     staging_load(spark, root, database).collect()
     return staging.revenue_summary(spark.table(qualified(database, "stg_order_revenue")))
+
+
+def full_refresh(spark, root, database: str = DEFAULT_DATABASE):
+    """One end-to-end run: ingest, validate, clean, enrich, publish, load staging, check.
+
+    Each stage writes its tables with overwrite and the next stage reads them back, so
+    lineage is cut between stages and a run restarted after a stop rewrites the same
+    tables and returns the same check rows.
+    """
+    out = output_root(spark)
+    ingest = raw_src.raw_ingest(spark, root=root)
+    missing = [r.table_name for r in ingest.collect() if r.status != "loaded"]
+    if missing:
+        raise FileNotFoundError(f"raw tables missing: {', '.join(missing)}")
+    publish.write_parquet(validation.raw_validation(_raw(spark, root)), f"{out}/refresh/raw_validation")
+    contract = f"{out}/contract"
+    cleaned = {
+        "customers_cleaned": clean_customers_frame(spark, root),
+        "products_cleaned": clean_products_frame(spark, root),
+        "orders_cleaned": clean_orders_frame(spark, root),
+    }
+    for name, df in cleaned.items():
+        publish.write_parquet(df, f"{contract}/{name}")
+    stored = {name: spark.read.parquet(f"{contract}/{name}") for name in cleaned}
+    result = enrichment.enrich_orders(stored["orders_cleaned"], _raw(spark, root).items, stored["products_cleaned"])
+    publish.write_parquet(result.enriched, f"{contract}/orders_enriched")
+    publish.write_parquet(result.categories, f"{out}/category_revenue_insights")
+    enriched = spark.read.parquet(f"{contract}/orders_enriched")
+    staging.load_staging(spark, stored["customers_cleaned"], stored["products_cleaned"], stored["orders_cleaned"],
+                         enriched, database).collect()
+    return staging.staging_check_report(spark, database)
