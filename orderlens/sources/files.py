@@ -22,8 +22,15 @@ CSV_OPTIONS = {
     "timestampFormat": TIME_LAYOUT,
     "dateFormat": "yyyy-MM-dd",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# On read, an unquoted empty field is NULL and a quoted empty field is empty text.  The
+# parser reports unquoted empties as the null token, so a token that never occurs in
+# data keeps the two apart.
+_READ_NULL_TOKEN = "\u0000"
+
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing any earlier copy."""
@@ -38,6 +45,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by :func:`write_csv` back under ``schema`` (bound by header name)."""
     opts = dict(CSV_OPTIONS)
-    opts.pop("emptyValue")
-    return (spark.read.options(**opts).option("multiLine", "true").option("enforceSchema", "false")
-            .option("emptyValue", "").schema(schema).csv(path))
+    opts.update({"emptyValue": "", "nullValue": _READ_NULL_TOKEN, "multiLine": "true", "enforceSchema": "false"})
+    return spark.read.options(**opts).schema(schema).csv(path)
