@@ -361,9 +361,10 @@ def seller_revenue(spark, root):
     return enrichment.seller_revenue(_raw(spark, root).items)
 
 
-def enrich(spark, root) -> enrichment.Enrichment:
+def enrich(spark, root, clean_products_df: DataFrame | None = None) -> enrichment.Enrichment:
     raw = _raw(spark, root)
-    return enrichment.enrich_orders(clean_orders_frame(spark, root), raw.items, clean_products_frame(spark, root))
+    prods = clean_products_df if clean_products_df is not None else clean_products_frame(spark, root)
+    return enrichment.enrich_orders(clean_orders_frame(spark, root), raw.items, prods)
 
 
 def enriched_orders(spark, root):
@@ -431,10 +432,11 @@ def orphan_keys(spark, root):
 # ---------------------------------------------------------------- publishing and staging
 
 def contract_publish(spark, root):
-    result = enrich(spark, root)
+    prods = clean_products_frame(spark, root)
+    result = enrich(spark, root, prods)
     tables = {
         "customers_cleaned": clean_customers_frame(spark, root),
-        "products_cleaned": clean_products_frame(spark, root),
+        "products_cleaned": prods,
         "orders_cleaned": clean_orders_frame(spark, root),
         "orders_enriched": result.enriched,
     }
@@ -447,8 +449,9 @@ def csv_export(spark, root):
 
 
 def staging_load(spark, root, database: str = DEFAULT_DATABASE):
-    result = enrich(spark, root)
-    return staging.load_staging(spark, clean_customers_frame(spark, root), clean_products_frame(spark, root),
+    prods = clean_products_frame(spark, root)
+    result = enrich(spark, root, prods)
+    return staging.load_staging(spark, clean_customers_frame(spark, root), prods,
                                 clean_orders_frame(spark, root), result.enriched, database)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A dimension side is broadcast only when its row count is at most this.  Above it the
 # join stays a shuffle join and adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -35,14 +35,18 @@ def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key
     """One row (child_rows, orphan_rows): child rows whose key equals no parent key.
 
     With ``null_matches_null`` a NULL child key matches a NULL parent key, as a membership
-    test does; otherwise NULL equals nothing.  The parent side is reduced to its distinct
-    keys first, so a repeated parent key can never multiply child rows.
+    test does; otherwise NULL equals nothing.  Both sides are reduced to one row per key
+    before the join (child keys with their row counts, combined map-side; parent keys
+    distinct), so a hot child key never lands whole in one join task and a repeated
+    parent key can never multiply child rows.
     """
     keys = parent.select(F.col(parent_key).alias("__pk")).distinct().withColumn("__hit", F.lit(True))
-    c = child.select(F.col(child_key).alias("__ck"))
+    c = child.groupBy(F.col(child_key).alias("__ck")).agg(F.count(F.lit(1)).alias("__n"))
     if null_matches_null:
         cond = c["__ck"].eqNullSafe(keys["__pk"])
     else:
         cond = c["__ck"] == keys["__pk"]
-    return (c.join(keys, cond, "left")
-            .agg(F.count(F.lit(1)).alias("child_rows"), F.count_if(F.col("__hit").isNull()).alias("orphan_rows")))
+    joined = c.join(keys, cond, "left")
+    return joined.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("orphan_rows"))

@@ -290,15 +290,22 @@ def unmatched_products(items: DataFrame, products: DataFrame,
                        broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Lines left without a category by the product join: absent product or NULL category.
 
-    ``products`` are the raw rows; a repeated product_id would multiply lines, exactly
-    as the join itself would.
+    ``products`` are the raw rows; a repeated product_id multiplies lines exactly as the
+    join itself would.  Lines are first counted per product_id (combined map-side, so
+    the best seller is one row), then joined to the catalogue.
     """
+    per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
     attrs = products.select("product_id", "product_category_name").withColumn("__matched", F.lit(True))
-    joined = items.select("product_id").join(broadcast_if_small(attrs, broadcast_rows), "product_id", "left")
-    missing_product = F.count_if(F.col("__matched").isNull())
-    missing_category = F.count_if(F.col("__matched").isNotNull() & F.col("product_category_name").isNull())
-    return joined.agg((missing_product + missing_category).alias("null_category_lines"),
-                      missing_product.alias("missing_product"), missing_category.alias("missing_category"))
+    joined = per_product.join(broadcast_if_small(attrs, broadcast_rows), "product_id", "left")
+    missing_product = F.sum(F.when(F.col("__matched").isNull(), F.col("__n")))
+    missing_category = F.sum(F.when(F.col("__matched").isNotNull() & F.col("product_category_name").isNull(),
+                                    F.col("__n")))
+    zero = F.lit(0).cast("bigint")
+    return joined.agg(F.coalesce(missing_product, zero).alias("missing_product"),
+                      F.coalesce(missing_category, zero).alias("missing_category")).select(
+        (F.col("missing_product") + F.col("missing_category")).cast("bigint").alias("null_category_lines"),
+        F.col("missing_product").cast("bigint").alias("missing_product"),
+        F.col("missing_category").cast("bigint").alias("missing_category"))
 
 
 def category_price_outliers(lines: DataFrame, q: float = SIZE_QUANTILE) -> DataFrame:
