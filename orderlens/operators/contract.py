@@ -33,3 +33,29 @@ def require_columns(df: DataFrame | Sequence[str], required: Sequence[str], site
 
 def report_frame(spark: SparkSession, rows: list[tuple[str, str, bool]]) -> DataFrame:
     return spark.createDataFrame(rows, "site string, column_name string, present boolean")
+
+
+def snake_case(name: str) -> str:
+    """Column name in lower snake case: 'Order Item-ID' -> 'order_item_id'."""
+    import re
+
+    spaced = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", spaced).strip("_").lower()
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Standardise names to snake case and cast to ``schema`` by name; bad values become NULL.
+
+    Declared columns missing from ``df`` are added as NULL; undeclared ones are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    by_name = {snake_case(c): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        src = by_name.get(field.name)
+        if src is None:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)

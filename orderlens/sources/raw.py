@@ -96,3 +96,35 @@ def raw_ingest(spark: SparkSession, locations: dict[str, str] | None = None,
             rows.append((name, "missing", None))
     schema = "table_name string, status string, row_count bigint"
     return spark.createDataFrame(rows, schema).withColumn("row_count", F.col("row_count").cast("bigint"))
+
+
+# Text tokens a spreadsheet-style export uses for "no value"; read as NULL.
+DEFAULT_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A"]
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType,
+                 null_tokens: list[str] | None = None) -> DataFrame:
+    """Read a headed CSV export under a declared schema, binding columns by header name.
+
+    Every field is read as text first (so nothing is lost to positional binding or
+    inference), missing-value tokens become NULL, then each declared column is cast with
+    ``try_cast`` (a bad value becomes NULL instead of failing) and NaN becomes NULL.
+    A UTF-8 byte-order mark before the header is ignored.  Declared columns absent from
+    the file are NULL; extra columns are dropped.
+    """
+    tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
+    text = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+            .option("inferSchema", "false").option("encoding", "UTF-8").csv(path))
+    renamed = text.toDF(*[c.lstrip("\ufeff") for c in text.columns])
+    cols = []
+    for field in schema.fields:
+        if field.name in renamed.columns:
+            raw = F.col(field.name)
+            value = F.when(~raw.isin(tokens), raw)
+            typed = value.try_cast(field.dataType)
+            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                typed = F.when(~F.isnan(typed), typed)
+            cols.append(typed.alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return renamed.select(*cols)
