@@ -42,9 +42,18 @@ def timestamp_flag(col: Column | str) -> Column:
             .otherwise(F.lit("malformed")))
 
 
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def floor_days_between(start: Column | str, end: Column | str) -> Column:
-    """Whole elapsed days from ``start`` to ``end``, floored: 23 hours is 0, minus 5 hours is -1."""
-    seconds = F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole elapsed days from ``start`` to ``end``, floored: 23 hours is 0, minus 5 hours is -1.
+
+    Computed from calendar fields of the zone-less times (day difference plus
+    second-of-day difference), so the result never depends on the session time zone.
+    """
+    s, e = _col(start), _col(end)
+    seconds = F.datediff(F.to_date(e), F.to_date(s)).cast("bigint") * 86400 + (_second_of_day(e) - _second_of_day(s))
     return F.floor(seconds / F.lit(86400)).cast("bigint")
 
 

@@ -60,3 +60,15 @@ def test_no_python_udf_in_cleaning_plan(spark, data_dir):
     plan = jobs.clean_orders_frame(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_delivery_days_do_not_depend_on_session_zone(spark):
+    rows = [("2019-11-02 12:00:00", "2019-11-04 11:30:00"), ("2021-03-13 23:00:00", "2021-03-15 00:30:00")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    expr = floor_days_between(parse_export_timestamp("a"), parse_export_timestamp("b")).alias("d")
+    results = []
+    for zone in ["UTC", "America/Sao_Paulo", "America/New_York"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        results.append([r.d for r in df.select(expr).collect()])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2] == [1, 1]
