@@ -30,16 +30,23 @@ _PASS_SCHEMA = T.StructType([
 _STATE_SCHEMA = T.StructType([T.StructField("first_line", T.LongType(), True)])
 
 
-def _first_row_per_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of an order the first time the order is seen; afterwards nothing."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[[rows["ingest_line"].idxmin()]]
-    state.update((int(first["ingest_line"].iloc[0]),))
-    yield first
+def _first_row_function():
+    """The per-order state function, built as a closure so it ships to Python workers by
+    value and needs nothing from this package on the executors."""
+
+    def first_row_per_order(key: tuple, batches: Iterator[pd.DataFrame],
+                            state: GroupState) -> Iterator[pd.DataFrame]:
+        # Emit the earliest row of an order the first time the order is seen; afterwards nothing.
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first = rows.loc[[rows["ingest_line"].idxmin()]]
+        state.update((int(first["ingest_line"].iloc[0]),))
+        yield first
+
+    return first_row_per_order
 
 
 def clean_orders_stream(stream: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def clean_orders_stream(stream: DataFrame) -> DataFrame:
     kept = surviving_orders(stream).select(*CLEAN_ORDER_COLUMNS)
     as_text = kept.select(*[kept[c].cast("string").alias(c) if c in _TIME else kept[c] for c in CLEAN_ORDER_COLUMNS])
     first = as_text.groupBy("order_id").applyInPandasWithState(
-        _first_row_per_order, _PASS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _first_row_function(), _PASS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return first.select(*[first[c].cast("timestamp_ntz").alias(c) if c in _TIME else first[c]
                           for c in CLEAN_ORDER_COLUMNS])
 
