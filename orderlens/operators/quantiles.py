@@ -4,7 +4,9 @@ Spark's exact ``percentile`` merges a value-to-count map of the whole column in
 task, which does not survive a column with billions of distinct values.  The exact
 operators here instead:
 
-1. bracket the target rank with ``percentile_approx`` (a bounded sketch per task);
+0. try one grouping pass: if every column has at most ``MAX_BRACKET_VALUES`` distinct
+   values, solve exactly from the (value, count) pairs and stop;
+1. otherwise bracket the target rank with ``percentile_approx`` (a bounded sketch per task);
 2. count, in one distributed pass, the values below and up to the bracket, and widen
    the bracket if the sketch missed (so the answer is exact whatever the sketch does);
 3. solve exactly inside the bracket, which holds about ``6 / accuracy`` of the rows;
@@ -52,20 +54,46 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
     extra = dict(extra or {})
     vals = df.select(*[_values(df, c).alias(c) for c in columns],
                      *[F.col(c) for c in df.columns if c not in columns])
-    lo_p, hi_p = max(0.0, q - _SLACK / accuracy), min(1.0, q + _SLACK / accuracy)
-    first = vals.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                     *[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(f"b_{i}")
-                       for i, c in enumerate(columns)],
-                     *[e.alias(f"x_{name}") for name, e in extra.items()]).first()
-    vals = vals.select(*columns)
+    # First try one pass: distinct values with their counts for every column.  When they
+    # fit the bound (typical for sizes and prices), the quantiles are solved from these
+    # counts directly; the row counts and side aggregates are observed in the same pass.
+    obs = Observation("quantile_inputs")
+    observed = vals.observe(obs, F.count(F.lit(1)).alias("__rows"),
+                            *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+                            *[e.alias(f"x_{name}") for name, e in extra.items()])
+    pairs = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("i"), F.col(c).alias("v")))
+                      for i, c in enumerate(columns)])
+    histogram = (observed.select(F.explode(pairs).alias("p")).filter(F.col("p").isNotNull())
+                 .groupBy("p.i", "p.v").count())
+    bound = MAX_BRACKET_VALUES * len(columns)
+    rows = histogram.limit(bound + 1).collect()
+    first = obs.get
     result: dict[str, float | None] = {name: first[f"x_{name}"] for name in extra}
+    if len(rows) <= bound:
+        counts: dict[int, list] = {i: [] for i in range(len(columns))}
+        for r in rows:
+            counts[r["i"]].append((r["v"], r["count"]))
+        for i, c in enumerate(columns):
+            n = first[f"n_{i}"]
+            if not n:
+                result[c] = None
+                continue
+            h, k1, k2 = _ranks(n, q)
+            ordered = sorted(counts[i])
+            x1, x2 = _pick(ordered, k1), _pick(ordered, k2)
+            result[c] = x1 + (h - k1) * (x2 - x1)
+        return result
+    vals = vals.select(*columns)
+    lo_p, hi_p = max(0.0, q - _SLACK / accuracy), min(1.0, q + _SLACK / accuracy)
+    sketch = vals.agg(*[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(f"b_{i}")
+                        for i, c in enumerate(columns)]).first()
     todo: dict[str, tuple] = {}
     for i, c in enumerate(columns):
         n = first[f"n_{i}"]
         if not n:
             result[c] = None
             continue
-        lo, hi = first[f"b_{i}"]
+        lo, hi = sketch[f"b_{i}"]
         todo[c] = (n, lo, hi)
     while todo:
         solved, retry = _solve_brackets(vals, todo, q, accuracy)

@@ -13,8 +13,11 @@ def brute(values, q):
     return float(np.quantile(np.array(vals, dtype=float), q, method="linear"))
 
 
+@pytest.mark.parametrize("bracket_bound", [200_000, 40])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_percentiles_match_brute_force(spark, seed):
+def test_exact_percentiles_match_brute_force(spark, seed, bracket_bound, monkeypatch):
+    # A small bound forces the sketch-and-bracket path instead of the one-pass histogram.
+    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", bracket_bound)
     rng = random.Random(seed)
     n = rng.choice([1, 2, 7, 500, 30000])
     a = [rng.choice([None, float(rng.randint(-5, 50)), rng.random() * 1000]) for _ in range(n)]
