@@ -199,6 +199,10 @@ def grouped_exact_percentile(df: DataFrame, group_cols: Sequence[str], col: str,
     g = list(group_cols)
     key = F.struct(*[F.col(k) for k in g])
     vals = df.select(*g, _values(df, col).alias("__v")).withColumn("__g", key)
+    hist = vals.filter(F.col("__v").isNotNull()).groupBy("__g", "__v").count()
+    widest = hist.groupBy("__g").count().agg(F.max("count")).first()[0]
+    if widest is None or widest <= MAX_BRACKET_VALUES:
+        return _grouped_from_histogram(vals, hist, g, q, out)
     lo_p, hi_p = max(0.0, q - _SLACK / accuracy), min(1.0, q + _SLACK / accuracy)
     stats = (vals.groupBy("__g")
              .agg(F.count("__v").alias("__n"),
@@ -239,6 +243,26 @@ def grouped_exact_percentile(df: DataFrame, group_cols: Sequence[str], col: str,
     return res.select(*[F.col(f"__g.{k}").alias(k) for k in g], out, F.col("__n").alias("n"))
 
 
+def _grouped_from_histogram(vals: DataFrame, hist: DataFrame, g: list[str], q: float, out: str) -> DataFrame:
+    """Per-group exact quantile from (group, value, count) rows; each group sorts at most
+    ``MAX_BRACKET_VALUES`` distinct values, however many rows it has."""
+    stats = (vals.groupBy("__g").agg(F.count("__v").alias("__n"))
+             .withColumn("__h", F.lit(q) * (F.col("__n") - 1))
+             .withColumn("__k1", F.floor("__h"))
+             .withColumn("__k2", F.ceil("__h")))
+    w = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (hist.withColumn("__cum", F.sum("count").over(w))
+              .withColumn("__prev", F.col("__cum") - F.col("count"))
+              .join(stats.select("__g", "__k1", "__k2"), "__g"))
+    picked = ranked.groupBy("__g").agg(
+        F.max(F.when((F.col("__prev") <= F.col("__k1")) & (F.col("__k1") < F.col("__cum")), F.col("__v"))).alias("__x1"),
+        F.max(F.when((F.col("__prev") <= F.col("__k2")) & (F.col("__k2") < F.col("__cum")), F.col("__v"))).alias("__x2"))
+    res = (stats.join(picked, "__g", "left")
+           .withColumn(out, F.when(F.col("__n") > 0, F.col("__x1") + (F.col("__h") - F.col("__k1"))
+                                   * (F.col("__x2") - F.col("__x1")))))
+    return res.select(*[F.col(f"__g.{k}").alias(k) for k in g], out, F.col("__n").alias("n"))
+
+
 def approx_percentiles(df: DataFrame, columns: Sequence[str], q: float,
                        accuracy: int = 10_000) -> DataFrame:
     """One-row DataFrame of approximate ``q`` quantiles (values present in the column).

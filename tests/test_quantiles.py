@@ -44,7 +44,10 @@ def test_refinement_when_bracket_is_wide(spark, monkeypatch):
     assert got == pytest.approx(brute(vals, 0.99), rel=1e-12)
 
 
-def test_grouped_exact_percentile(spark):
+@pytest.mark.parametrize("bracket_bound", [200_000, 40])
+def test_grouped_exact_percentile(spark, bracket_bound, monkeypatch):
+    # A small bound forces the sketch-and-bracket path instead of the histogram.
+    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", bracket_bound)
     rng = random.Random(11)
     rows = []
     groups = {"hot": 20000, "small": 3, "one": 1, "nulls": 4}
