@@ -470,3 +470,134 @@ ORACLE_SQL: dict[str, str] = {
     "status_revenue": STATUS_REVENUE_SQL,
     "monthly_revenue": MONTHLY_REVENUE_SQL,
 }
+
+
+# Declared columns of the raw tables, in stored order, with whether they are doubles.
+RAW_COLUMNS = {
+    "shop_customers": [("customer_id", False), ("customer_unique_id", False), ("customer_zip_code_prefix", False),
+                       ("customer_city", False), ("customer_state", False)],
+    "shop_orders": [("order_id", False), ("customer_id", False), ("order_status", False)]
+    + [(c, False) for c in TIME_COLUMNS] + [("ingest_line", False)],
+    "shop_order_items": [("order_id", False), ("order_item_id", False), ("product_id", False), ("seller_id", False),
+                         ("shipping_limit_date", False), ("price", True), ("freight_value", True)],
+    "shop_products": [("product_id", False), ("product_category_name", False)] + [(c, False) for c in _INT_COLS]
+    + [(c, True) for c in _SIZE_COLS],
+    "category_translation": [("product_category_name", False), ("product_category_name_english", False)],
+}
+
+
+def _null_test(col: str, is_double: bool) -> str:
+    return f"({col} IS NULL OR isnan({col}))" if is_double else f"{col} IS NULL"
+
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({i + 1} AS INTEGER) AS ordinal, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {_null_test(c, d)}) AS null_count FROM {t}"
+    for t, cols in RAW_COLUMNS.items() for i, (c, d) in enumerate(cols))
+
+TOP_NULL_COLUMNS_SQL = f"""
+SELECT table_name, CAST(rank AS INTEGER) AS rank, column_name, null_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY null_count DESC, ordinal) AS rank
+  FROM ({NULL_COUNTS_SQL}) n) r WHERE rank <= 10"""
+
+LEADING_KEY_PROBE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{cols[0][0]}' AS first_column, "
+    f"(SELECT count(*) FROM (SELECT {cols[0][0]} FROM {t} GROUP BY {cols[0][0]} HAVING count(*) > 1)) = 0 AS is_unique"
+    for t, cols in RAW_COLUMNS.items() if "id" in cols[0][0])
+
+_ORDER_RAW = "order_id, customer_id, order_status, " + ", ".join(TIME_COLUMNS) + ", ingest_line"
+
+TABLE_PREVIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY ingest_line) AS preview_row, {_ORDER_RAW}
+FROM shop_orders ORDER BY ingest_line LIMIT 5"""
+
+SAMPLE_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY ingest_line) AS sample_row, {_ORDER_RAW}
+FROM shop_orders ORDER BY ingest_line LIMIT 1000"""
+
+RAW_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, 'loaded' AS status, count(*) AS row_count FROM {t}" for t in RAW_COLUMNS)
+
+_PROFILE_KEYS = {"shop_customers": ["customer_id"], "shop_orders": ["order_id"],
+                 "shop_order_items": ["order_id", "order_item_id"], "shop_products": ["product_id"],
+                 "category_translation": ["product_category_name"]}
+_TYPES = {"shop_orders": {"ingest_line": "bigint"}, "shop_order_items": {"order_item_id": "bigint"},
+          "shop_products": {c: "int" for c in _INT_COLS}}
+
+
+def _profile(t: str) -> str:
+    keys = _PROFILE_KEYS[t]
+    cols = RAW_COLUMNS[t]
+    if len(keys) == 1:
+        k = keys[0]
+        kd = f"(SELECT count(DISTINCT {k}) FROM {t})"
+        ku = f"({kd} = (SELECT count(*) FROM {t}) AND (SELECT count(*) FROM {t} WHERE {k} IS NULL) = 0)"
+    else:
+        kd = f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {t}))"
+        ku = f"({kd} = (SELECT count(*) FROM {t}))"
+    parts = []
+    for i, (c, d) in enumerate(cols):
+        dtype = "double" if d else _TYPES.get(t, {}).get(c, "string")
+        parts.append(
+            f"SELECT '{t}' AS table_name, CAST({i + 1} AS INTEGER) AS ordinal, '{c}' AS column_name, "
+            f"'{dtype}' AS data_type, (SELECT count(*) FROM {t}) AS row_count, "
+            f"CAST({len(cols)} AS INTEGER) AS column_count, "
+            f"(SELECT count(*) FROM {t} WHERE {_null_test(c, d)}) AS null_count, "
+            f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows, "
+            f"'{', '.join(keys)}' AS key_columns, {kd} AS key_distinct, {ku} AS key_unique")
+    return " UNION ALL ".join(parts)
+
+
+DATASET_PROFILE_SQL = " UNION ALL ".join(_profile(t) for t in RAW_COLUMNS)
+
+REVENUE_SUMMARY_SQL = f"""
+SELECT count(*) AS order_rows, CAST(sum(order_revenue) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(min(order_revenue) AS DECIMAL(28,2)) AS min_order_revenue,
+       CAST(max(order_revenue) AS DECIMAL(28,2)) AS max_order_revenue,
+       CAST(sum(order_revenue) AS DOUBLE) / count(*) AS avg_order_revenue
+FROM ({ENRICHED_ORDERS_SQL}) e"""
+
+STAGING_ROW_COUNTS_SQL = f"""
+SELECT 'stg_customers' AS table_name, (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS row_count
+UNION ALL SELECT 'stg_products', (SELECT count(*) FROM shop_products)
+UNION ALL SELECT 'stg_orders', (SELECT count(*) FROM ({CLEAN_ORDERS_SQL}))
+UNION ALL SELECT 'stg_order_revenue', (SELECT count(*) FROM ({ENRICHED_ORDERS_SQL}))"""
+
+CONTRACT_PUBLISH_SQL = f"""
+SELECT 'customers_cleaned' AS table_name, (SELECT count(*) FROM ({CLEAN_CUSTOMERS_SQL})) AS row_count
+UNION ALL SELECT 'products_cleaned', (SELECT count(*) FROM shop_products)
+UNION ALL SELECT 'orders_cleaned', (SELECT count(*) FROM ({CLEAN_ORDERS_SQL}))
+UNION ALL SELECT 'orders_enriched', (SELECT count(*) FROM ({ENRICHED_ORDERS_SQL}))"""
+
+STAGING_CHECK_REPORT_SQL = f"""
+WITH c AS ({CLEAN_CUSTOMERS_SQL}), o AS ({CLEAN_ORDERS_SQL}), e AS ({ENRICHED_ORDERS_SQL})
+SELECT 'current_database' AS check_name, 'shop_staging' AS value
+UNION ALL SELECT 'stg_customers_rows', CAST((SELECT count(*) FROM c) AS VARCHAR)
+UNION ALL SELECT 'stg_products_rows', CAST((SELECT count(*) FROM shop_products) AS VARCHAR)
+UNION ALL SELECT 'stg_orders_rows', CAST((SELECT count(*) FROM o) AS VARCHAR)
+UNION ALL SELECT 'stg_order_revenue_rows', CAST((SELECT count(*) FROM e) AS VARCHAR)
+UNION ALL SELECT 'missing_order_id', CAST((SELECT count(*) FROM e WHERE order_id IS NULL) AS VARCHAR)
+UNION ALL SELECT 'duplicate_order_ids_count',
+  CAST((SELECT count(*) FROM (SELECT order_id FROM e GROUP BY order_id HAVING count(*) > 1)) AS VARCHAR)
+UNION ALL SELECT 'revenue_not_in_orders',
+  CAST((SELECT count(*) FROM e WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.order_id = e.order_id)) AS VARCHAR)
+UNION ALL SELECT 'orders_with_missing_customer',
+  CAST((SELECT count(*) FROM (SELECT DISTINCT customer_id FROM o) d
+        WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.customer_id = d.customer_id)) AS VARCHAR)"""
+
+ORACLE_SQL.update({
+    "null_counts": NULL_COUNTS_SQL,
+    "top_null_columns": TOP_NULL_COLUMNS_SQL,
+    "leading_key_probe": LEADING_KEY_PROBE_SQL,
+    "table_preview": TABLE_PREVIEW_SQL,
+    "sample_export": SAMPLE_EXPORT_SQL,
+    "raw_ingest": RAW_INGEST_SQL,
+    "dataset_profile": DATASET_PROFILE_SQL,
+    "revenue_summary": REVENUE_SUMMARY_SQL,
+    "staging_load": STAGING_ROW_COUNTS_SQL,
+    "staging_row_counts": STAGING_ROW_COUNTS_SQL,
+    "contract_publish": CONTRACT_PUBLISH_SQL,
+    "staging_check_report": STAGING_CHECK_REPORT_SQL,
+    "full_refresh": STAGING_CHECK_REPORT_SQL,
+    "csv_export": ENRICHED_ORDERS_SQL,
+})

@@ -35,11 +35,23 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """Folder of a staging table: ``<database location>/<table>``."""
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+
+
 def create_staging_schema(spark: SparkSession, database: str = DEFAULT_DATABASE) -> None:
-    """Create the database and the four typed tables if they are absent."""
+    """Create the database and the four typed tables if they are absent.
+
+    Tables are declared at fixed folders under the database location.  A catalog that
+    does not outlive its session (the default in-memory one) then re-attaches the same
+    folders in the next session instead of refusing to create over existing data.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for table, columns in STAGING_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({columns}) USING parquet")
+        location = table_location(spark, database, table)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(database, table)} ({columns}) USING parquet "
+                  f"LOCATION '{location}'")
 
 
 def replace_contents(df: DataFrame, database: str, table: str) -> None:

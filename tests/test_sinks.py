@@ -87,3 +87,15 @@ def test_staging_refuses_repeated_revenue_keys(spark):
     customers, products, orders, enriched = _staging_inputs(spark)
     with pytest.raises(KeyViolation):
         staging.load_staging(spark, customers, products, orders, enriched.unionByName(enriched), "staging_bad")
+
+
+def test_staging_reattaches_existing_folders(spark):
+    # A catalog that forgets its tables (as the in-memory one does between sessions)
+    # must not block the next load: the folders are re-attached and replaced.
+    customers, products, orders, enriched = _staging_inputs(spark)
+    db = "staging_reattach"
+    staging.load_staging(spark, customers, products, orders, enriched, db).collect()
+    for table in ["stg_customers", "stg_products", "stg_orders", "stg_order_revenue"]:
+        spark.sql(f"DROP TABLE {qualified(db, table)}")
+    again = dict(staging.load_staging(spark, customers.limit(1), products, orders, enriched, db).collect())
+    assert again == {"stg_customers": 1, "stg_products": 1, "stg_orders": 2, "stg_order_revenue": 2}
