@@ -499,3 +499,11 @@ def full_refresh(spark, root, database: str = DEFAULT_DATABASE):
     staging.load_staging(spark, stored["customers_cleaned"], stored["products_cleaned"], stored["orders_cleaned"],
                          enriched, database).collect()
     return staging.staging_check_report(spark, database)
+
+
+def late_delivery_rate(spark, root):
+    return reports.late_delivery_rate(clean_orders_frame(spark, root))
+
+
+def seller_abnormal_rates(spark, root):
+    return enrichment.seller_abnormal_rates(_flagged(spark, root))

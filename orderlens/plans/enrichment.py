@@ -114,6 +114,7 @@ def order_lines(items: DataFrame, products: DataFrame,
     return _money_lines(items).join(broadcast_if_small(attrs, broadcast_rows), "product_id", "left")
 
 
+
 @dataclass(frozen=True)
 class SizeThresholds:
     weight_p99: float | None
@@ -336,3 +337,13 @@ def seller_revenue(items: DataFrame) -> DataFrame:
         money_sum("p").alias("item_revenue"),
         money_sum("f").alias("freight"),
         F.count("order_id").alias("orders"))
+
+
+def seller_abnormal_rates(flagged: DataFrame) -> DataFrame:
+    """Per seller: lines, abnormal-size lines and their share; flags sellers whose listings
+    carry invalid or outlying sizes.  Needs ``seller_id`` on the flagged lines."""
+    return (flagged.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_if("is_abnormal").alias("abnormal_lines"),
+                 F.count_if("is_invalid").alias("invalid_lines"))
+            .withColumn("abnormal_share", F.col("abnormal_lines") / F.col("lines"))
+            .select("seller_id", "lines", "abnormal_lines", "invalid_lines", "abnormal_share"))

@@ -281,7 +281,7 @@ WHERE o.delivery_days IS NOT NULL GROUP BY s.customer_state"""
 
 # Order lines with their cleaned product attributes (unmatched lines keep NULLs).
 LINES_SQL = f"""
-SELECT i.order_id, i.order_item_id, i.product_id,
+SELECT i.order_id, i.order_item_id, i.product_id, i.seller_id,
        CAST(i.price AS DECIMAL(18,2)) AS price, CAST(i.freight_value AS DECIMAL(18,2)) AS freight_value,
        p.product_category_name, p.product_weight_g, p.product_length_cm, p.product_height_cm, p.product_width_cm,
        p.product_length_cm * p.product_height_cm * p.product_width_cm AS item_volume_cm3
@@ -601,3 +601,25 @@ ORACLE_SQL.update({
     "full_refresh": STAGING_CHECK_REPORT_SQL,
     "csv_export": ENRICHED_ORDERS_SQL,
 })
+
+LATE_DELIVERY_RATE_SQL = f"""
+SELECT purchase_month, count(*) AS delivered_orders, count(*) FILTER (WHERE late > 0) AS late_orders,
+       count(*) FILTER (WHERE late > 0) / count(*) AS late_share,
+       avg(late) FILTER (WHERE late > 0) AS mean_days_late
+FROM (SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+             date_diff('day', CAST(order_estimated_delivery_date AS DATE), CAST(order_delivered_customer_date AS DATE))
+               AS late
+      FROM ({CLEAN_ORDERS_SQL}) c
+      WHERE order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL) d
+GROUP BY purchase_month"""
+
+SELLER_ABNORMAL_RATES_SQL = f"""
+SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE is_abnormal) AS abnormal_lines,
+       count(*) FILTER (WHERE is_invalid) AS invalid_lines,
+       count(*) FILTER (WHERE is_abnormal) / count(*) AS abnormal_share
+FROM ({FLAGGED_LINES_SQL}) f GROUP BY seller_id"""
+
+ORACLE_SQL.update({
+    "late_delivery_rate": LATE_DELIVERY_RATE_SQL,
+    "seller_abnormal_rates": SELLER_ABNORMAL_RATES_SQL,
+})

@@ -104,3 +104,24 @@ def delivery_days_quantiles(clean: DataFrame, customers_clean: DataFrame,
         name = f"p{int(round(q * 100))}_days"
         aggs.append(F.min(F.when(F.col("cum") >= target, F.col("delivery_days"))).cast("bigint").alias(name))
     return ranked.groupBy("customer_state").agg(*aggs)
+
+
+def late_delivery_rate(clean: DataFrame) -> DataFrame:
+    """Per purchase month: delivered orders, those delivered after the promised day, and their share.
+
+    An order is late when the calendar day of customer delivery is after the day of the
+    estimated delivery date; days_late is the whole-day difference.  Only cleaned orders
+    with both dates count; months are the first day of the purchase month (NULL when the
+    purchase time is missing).
+    """
+    delivered = clean.filter(F.col("order_delivered_customer_date").isNotNull()
+                             & F.col("order_estimated_delivery_date").isNotNull())
+    days_late = F.datediff(F.to_date("order_delivered_customer_date"), F.to_date("order_estimated_delivery_date"))
+    month = F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month")
+    return (delivered.withColumn("__late", days_late)
+            .groupBy(month)
+            .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                 F.count_if(F.col("__late") > 0).alias("late_orders"),
+                 F.avg(F.when(F.col("__late") > 0, F.col("__late"))).alias("mean_days_late"))
+            .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
+            .select("purchase_month", "delivered_orders", "late_orders", "late_share", "mean_days_late"))
