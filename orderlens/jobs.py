@@ -99,32 +99,40 @@ def composite_key_check(spark: SparkSession, root: str) -> DataFrame:
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per table and column: type, counts, NULLs, duplicate rows and the key verdict.
 
-    One aggregation per table gives the counts of every column and the key verdict;
-    duplicate rows need one grouping over all columns.
+    Each table is grouped once by all of its columns (identical rows combine map-side);
+    every figure then follows from one aggregation over those groups: rows are summed
+    counts, duplicate rows the surplus per group, NULLs the counts of groups with a NULL,
+    and the key verdict the distinct key values among the groups.
     """
     parts = []
     for name, df in _declared(spark, root).items():
         keys = TABLE_KEYS[name]
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        zero = F.lit(0).cast("bigint")
+        rows = F.coalesce(F.sum("__n"), zero)
         if len(keys) == 1:
             key_distinct = F.count_distinct(F.col(keys[0]))
-            key_unique = (key_distinct == F.count(F.lit(1))) & (F.count_if(F.col(keys[0]).isNull()) == 0)
+            key_unique = (key_distinct == rows) & (F.coalesce(F.sum(F.when(F.col(keys[0]).isNull(), F.col("__n"))),
+                                                              zero) == 0)
         else:
             key_distinct = F.count_distinct(F.struct(*keys))
-            key_unique = key_distinct == F.count(F.lit(1))
-        facts = df.agg(F.count(F.lit(1)).alias("row_count"), key_distinct.alias("key_distinct"),
-                       key_unique.alias("key_unique"),
-                       *[F.count_if(prof._missing(df, c)).alias(f"n{i}") for i, c in enumerate(df.columns)])
+            key_unique = key_distinct == rows
+        facts = groups.agg(
+            rows.alias("row_count"), F.coalesce(F.sum(F.col("__n") - 1), zero).alias("duplicate_rows"),
+            key_distinct.alias("key_distinct"), key_unique.alias("key_unique"),
+            *[F.coalesce(F.sum(F.when(prof._missing(df, c), F.col("__n"))), zero).alias(f"n{i}")
+              for i, c in enumerate(df.columns)])
         columns = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
                                      F.lit(f.dataType.simpleString()).alias("data_type"),
-                                     F.col(f"n{i}").alias("null_count"))
+                                     F.col(f"n{i}").cast("bigint").alias("null_count"))
                             for i, f in enumerate(df.schema.fields)])
-        per_column = facts.select(F.lit(name).alias("table_name"), F.inline(columns),
-                                  "row_count", "key_distinct", "key_unique")
-        dups = prof.duplicate_row_count(df).withColumn("table_name", F.lit(name))
-        parts.append(per_column.join(dups, "table_name").select(
-            "table_name", "ordinal", "column_name", "data_type", "row_count",
-            F.lit(len(df.columns)).cast("int").alias("column_count"), "null_count", "duplicate_rows",
-            F.lit(", ".join(keys)).alias("key_columns"), "key_distinct", "key_unique"))
+        parts.append(facts.select(
+            F.lit(name).alias("table_name"), F.inline(columns), F.col("row_count").cast("bigint").alias("row_count"),
+            F.lit(len(df.columns)).cast("int").alias("column_count"),
+            F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
+            F.lit(", ".join(keys)).alias("key_columns"), "key_distinct", "key_unique")
+            .select("table_name", "ordinal", "column_name", "data_type", "row_count", "column_count", "null_count",
+                    "duplicate_rows", "key_columns", "key_distinct", "key_unique"))
     return prof._union(parts)
 
 

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       known_rows: int | None = None) -> DataFrame:
     """Mark ``dim`` for broadcast only after checking it holds at most ``max_rows`` rows.
 
     The check is a bounded count (it stops after max_rows + 1 rows), so it stays cheap
-    on a huge side; beyond the bound the side is returned unchanged.
+    on a huge side; beyond the bound the side is returned unchanged.  A caller that has
+    already counted the side passes ``known_rows`` and no job runs.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(dim)
     return dim
 

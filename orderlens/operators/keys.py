@@ -70,3 +70,19 @@ def assert_unique(df: DataFrame, col: str, label: str, allow_null: bool = True)
     if sample:
         shown = ", ".join(f"{r[col]!r} x{r['row_count']}" for r in sample)
         raise KeyViolation(f"{label} must be unique{'' if allow_null else ' and non-NULL'}; offending values: {shown}")
+
+
+def unique_key_rows(df: DataFrame, col: str, label: str, allow_null: bool = True) -> int:
+    """Fail like :func:`assert_unique` when ``col`` repeats; otherwise return the row count.
+
+    One aggregation answers both questions, so a caller that also needs the size (for a
+    broadcast decision) pays one job.
+    """
+    groups = key_groups(df, [col])
+    bad = F.col("row_count") > 1
+    if not allow_null:
+        bad = bad | F.col(col).isNull()
+    facts = groups.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("rows"), F.count_if(bad).alias("bad")).first()
+    if facts["bad"]:
+        assert_unique(df, col, label, allow_null)
+    return int(facts["rows"])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import is_true, mean_of, money, money_sum, parse_export_timestamp
 from orderlens.operators.contract import MissingColumnsError, column_report, require_columns
 from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
-from orderlens.operators.keys import assert_unique
+from orderlens.operators.keys import unique_key_rows
 from orderlens.operators.quantiles import exact_percentiles, grouped_exact_percentile
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, ENRICHED_ORDER_COLUMNS, MONEY_SUM
 
@@ -104,15 +104,15 @@ def product_attributes(products: DataFrame) -> DataFrame:
 
 
 def order_lines(items: DataFrame, products: DataFrame,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, product_rows: int | None = None) -> DataFrame:
     """Every order line (repeats kept) left-joined to its product's attributes.
 
     Unmatched lines keep NULL product fields.  ``products`` must be unique on product_id.
     """
     require_columns(items, REQUIRED_COLUMNS["item_product_join"], "item_product_join")
     attrs = product_attributes(products)
-    return _money_lines(items).join(broadcast_if_small(attrs, broadcast_rows), "product_id", "left")
-
+    side = broadcast_if_small(attrs, broadcast_rows, known_rows=product_rows)
+    return _money_lines(items).join(side, "product_id", "left")
 
 
 @dataclass(frozen=True)
@@ -261,8 +261,8 @@ def enrich_orders(clean: DataFrame, items: DataFrame, products: DataFrame,
     never multiply lines.  Cleaned orders are unique by construction.
     """
     check_required_columns(items, products)
-    assert_unique(products, "product_id", "products.product_id")
-    lines = order_lines(items, products, broadcast_rows)
+    product_rows = unique_key_rows(products, "product_id", "products.product_id")
+    lines = order_lines(items, products, broadcast_rows, product_rows)
     scalars = exact_percentiles(lines, ["product_weight_g", "item_volume_cm3"], q,
                                 extra={"categorised_revenue": _categorised_revenue_expr()})
     t = SizeThresholds(scalars["product_weight_g"], scalars["item_volume_cm3"])
