@@ -53,3 +53,48 @@ def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key
     return joined.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("child_rows"),
         F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("orphan_rows"))
+
+
+# At most this many hot keys are split off; their dimension rows are broadcast.
+MAX_HOT_KEYS = 1_000
+
+
+def hot_keys(fact: DataFrame, key: str, min_share: float, max_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys holding at least ``min_share`` of the fact rows (at most ``max_keys`` of them).
+
+    One aggregation with map-side combining; only the ``max_keys`` heaviest keys and the
+    total row count reach the driver.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("fact_rows")
+    counted = fact.observe(obs, F.count(F.lit(1)).alias("rows"))
+    heavy = (counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+             .orderBy(F.desc("__n")).limit(max_keys).collect())
+    total = obs.get["rows"]
+    return [r[key] for r in heavy if total and r["__n"] >= min_share * total]
+
+
+def skew_aware_left_join(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                         dim_rows: int | None = None, min_share: float | None = None) -> DataFrame:
+    """Left join of a fact table to a dimension unique on ``key``, safe against hot keys.
+
+    A dimension of at most ``max_broadcast_rows`` rows is broadcast.  Otherwise the heavy
+    keys of the fact side (each at least ``min_share`` of all rows; default: more than
+    one shuffle partition's fair share) are split off: their rows join a broadcast of
+    just those dimension rows (a proven small set), and the remaining rows take the
+    ordinary shuffle join, where no single key can dominate a task.
+    """
+    rows = dim_rows if dim_rows is not None else dim.limit(max_broadcast_rows + 1).count()
+    if rows <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), key, "left")
+    if min_share is None:
+        parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        min_share = 1.0 / max(parts, 1)
+    hot = hot_keys(fact, key, min_share)
+    if not hot:
+        return fact.join(dim, key, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_part = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, "left")
+    cold_part = fact.filter(~is_hot | F.col(key).isNull()).join(dim.filter(~is_hot), key, "left")
+    return hot_part.unionByName(cold_part)

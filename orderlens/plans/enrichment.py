@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import is_true, mean_of, money, money_sum, parse_export_timestamp
 from orderlens.operators.contract import MissingColumnsError, column_report, require_columns
-from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, skew_aware_left_join
 from orderlens.operators.keys import unique_key_rows
 from orderlens.operators.quantiles import exact_percentiles, grouped_exact_percentile
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, ENRICHED_ORDER_COLUMNS, MONEY_SUM
@@ -111,8 +111,7 @@ def order_lines(items: DataFrame, products: DataFrame,
     """
     require_columns(items, REQUIRED_COLUMNS["item_product_join"], "item_product_join")
     attrs = product_attributes(products)
-    side = broadcast_if_small(attrs, broadcast_rows, known_rows=product_rows)
-    return _money_lines(items).join(side, "product_id", "left")
+    return skew_aware_left_join(_money_lines(items), attrs, "product_id", broadcast_rows, product_rows)
 
 
 @dataclass(frozen=True)
