@@ -280,11 +280,15 @@ def clean_products_frame(spark, root) -> DataFrame:
 
 
 def clean_products(spark, root):
-    """Clean products (after reporting the product key) and publish products_cleaned."""
+    """Clean products and publish products_cleaned, with a key report beside it.
+
+    The report (products_cleaned_key_check: is_unique, unique_count, total) says whether
+    product_id is non-NULL and unique in the input.
+    """
     raw_products = _raw(spark, root).products
-    verdict = K.single_key_verdict(raw_products, "product_id").first()
-    spark.conf.set("spark.orderlens.products.key_unique", str(bool(verdict["is_unique"])).lower())
-    path = f"{output_root(spark)}/products_cleaned"
+    out = output_root(spark)
+    publish.write_parquet(K.single_key_verdict(raw_products, "product_id"), f"{out}/products_cleaned_key_check")
+    path = f"{out}/products_cleaned"
     publish.write_parquet(products.clean_products(raw_products), path)
     return spark.read.parquet(path)
 

@@ -309,15 +309,24 @@ def unmatched_products(items: DataFrame, products: DataFrame,
 
 
 def category_price_outliers(lines: DataFrame, q: float = SIZE_QUANTILE) -> DataFrame:
-    """Per matched category: lines, exact q quantile of price, lines above it and at or below zero."""
+    """Per matched category: lines, exact q quantile of price, lines above it and at or below zero.
+
+    Lines are first reduced to (category, price, count) rows, combined map-side; the
+    quantile and all counts come from those rows, so a category holding a third of all
+    lines never puts its lines through a join.
+    """
     matched = lines.filter(F.col("product_category_name").isNotNull())
+    price = F.col("price").cast("double")
+    hist = matched.groupBy("product_category_name", price.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
     p99 = grouped_exact_percentile(matched, ["product_category_name"], "price", q, out="price_p99")
-    counted = (matched.join(p99.select("product_category_name", "price_p99"), "product_category_name")
+    counted = (hist.join(p99.select("product_category_name", "price_p99"), "product_category_name")
                .groupBy("product_category_name")
-               .agg(F.count(F.lit(1)).alias("lines"),
+               .agg(F.sum("__n").cast("bigint").alias("lines"),
                     F.first("price_p99").alias("price_p99"),
-                    F.count_if(F.col("price").cast("double") > F.col("price_p99")).alias("above_p99"),
-                    F.count_if(F.col("price") <= 0).alias("not_positive")))
+                    F.coalesce(F.sum(F.when(F.col("__p") > F.col("price_p99"), F.col("__n"))), F.lit(0))
+                    .cast("bigint").alias("above_p99"),
+                    F.coalesce(F.sum(F.when(F.col("__p") <= 0, F.col("__n"))), F.lit(0))
+                    .cast("bigint").alias("not_positive")))
     return counted.select("product_category_name", "lines", "price_p99", "above_p99", "not_positive")
 
 
