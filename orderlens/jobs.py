@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.operators import keys as K
+from orderlens.operators.contract import report_frame
+from orderlens.operators.joins import orphan_count
 from orderlens.operators import profile as prof
 from orderlens.operators.quantiles import approx_percentiles
 from orderlens.plans import cleaning, customers, enrichment, products, publish, reports, staging, validation
@@ -20,6 +23,7 @@ from orderlens.schemas import RAW_TABLES, TABLE_KEYS
 from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources import raw as raw_src
 from orderlens.sources.catalog import DEFAULT_DATABASE, qualified
+from orderlens.sources.files import read_csv
 
 OUTPUT_ROOT_CONF = "spark.orderlens.output.root"
 
@@ -84,7 +88,7 @@ KEY_CHECKED = [("shop_customers", "customer_id"), ("shop_orders", "order_id"), (
 
 def key_check(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    return prof._union([K.single_key_verdict(raw[t], c)
+    return prof.union_all([K.single_key_verdict(raw[t], c)
                         .select(F.lit(t).alias("table_name"), F.lit(c).alias("key_column"),
                                 "is_unique", "unique_count", "total") for t, c in KEY_CHECKED])
 
@@ -133,7 +137,7 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
             F.lit(", ".join(keys)).alias("key_columns"), "key_distinct", "key_unique")
             .select("table_name", "ordinal", "column_name", "data_type", "row_count", "column_count", "null_count",
                     "duplicate_rows", "key_columns", "key_distinct", "key_unique"))
-    return prof._union(parts)
+    return prof.union_all(parts)
 
 
 def table_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -147,10 +151,7 @@ def sample_export(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     paths = publish.export_samples(spark, tables, out, n, {"shop_orders": ["ingest_line"]})
     schema = "sample_row bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in tables["shop_orders"].schema.fields)
-    from orderlens.sources.files import read_csv
-    from pyspark.sql.types import _parse_datatype_string
-
-    return read_csv(spark, paths["shop_orders"], _parse_datatype_string(schema))
+    return read_csv(spark, paths["shop_orders"], T.StructType.fromDDL(schema))
 
 
 # ---------------------------------------------------------------- validation
@@ -210,8 +211,6 @@ def repeat_customers(spark, root):
 
 def required_columns_check(spark, root):
     raw = _raw(spark, root)
-    from orderlens.operators.contract import report_frame
-
     return report_frame(spark, enrichment.check_required_columns(raw.items, raw.products))
 
 
@@ -427,15 +426,11 @@ def delivery_days_quantiles_approx(spark, root):
 def revenue_without_order(spark, root):
     revenue = order_revenue(spark, root)
     clean = clean_orders_frame(spark, root)
-    from orderlens.operators.joins import orphan_count
-
     return orphan_count(revenue, "order_id", clean, "order_id", null_matches_null=False).select(
         F.col("child_rows").alias("revenue_rows"), F.col("orphan_rows").alias("revenue_not_in_orders"))
 
 
 def orphan_keys(spark, root):
-    from orderlens.operators.joins import orphan_count
-
     ids = clean_orders_frame(spark, root).select("customer_id").distinct()
     return orphan_count(ids, "customer_id", clean_customers_frame(spark, root), "customer_id",
                         null_matches_null=False).select(F.col("orphan_rows").alias("missing_customer_ids"))

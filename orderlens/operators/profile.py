@@ -28,7 +28,7 @@ def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
              .select(F.lit(name).alias("table_name"), "row_count",
                      F.lit(len(df.columns)).cast("int").alias("column_count"))
              for name, df in tables.items()]
-    return _union(parts)
+    return union_all(parts)
 
 
 def column_types(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,7 +46,7 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column_name"),
                                   F.col(f"c{i}").alias("null_count")) for i, c in enumerate(df.columns)])
         parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(rows)))
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_row_count(df: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, duplicate_rows) per table."""
-    return _union([duplicate_row_count(df).select(F.lit(name).alias("table_name"), "duplicate_rows")
+    return union_all([duplicate_row_count(df).select(F.lit(name).alias("table_name"), "duplicate_rows")
                    for name, df in tables.items()])
 
 
@@ -73,7 +73,7 @@ def leading_key_probe(tables: Mapping[str, DataFrame]) -> DataFrame:
                      .select(F.lit(name).alias("table_name"), F.lit(first).alias("first_column"), "is_unique"))
     if not parts:
         raise ValueError("no table has an id-like first column")
-    return _union(parts)
+    return union_all(parts)
 
 
 def top_null_columns(nulls: DataFrame, k: int = 10) -> DataFrame:
@@ -125,7 +125,7 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], rsd: float = 0.01,
     return spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

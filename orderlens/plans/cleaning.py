@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import floor_days_between, is_true, parse_export_timestamp, timestamp_flag
+from orderlens.functions import (
+    floor_days_between,
+    is_true,
+    lenient_timestamp,
+    parse_export_timestamp,
+    timestamp_flag,
+)
 from orderlens.operators.contract import require_columns
 from orderlens.operators.dedup import keep_first
 from orderlens.schemas import ALLOWED_ORDER_STATUSES, CLEAN_ORDER_COLUMNS, ORDER_TIME_COLUMNS
@@ -194,8 +200,6 @@ def lenient_orders(orders: DataFrame) -> DataFrame:
     Alongside each parsed column, ``<column>_strict`` keeps the export-layout result so
     a reviewer sees which rows only the lenient parser recovers.
     """
-    from orderlens.functions import lenient_timestamp
-
     out = orders.select("ingest_line", "order_id", *[
         e for c in ORDER_TIME_COLUMNS
         for e in (lenient_timestamp(c).alias(c), parse_export_timestamp(c).alias(f"{c}_strict"))])

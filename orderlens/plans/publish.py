@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.profile import _union, first_rows, with_storage_order
+from orderlens.operators.profile import union_all, first_rows, with_storage_order
 from orderlens.sources.files import read_csv, write_csv, write_parquet
 
 # The four tables the data contract promises, by name.
@@ -18,7 +18,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     """Write each table as Parquet under ``root/<name>`` (replacing it) and count it read back."""
     for name, df in tables.items():
         write_parquet(df, f"{root.rstrip('/')}/{name}")
-    return _union([spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    return union_all([spark.read.parquet(f"{root.rstrip('/')}/{name}")
                    .agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("table_name"), "row_count") for name in tables])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import orphan_count
 from orderlens.operators.keys import assert_unique, repeated_keys
-from orderlens.operators.profile import _union
+from orderlens.operators.profile import union_all
 from orderlens.sources.catalog import (
     DEFAULT_DATABASE,
     STAGING_TABLES,
@@ -48,7 +48,7 @@ def load_staging(spark: SparkSession, customers: DataFrame, products: DataFrame,
 
 def staging_row_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """(table_name, row_count) of the four staging tables."""
-    return _union([spark.table(qualified(database, t)).agg(F.count(F.lit(1)).alias("row_count"))
+    return union_all([spark.table(qualified(database, t)).agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(t).alias("table_name"), "row_count") for t in STAGING_TABLES])
 
 
@@ -73,7 +73,7 @@ def staging_check_report(spark: SparkSession, database: str = DEFAULT_DATABASE)
     checks.append(orphan_count(ids, "customer_id", customers, "customer_id", null_matches_null=False)
                   .select(F.lit("orders_with_missing_customer").alias("check_name"),
                           F.col("orphan_rows").cast("string").alias("value")))
-    return _union(checks)
+    return union_all(checks)
 
 
 def revenue_summary(revenue: DataFrame) -> DataFrame:

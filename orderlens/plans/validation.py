@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import parse_export_timestamp
 from orderlens.operators import keys as K
 from orderlens.operators.joins import orphan_count
-from orderlens.operators.profile import _union
+from orderlens.operators.profile import union_all
 from orderlens.schemas import ORDER_TIME_COLUMNS, TABLE_KEYS
 from orderlens.sources.raw import RawTables
 
@@ -39,19 +39,19 @@ def orphan_rows(raw: RawTables) -> DataFrame:
     parts = [orphan_count(raw[c], ccol, raw[p], pcol)
              .select(F.lit(link_name(c, ccol, p, pcol)).alias("link"), "child_rows", "orphan_rows")
              for c, ccol, p, pcol in FOREIGN_KEYS]
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_key_rows(raw: RawTables) -> DataFrame:
     """Per raw table: surplus rows per key (three copies count two), NULL an ordinary value."""
-    return _union([K.surplus_rows(raw[t], TABLE_KEYS[t])
+    return union_all([K.surplus_rows(raw[t], TABLE_KEYS[t])
                    .select(F.lit(t).alias("table_name"), F.lit(key_label(t)).alias("key_columns"), "surplus_rows")
                    for t in KEYED_TABLES])
 
 
 def duplicate_key_groups(raw: RawTables) -> DataFrame:
     """Per raw table: key values on more than one row (three copies count one)."""
-    return _union([K.repeated_keys(raw[t], TABLE_KEYS[t])
+    return union_all([K.repeated_keys(raw[t], TABLE_KEYS[t])
                    .select(F.lit(t).alias("table_name"), F.lit(key_label(t)).alias("key_columns"), "repeated_keys")
                    for t in KEYED_TABLES])
 
@@ -68,7 +68,7 @@ NULL_KEY_COLUMNS = [("shop_customers", "customer_id"), ("shop_orders", "order_id
 
 def null_keys(raw: RawTables) -> DataFrame:
     """Per key column: rows where it is NULL (empty text is a value)."""
-    return _union([raw[t].agg(F.count_if(F.col(c).isNull()).alias("null_rows"))
+    return union_all([raw[t].agg(F.count_if(F.col(c).isNull()).alias("null_rows"))
                    .select(F.lit(f"{t}.{c}").alias("key_column"), "null_rows")
                    for t, c in NULL_KEY_COLUMNS])
 
@@ -81,7 +81,7 @@ def primary_key_gate(orders: DataFrame) -> DataFrame:
 def join_cardinality(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Key values that repeat on the side that must be unique for each enrichment join."""
     sides = [("shop_products.product_id", products, "product_id"), ("shop_orders.order_id", orders, "order_id")]
-    return _union([K.key_groups(df.select(col), [col]).filter(F.col("row_count") > 1)
+    return union_all([K.key_groups(df.select(col), [col]).filter(F.col("row_count") > 1)
                    .select(F.lit(side).alias("side"), F.col(col).alias("key_value"), "row_count")
                    for side, df, col in sides])
 
@@ -108,7 +108,7 @@ def raw_validation(raw: RawTables) -> DataFrame:
     parsed = orders.agg(*[F.count_if(parse_export_timestamp(c).isNull()).alias(c) for c in ORDER_TIME_COLUMNS])
     checks.append(parsed.unpivot([], ORDER_TIME_COLUMNS, "check_name", "value")
                   .select(F.concat(F.col("check_name"), F.lit("_parse_failures")).alias("check_name"), "value"))
-    return _union(checks).select("check_name", F.col("value").cast("bigint").alias("value"))
+    return union_all(checks).select("check_name", F.col("value").cast("bigint").alias("value"))
 
 
 def revenue_checks(enriched: DataFrame) -> DataFrame:
