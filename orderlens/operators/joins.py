@@ -62,17 +62,16 @@ MAX_HOT_KEYS = 1_000
 def hot_keys(fact: DataFrame, key: str, min_share: float, max_keys: int = MAX_HOT_KEYS) -> list:
     """Keys holding at least ``min_share`` of the fact rows (at most ``max_keys`` of them).
 
-    One aggregation with map-side combining; only the ``max_keys`` heaviest keys and the
-    total row count reach the driver.
+    A row count and one aggregation with map-side combining; only the ``max_keys``
+    heaviest keys reach the driver.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("fact_rows")
-    counted = fact.observe(obs, F.count(F.lit(1)).alias("rows"))
-    heavy = (counted.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = fact.count()
+    if not total:
+        return []
+    heavy = (fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+             .filter(F.col("__n") >= F.lit(min_share * total))
              .orderBy(F.desc("__n")).limit(max_keys).collect())
-    total = obs.get["rows"]
-    return [r[key] for r in heavy if total and r["__n"] >= min_share * total]
+    return [r[key] for r in heavy]
 
 
 def skew_aware_left_join(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
@@ -52,29 +52,27 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
     """
     columns = list(columns)
     extra = dict(extra or {})
-    vals = df.select(*[_values(df, c).alias(c) for c in columns],
-                     *[F.col(c) for c in df.columns if c not in columns])
+    result: dict[str, float | None] = {}
+    if extra:
+        got = df.agg(*[e.alias(f"x_{name}") for name, e in extra.items()]).first()
+        result.update({name: got[f"x_{name}"] for name in extra})
+    vals = df.select(*[_values(df, c).alias(c) for c in columns])
     # First try one pass: distinct values with their counts for every column.  When they
-    # fit the bound (typical for sizes and prices), the quantiles are solved from these
-    # counts directly; the row counts and side aggregates are observed in the same pass.
-    obs = Observation("quantile_inputs")
-    observed = vals.observe(obs, F.count(F.lit(1)).alias("__rows"),
-                            *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                            *[e.alias(f"x_{name}") for name, e in extra.items()])
+    # fit the bound (typical for sizes and prices) the quantiles are solved from these
+    # counts directly.  All counts come from the aggregation's result, never from
+    # accumulators, so re-executed tasks cannot inflate them.
     pairs = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("i"), F.col(c).alias("v")))
                       for i, c in enumerate(columns)])
-    histogram = (observed.select(F.explode(pairs).alias("p")).filter(F.col("p").isNotNull())
+    histogram = (vals.select(F.explode(pairs).alias("p")).filter(F.col("p").isNotNull())
                  .groupBy("p.i", "p.v").count())
     bound = MAX_BRACKET_VALUES * len(columns)
     rows = histogram.limit(bound + 1).collect()
-    first = obs.get
-    result: dict[str, float | None] = {name: first[f"x_{name}"] for name in extra}
     if len(rows) <= bound:
         counts: dict[int, list] = {i: [] for i in range(len(columns))}
         for r in rows:
             counts[r["i"]].append((r["v"], r["count"]))
         for i, c in enumerate(columns):
-            n = first[f"n_{i}"]
+            n = sum(cnt for _, cnt in counts[i])
             if not n:
                 result[c] = None
                 continue
@@ -83,13 +81,13 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
             x1, x2 = _pick(ordered, k1), _pick(ordered, k2)
             result[c] = x1 + (h - k1) * (x2 - x1)
         return result
-    vals = vals.select(*columns)
     lo_p, hi_p = max(0.0, q - _SLACK / accuracy), min(1.0, q + _SLACK / accuracy)
-    sketch = vals.agg(*[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(f"b_{i}")
+    sketch = vals.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+                      *[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(f"b_{i}")
                         for i, c in enumerate(columns)]).first()
     todo: dict[str, tuple] = {}
     for i, c in enumerate(columns):
-        n = first[f"n_{i}"]
+        n = sketch[f"n_{i}"]
         if not n:
             result[c] = None
             continue
@@ -104,42 +102,52 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
 
 def _solve_brackets(vals: DataFrame, todo: dict[str, tuple], q: float,
                     accuracy: int) -> tuple[dict[str, float], dict[str, tuple]]:
-    """One pass over ``vals``: verify each bracket (via observed counts) and gather its values.
+    """One pass over ``vals``: count the values below and above each bracket and gather
+    the values inside it, all as rows of one aggregation.
 
     Returns the solved columns and, for brackets the sketch missed, widened brackets to
     try again.  A bracket with too many distinct values is narrowed by refinement.
     """
     names = list(todo)
-    obs = Observation("bracket_counts")
-    checks = []
+    tagged = []
     for i, c in enumerate(names):
         _, lo, hi = todo[c]
-        below = F.count_if(F.col(c) < F.lit(lo)) if lo is not None else F.lit(0).cast("bigint")
-        upto = F.count_if(F.col(c) <= F.lit(hi)) if hi is not None else F.count(c)
-        checks += [below.alias(f"below_{i}"), upto.alias(f"upto_{i}")]
-    observed = vals.observe(obs, *checks)
-    tagged = F.array(*[F.when(_between(c, todo[c][1], todo[c][2]),
-                              F.struct(F.lit(i).alias("i"), F.col(c).alias("v"))) for i, c in enumerate(names)])
-    grouped = (observed.select(F.explode(tagged).alias("p")).filter(F.col("p").isNotNull())
-               .groupBy("p.i", "p.v").count())
-    rows = grouped.limit(MAX_BRACKET_VALUES * len(names) + 1).collect()
-    metrics = obs.get
+        side = F.lit(1)
+        if lo is not None:
+            side = F.when(F.col(c) < F.lit(lo), F.lit(0)).otherwise(side)
+        if hi is not None:
+            side = F.when(F.col(c) > F.lit(hi), F.lit(2)).otherwise(side)
+        tagged.append(F.when(F.col(c).isNotNull(), F.struct(
+            F.lit(i).alias("i"), side.alias("side"), F.when(side == 1, F.col(c)).alias("v"))))
+    grouped = (vals.select(F.explode(F.array(*tagged)).alias("p")).filter(F.col("p").isNotNull())
+               .groupBy("p.i", "p.side", "p.v").count())
+    bound = MAX_BRACKET_VALUES * len(names)
+    rows = grouped.limit(bound + 2 * len(names) + 1).collect()
+    truncated = len(rows) > bound + 2 * len(names)
     pairs: dict[int, list] = {i: [] for i in range(len(names))}
+    below = {i: 0 for i in range(len(names))}
+    above = {i: 0 for i in range(len(names))}
     for r in rows:
-        pairs[r["i"]].append((r["v"], r["count"]))
+        if r["side"] == 0:
+            below[r["i"]] += r["count"]
+        elif r["side"] == 2:
+            above[r["i"]] += r["count"]
+        else:
+            pairs[r["i"]].append((r["v"], r["count"]))
     solved, retry = {}, {}
     for i, c in enumerate(names):
         n, lo, hi = todo[c]
         h, k1, k2 = _ranks(n, q)
-        below, upto = metrics[f"below_{i}"], metrics[f"upto_{i}"]
-        if below > k1 or upto < k2 + 1:
-            retry[c] = (n, None if below > k1 else lo, None if upto < k2 + 1 else hi)
+        if truncated:
+            x1, x2 = _solve_in_bracket(vals, c, None, None, k1, k2, accuracy)
+            solved[c] = x1 + (h - k1) * (x2 - x1)
             continue
-        if len(pairs[i]) >= MAX_BRACKET_VALUES or len(rows) > MAX_BRACKET_VALUES * len(names):
-            x1, x2 = _solve_in_bracket(vals, c, lo, hi, k1 - below, k2 - below, accuracy)
-        else:
-            ordered = sorted(pairs[i])
-            x1, x2 = _pick(ordered, k1 - below), _pick(ordered, k2 - below)
+        b, upto = below[i], n - above[i]
+        if b > k1 or upto < k2 + 1:
+            retry[c] = (n, None if b > k1 else lo, None if upto < k2 + 1 else hi)
+            continue
+        ordered = sorted(pairs[i])
+        x1, x2 = _pick(ordered, k1 - b), _pick(ordered, k2 - b)
         solved[c] = x1 + (h - k1) * (x2 - x1)
     return solved, retry
 
