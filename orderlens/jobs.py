@@ -514,3 +514,12 @@ def late_delivery_rate(spark, root):
 
 def seller_abnormal_rates(spark, root):
     return enrichment.seller_abnormal_rates(_flagged(spark, root))
+
+
+def purchase_cohorts(spark, root):
+    return reports.purchase_cohorts(customer_lifetime(spark, root))
+
+
+def untranslated_category_revenue(spark, root):
+    return products.untranslated_category_revenue(enrichment.category_totals(_lines(spark, root)),
+                                                  _raw(spark, root).translation)

@@ -623,3 +623,23 @@ ORACLE_SQL.update({
     "late_delivery_rate": LATE_DELIVERY_RATE_SQL,
     "seller_abnormal_rates": SELLER_ABNORMAL_RATES_SQL,
 })
+
+PURCHASE_COHORTS_SQL = f"""
+SELECT CAST(date_trunc('month', first_purchase) AS DATE) AS cohort_month, count(*) AS persons,
+       count(*) FILTER (WHERE orders > 1) AS returning_persons,
+       count(*) FILTER (WHERE orders > 1) / count(*) AS returning_share,
+       CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(28,2)) AS total_revenue
+FROM ({CUSTOMER_LIFETIME_SQL}) l GROUP BY 1"""
+
+UNTRANSLATED_CATEGORY_REVENUE_SQL = f"""
+SELECT product_category_name, CAST(coalesce(sum(price), 0) AS DECIMAL(28,2)) AS category_revenue,
+       count(order_item_id) AS items_sold
+FROM ({LINES_SQL}) l
+WHERE product_category_name IS NOT NULL
+  AND product_category_name NOT IN (SELECT product_category_name FROM category_translation)
+GROUP BY product_category_name"""
+
+ORACLE_SQL.update({
+    "purchase_cohorts": PURCHASE_COHORTS_SQL,
+    "untranslated_category_revenue": UNTRANSLATED_CATEGORY_REVENUE_SQL,
+})

@@ -77,3 +77,14 @@ def translate_categories(clean: DataFrame, lookup: DataFrame) -> DataFrame:
         "product_category_name", "products",
         F.coalesce("product_category_name_english", "product_category_name").alias("product_category_name_english"),
         F.col("product_category_name_english").isNotNull().alias("translated"))
+
+
+def untranslated_category_revenue(category_totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Categories the lookup cannot label, with the revenue and lines they carry.
+
+    ``category_totals`` is the per-category revenue of order lines; the small lookup is
+    broadcast after a size check and used as an anti join.
+    """
+    codes = lookup.select("product_category_name").distinct()
+    return (category_totals.join(broadcast_if_small(codes), "product_category_name", "left_anti")
+            .select("product_category_name", "category_revenue", "items_sold"))

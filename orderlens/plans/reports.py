@@ -125,3 +125,18 @@ def late_delivery_rate(clean: DataFrame) -> DataFrame:
                  F.avg(F.when(F.col("__late") > 0, F.col("__late"))).alias("mean_days_late"))
             .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders"))
             .select("purchase_month", "delivered_orders", "late_orders", "late_share", "mean_days_late"))
+
+
+def purchase_cohorts(lifetime: DataFrame) -> DataFrame:
+    """Per month of a person's first purchase: persons, returning persons, their share, revenue.
+
+    Built on :func:`customer_lifetime` (one row per person); persons without a known
+    first purchase form the NULL cohort.  A returning person placed more than one order.
+    """
+    cohort = F.trunc(F.to_date("first_purchase"), "month").alias("cohort_month")
+    return (lifetime.groupBy(cohort)
+            .agg(F.count(F.lit(1)).alias("persons"),
+                 F.count_if(F.col("orders") > 1).alias("returning_persons"),
+                 money_sum("total_revenue").alias("total_revenue"))
+            .withColumn("returning_share", F.col("returning_persons") / F.col("persons"))
+            .select("cohort_month", "persons", "returning_persons", "returning_share", "total_revenue"))
