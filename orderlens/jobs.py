@@ -391,28 +391,34 @@ def enriched_orders_frame(spark, root) -> DataFrame:
     return enrich(spark, root).enriched
 
 
+def enriched_revenue_frame(spark, root) -> DataFrame:
+    """Enriched orders with only their revenue fields (see enrichment.revenue_view)."""
+    raw = _raw(spark, root)
+    return enrichment.revenue_view(clean_orders_frame(spark, root), raw.items, raw.products)
+
+
 def revenue_checks(spark, root):
-    return validation.revenue_checks(enriched_orders_frame(spark, root))
+    return validation.revenue_checks(enriched_revenue_frame(spark, root))
 
 
 def revenue_reconciliation(spark, root):
-    return validation.revenue_reconciliation(enriched_orders_frame(spark, root))
+    return validation.revenue_reconciliation(enriched_revenue_frame(spark, root))
 
 
 def top_customers(spark, root):
-    return reports.top_customers(enriched_orders_frame(spark, root))
+    return reports.top_customers(enriched_revenue_frame(spark, root))
 
 
 def customer_lifetime(spark, root):
-    return reports.customer_lifetime(enriched_orders_frame(spark, root), clean_customers_frame(spark, root))
+    return reports.customer_lifetime(enriched_revenue_frame(spark, root), clean_customers_frame(spark, root))
 
 
 def status_revenue(spark, root):
-    return reports.status_revenue(enriched_orders_frame(spark, root))
+    return reports.status_revenue(enriched_revenue_frame(spark, root))
 
 
 def monthly_revenue(spark, root):
-    return reports.monthly_revenue(enriched_orders_frame(spark, root))
+    return reports.monthly_revenue(enriched_revenue_frame(spark, root))
 
 
 def delivery_days_by_state(spark, root):

@@ -211,6 +211,22 @@ def assemble(clean: DataFrame, metrics: DataFrame) -> DataFrame:
             .select(*ENRICHED_ORDER_COLUMNS))
 
 
+REVENUE_FIELDS = ["order_revenue", "total_freight", "items_count", "average_item_price"]
+
+
+def revenue_view(clean: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Enriched orders restricted to the revenue fields, for reports that need nothing else.
+
+    Same rows and the same revenue values as :func:`enrich_orders` (and the same guards),
+    without the product join or the size thresholds, which these reports never read.
+    """
+    check_required_columns(items, products)
+    unique_key_rows(products, "product_id", "products.product_id")
+    defaults = {k: v for k, v in _defaults().items() if k in REVENUE_FIELDS}
+    return (clean.select(*CLEAN_ORDER_COLUMNS).join(order_revenue(items), "order_id", "left")
+            .withColumns(defaults).select(*CLEAN_ORDER_COLUMNS, *REVENUE_FIELDS))
+
+
 @dataclass
 class Enrichment:
     """The outputs of one enrichment run, as lazy DataFrames plus the scalars used."""

@@ -115,3 +115,11 @@ def test_absent_time_columns_are_tolerated(frames):
     partial = orders.drop("order_delivered_customer_date", "order_delivered_carrier_date")
     clean = cleaning.clean_orders(partial).collect()
     assert len(clean) == 5 and all(r.delivery_days is None for r in clean)
+
+
+def test_revenue_view_equals_enriched_revenue_fields(frames):
+    orders, items, products = frames
+    clean = cleaning.clean_orders(orders)
+    full = enrichment.enrich_orders(clean, items, products).enriched
+    cols = [*enrichment.CLEAN_ORDER_COLUMNS, *enrichment.REVENUE_FIELDS]
+    assert sorted(full.select(*cols).collect()) == sorted(enrichment.revenue_view(clean, items, products).collect())
