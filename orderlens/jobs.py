@@ -462,10 +462,10 @@ def csv_export(spark, root):
 
 
 def staging_load(spark, root, database: str = DEFAULT_DATABASE):
-    prods = clean_products_frame(spark, root)
-    result = enrich(spark, root, prods)
-    return staging.load_staging(spark, clean_customers_frame(spark, root), prods,
-                                clean_orders_frame(spark, root), result.enriched, database)
+    """Load the four staging tables; per-order revenue comes from the revenue view of
+    enriched orders (the staged revenue table holds only revenue fields)."""
+    return staging.load_staging(spark, clean_customers_frame(spark, root), clean_products_frame(spark, root),
+                                clean_orders_frame(spark, root), enriched_revenue_frame(spark, root), database)
 
 
 def staging_row_counts(spark, root, database: str = DEFAULT_DATABASE):

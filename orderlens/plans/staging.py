@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.joins import orphan_count
 from orderlens.operators.keys import assert_unique, repeated_keys
 from orderlens.operators.profile import union_all
+from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.catalog import (
     DEFAULT_DATABASE,
     STAGING_TABLES,
@@ -40,6 +41,10 @@ def load_staging(spark: SparkSession, customers: DataFrame, products: DataFrame,
     """
     create_staging_schema(spark, database)
     sources = staging_sources(customers, products, orders, enriched)
+    # Materialise the revenue rows once (in the session's checkpoint folder) so the key
+    # gate and the load read the same rows and the enrichment is not computed twice.
+    ensure_checkpoint_dir(spark)
+    sources["stg_order_revenue"] = sources["stg_order_revenue"].checkpoint(eager=True)
     assert_unique(sources["stg_order_revenue"], "order_id", "stg_order_revenue.order_id", allow_null=False)
     for table, df in sources.items():
         replace_contents(df, database, table)
