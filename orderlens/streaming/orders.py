@@ -36,13 +36,22 @@ def _first_row_function():
 
     def first_row_per_order(key: tuple, batches: Iterator[pd.DataFrame],
                             state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit the earliest row of an order the first time the order is seen; afterwards nothing.
+        # Emit the earliest row of an order the first time the order is seen; afterwards
+        # nothing.  Chunks are scanned keeping only the running earliest row, so memory
+        # stays at one chunk however many copies of the order arrive in the batch.
         if state.exists:
             for _ in batches:
                 pass
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.loc[[rows["ingest_line"].idxmin()]]
+        first = None
+        for chunk in batches:
+            if chunk.empty:
+                continue
+            best = chunk.loc[[chunk["ingest_line"].idxmin()]]
+            if first is None or best["ingest_line"].iloc[0] < first["ingest_line"].iloc[0]:
+                first = best
+        if first is None:
+            return
         state.update((int(first["ingest_line"].iloc[0]),))
         yield first
 
