@@ -415,7 +415,7 @@ SELECT order_id, CAST(order_item_id AS INTEGER) AS order_item_id, product_id, se
        CAST(price AS DECIMAL(18,2)) AS price, CAST(freight_value AS DECIMAL(18,2)) AS freight_value
 FROM shop_order_items"""
 
-ORACLE_SQL: dict[str, str] = {
+SQL_STATEMENTS: dict[str, str] = {
     "typed_orders": TYPED_ORDERS_SQL,
     "typed_order_items": TYPED_ORDER_ITEMS_SQL,
     "clean_orders": CLEAN_ORDERS_SQL,
@@ -585,7 +585,7 @@ UNION ALL SELECT 'orders_with_missing_customer',
   CAST((SELECT count(*) FROM (SELECT DISTINCT customer_id FROM o) d
         WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.customer_id = d.customer_id)) AS VARCHAR)"""
 
-ORACLE_SQL.update({
+SQL_STATEMENTS.update({
     "null_counts": NULL_COUNTS_SQL,
     "top_null_columns": TOP_NULL_COLUMNS_SQL,
     "leading_key_probe": LEADING_KEY_PROBE_SQL,
@@ -619,7 +619,7 @@ SELECT seller_id, count(*) AS lines, count(*) FILTER (WHERE is_abnormal) AS abno
        count(*) FILTER (WHERE is_abnormal) / count(*) AS abnormal_share
 FROM ({FLAGGED_LINES_SQL}) f GROUP BY seller_id"""
 
-ORACLE_SQL.update({
+SQL_STATEMENTS.update({
     "late_delivery_rate": LATE_DELIVERY_RATE_SQL,
     "seller_abnormal_rates": SELLER_ABNORMAL_RATES_SQL,
 })
@@ -639,7 +639,7 @@ WHERE product_category_name IS NOT NULL
   AND product_category_name NOT IN (SELECT product_category_name FROM category_translation)
 GROUP BY product_category_name"""
 
-ORACLE_SQL.update({
+SQL_STATEMENTS.update({
     "purchase_cohorts": PURCHASE_COHORTS_SQL,
     "untranslated_category_revenue": UNTRANSLATED_CATEGORY_REVENUE_SQL,
 })

@@ -5,7 +5,7 @@ import pytest
 from compare import diff, duck
 from orderlens import jobs
 from orderlens.plans import enrichment
-from orderlens.plans.oracle import CATEGORY_REVENUE_INSIGHTS_SQL, ENRICHED_ORDERS_SQL
+from orderlens.plans.statements import CATEGORY_REVENUE_INSIGHTS_SQL, ENRICHED_ORDERS_SQL
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -4,15 +4,15 @@ import pytest
 
 from compare import diff, duck
 from orderlens import jobs
-from orderlens.plans.oracle import ORACLE_SQL
+from orderlens.plans.statements import SQL_STATEMENTS
 
 FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(SQL_STATEMENTS))
 def test_job_matches_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
-    want = duck(root).execute(ORACLE_SQL[name]).fetchall()
+    want = duck(root).execute(SQL_STATEMENTS[name]).fetchall()
     got = getattr(jobs, name)(spark, root).collect()
     assert diff(got, want) == ""
