@@ -57,40 +57,36 @@ def floor_days_between(start: Column | str, end: Column | str) -> Column:
     return F.floor(seconds / F.lit(86400)).cast("bigint")
 
 
-# Layouts accepted by the lenient parser besides the export layout, tried in order.
-# Day-first slashes follow the shop's locale; ISO forms carry a 'T' and optional
-# fraction or zone designator.
+# Layout families accepted by the lenient parser, tried in order, as regular expressions
+# whose groups are year, month, day, hour, minute, second (time parts optional):
+# ISO dates with a space or 'T' (optional fraction and zone designator, ignored),
+# day-first slashed dates as the shop's locale writes them, and year-first slashes.
 LENIENT_LAYOUTS = [
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd HH:mm",
-    "yyyy-MM-dd'T'HH:mm",
-    "yyyy-MM-dd",
-    "dd/MM/yyyy HH:mm:ss",
-    "dd/MM/yyyy HH:mm",
-    "dd/MM/yyyy",
-    "yyyy/MM/dd HH:mm:ss",
-    "yyyy/MM/dd",
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?(?:Z|[+-]\d{2}:?\d{2})?$",
+     (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$", (3, 2, 1, 4, 5, 6)),
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$", (1, 2, 3, 4, 5, 6)),
 ]
 
-# Texts that mean "no time" and must never parse.
-MISSING_TOKENS = ["", "nat", "nan", "none", "null", "n/a", "na", "not-a-date"]
 
+def _from_fields(text: Column, pattern: str, groups: tuple[int, ...]) -> Column:
+    def part(g: int, default: int | None = None) -> Column:
+        value = F.regexp_extract(text, pattern, g).try_cast("int")
+        return value if default is None else F.coalesce(value, F.lit(default))
 
-def lenient_timestamp(col: Column | str, layouts: list[str] | None = None) -> Column:
+    y, mo, d, h, mi, sec = groups
+    built = F.try_make_timestamp_ntz(part(y), part(mo), part(d), part(h, 0), part(mi, 0), part(sec, 0))
+    return F.when(text.rlike(pattern), built)
+
+
+def lenient_timestamp(col: Column | str) -> Column:
     """Parse a time written in any of several layouts, like a forgiving date parser.
 
-    Surrounding spaces are ignored, missing-value tokens give NULL, an ISO fraction of
-    a second or a trailing ``Z`` / offset is accepted (the wall-clock time is kept), and
-    the first layout that yields a valid date-time wins.  Impossible dates such as
-    ``0000-00-00 00:00:00`` give NULL.  Never fails the job.
+    Surrounding spaces are ignored; ISO forms may use 'T', carry a fraction of a second
+    or a zone designator (the written wall-clock time is kept); slashed dates are read
+    day first, or year first when they start with the year.  Texts such as 'NaT', 'n/a'
+    or '' and impossible dates such as ``0000-00-00 00:00:00`` give NULL.  The time is
+    built from its written fields, so the session time zone never shifts it.
     """
     text = F.trim(_col(col))
-    # Drop a fraction of a second and a zone designator from ISO forms.
-    text = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2})?)(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$", "$1")
-    tried = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in (layouts or LENIENT_LAYOUTS)]
-    parsed = F.coalesce(*tried)
-    missing = F.lower(text).isin(MISSING_TOKENS)
-    # try_to_timestamp reads the wall-clock time in the session zone; casting back to
-    # timestamp_ntz in that same zone returns exactly the written wall-clock time.
-    return F.when(~missing, parsed.cast("timestamp_ntz"))
+    return F.coalesce(*[_from_fields(text, pattern, groups) for pattern, groups in LENIENT_LAYOUTS])

@@ -52,6 +52,12 @@ def test_lenient_parser_recovers_other_layouts(spark):
     assert got[2] == dt.datetime(2021, 3, 4, 5, 6, 7)
     assert got[3:8] == [None] * 5
     assert got[8] == dt.datetime(2021, 4, 28, 4, 24, 18)
+    # A wall-clock time inside a daylight-saving gap is kept as written in any zone.
+    gap = spark.createDataFrame([("2021-03-14 02:30:00",)], "t string").select(lenient_timestamp("t"))
+    for zone in ["America/New_York", "UTC"]:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert gap.first()[0] == dt.datetime(2021, 3, 14, 2, 30)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_no_python_udf_in_cleaning_plan(spark, data_dir):
