@@ -57,7 +57,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="orderlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     if sc is None:
         return configured
     sc.setCheckpointDir(configured)
