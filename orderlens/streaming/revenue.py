@@ -8,6 +8,7 @@ current table is the latest row per order.  Sums stay exact (decimal cents).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,7 +49,54 @@ def start_order_revenue(spark: SparkSession, source: str, output: str, checkpoin
     return writer.start()
 
 
-def read_order_revenue(spark: SparkSession, output: str) -> DataFrame:
-    """The current per-order totals: the latest written row of each order."""
+def _snapshots(output: str) -> str:
+    return f"{output.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """Batch id covered by the newest snapshot, from its one-row manifest (None if none)."""
+    try:
+        row = spark.read.parquet(f"{_snapshots(output)}/manifest").first()
+    except AnalysisException:
+        return None
+    return None if row is None else int(row["upto"])
+
+
+def _current(spark: SparkSession, output: str, cap: int | None = None) -> DataFrame:
+    """Latest row per order from the newest snapshot plus later batch folders (up to ``cap``)."""
+    upto = _latest_snapshot(spark, output)
     changes = spark.read.parquet(output)
-    return keep_last(changes, ["order_id"], ["batch_id"]).select(*REVENUE_COLUMNS)
+    if cap is not None:
+        changes = changes.filter(F.col("batch_id") <= F.lit(cap))
+    if upto is None:
+        return keep_last(changes, ["order_id"], ["batch_id"]).select(*REVENUE_COLUMNS)
+    base = (spark.read.parquet(f"{_snapshots(output)}/upto={upto}")
+            .withColumn("batch_id", F.lit(upto).cast(changes.schema["batch_id"].dataType)))
+    recent = changes.filter(F.col("batch_id") > F.lit(upto))
+    merged = base.select(*REVENUE_COLUMNS, "batch_id").unionByName(recent.select(*REVENUE_COLUMNS, "batch_id"))
+    return keep_last(merged, ["order_id"], ["batch_id"]).select(*REVENUE_COLUMNS)
+
+
+def read_order_revenue(spark: SparkSession, output: str) -> DataFrame:
+    """The current per-order totals: the latest written row of each order.
+
+    Reads the newest snapshot (if any) plus only the batch folders written after it;
+    the batch filter prunes older folders, so the read does not grow with the stream's age.
+    """
+    return _current(spark, output)
+
+
+def compact_order_revenue(spark: SparkSession, output: str) -> int | None:
+    """Fold the change log into a snapshot of the current totals; return the batch id covered.
+
+    The snapshot is written to its own folder first and the manifest that points to it is
+    replaced last, so a reader sees either the old or the new snapshot, never a partial
+    one.  The stream can keep running: batches after the covered id are read on top.
+    """
+    upto = spark.read.parquet(output).agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, output):
+        return upto
+    _current(spark, output, cap=upto).write.mode("overwrite").parquet(f"{_snapshots(output)}/upto={upto}")
+    spark.createDataFrame([(int(upto),)], "upto long").write.mode("overwrite").parquet(
+        f"{_snapshots(output)}/manifest")
+    return int(upto)

@@ -60,6 +60,21 @@ def test_order_revenue_stream_equals_batch(spark, scratch_dir):
     assert diff(got, want) == ""
 
 
+def test_compaction_keeps_totals_and_bounds_reads(spark, scratch_dir):
+    source, output, ckpt = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    schema = RAW_SCHEMAS["shop_order_items"]
+    all_rows = []
+    for step, rows in enumerate(ITEM_BATCHES + [[("o1", 3, "p9", "s3", T, 2.0, 0.5)]]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        revenue_stream.start_order_revenue(spark, source, output, ckpt).awaitTermination()
+        all_rows += rows
+        if step in (1, 3):
+            revenue_stream.compact_order_revenue(spark, output)
+            revenue_stream.compact_order_revenue(spark, output)  # a repeat is harmless
+        want = enrichment.order_revenue(spark.createDataFrame(all_rows, schema)).collect()
+        assert diff(revenue_stream.read_order_revenue(spark, output).collect(), want) == ""
+
+
 def test_clean_orders_merge_is_idempotent_and_exact(spark, scratch_dir):
     schema = RAW_SCHEMAS["shop_orders"]
     early = spark.createDataFrame(ORDER_BATCHES[0], schema)
