@@ -7,7 +7,7 @@ import numpy as np
 
 from orderlens import jobs
 from orderlens.operators.profile import approx_distinct_counts
-from orderlens.plans import cleaning, customers, reports
+from orderlens.plans import reports
 
 
 def test_approx_distinct_counts_bounds(spark):

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from orderlens.functions import floor_days_between, lenient_timestamp, normalize_label, parse_export_timestamp, timestamp_flag
 
