@@ -24,9 +24,12 @@ def bucket_of(col: str, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _store(df: DataFrame, path: str, buckets: int, mode: str = "overwrite") -> None:
-    (df.withColumn("bucket", bucket_of("order_id", buckets)).write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+def _store(df: DataFrame, path: str, buckets: int, only_touched: bool = False) -> None:
+    """Write bucketed rows; replace the whole table, or with ``only_touched`` just the
+    buckets present in ``df`` (dynamic partition overwrite)."""
+    (df.withColumn("bucket", bucket_of("order_id", buckets)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
+     .partitionBy("bucket").parquet(path))
 
 
 def _touched_buckets(keys: DataFrame, buckets: int) -> list[int]:
@@ -43,7 +46,7 @@ def _rewrite(spark: SparkSession, path: str, replacement: DataFrame, affected: D
     stored = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).select(*columns)
     kept = stored.join(affected.select("order_id").distinct(), "order_id", "left_anti")
     merged = kept.unionByName(replacement.select(*columns)).checkpoint(eager=True)
-    _store(merged, path, buckets)
+    _store(merged, path, buckets, only_touched=True)
 
 
 def store_clean_orders(clean: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -64,7 +67,7 @@ def merge_clean_orders(spark: SparkSession, path: str, late_orders: DataFrame,
         return
     stored = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).select(*CLEAN_ORDER_COLUMNS)
     merged = keep_first(stored.unionByName(late), ["order_id"], ["ingest_line"]).checkpoint(eager=True)
-    _store(merged, path, buckets)
+    _store(merged, path, buckets, only_touched=True)
 
 
 def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

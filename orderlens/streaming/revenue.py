@@ -33,7 +33,8 @@ def running_revenue(lines: DataFrame) -> DataFrame:
 
 def _writer(output: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(output)
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output))
     return write_batch
 
 
@@ -42,7 +43,6 @@ def start_order_revenue(spark: SparkSession, source: str, output: str, checkpoin
     """Start (or resume) the running revenue stream over order-line Parquet files under ``source``."""
     lines = (spark.readStream.schema(RAW_SCHEMAS["shop_order_items"])
              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     writer = (running_revenue(lines).writeStream.outputMode("update").foreachBatch(_writer(output))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

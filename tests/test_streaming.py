@@ -86,3 +86,14 @@ def test_clean_orders_merge_is_idempotent_and_exact(spark, scratch_dir):
     got = incremental.read_stored(spark, path, CLEAN_ORDER_COLUMNS).collect()
     want = cleaning.clean_orders(early.unionByName(late)).collect()
     assert diff(got, want) == ""
+
+
+def test_store_replaces_a_previous_table_whole(spark, scratch_dir):
+    schema = RAW_SCHEMAS["shop_orders"]
+    path = f"{scratch_dir}/clean"
+    everything = cleaning.clean_orders(spark.createDataFrame([r for b in ORDER_BATCHES for r in b], schema))
+    incremental.store_clean_orders(everything, path, buckets=4)
+    fewer = cleaning.clean_orders(spark.createDataFrame(ORDER_BATCHES[0], schema))
+    incremental.store_clean_orders(fewer, path, buckets=4)
+    got = incremental.read_stored(spark, path, CLEAN_ORDER_COLUMNS).collect()
+    assert diff(got, fewer.collect()) == ""
