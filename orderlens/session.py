@@ -16,7 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     # Streaming state (seen orders, running totals) lives in RocksDB on local disk with
     # changelog checkpoints, so it can outgrow executor memory.
