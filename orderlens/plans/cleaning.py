@@ -198,7 +198,7 @@ def lenient_orders(orders: DataFrame) -> DataFrame:
     """Raw order rows with each time column parsed by the lenient multi-layout parser.
 
     Alongside each parsed column, ``<column>_strict`` keeps the export-layout result so
-    a reviewer sees which rows only the lenient parser recovers.
+    whoever checks the data sees which rows only the lenient parser recovers.
     """
     out = orders.select("ingest_line", "order_id", *[
         e for c in ORDER_TIME_COLUMNS
