@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Exact type for totals that ride along with a quantile pass (money fits without loss).
+SUM_TYPE = "decimal(38,6)"
 # Largest number of distinct values gathered to solve one global bracket.
 MAX_BRACKET_VALUES = 200_000
 _SLACK = 3.0
@@ -43,34 +45,46 @@ def _ranks(n: int, q: float) -> tuple[float, int, int]:
 
 def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
                       accuracy: int = DEFAULT_ACCURACY,
-                      extra: dict[str, Column] | None = None) -> dict[str, float | None]:
+                      sums: dict[str, Column] | None = None) -> dict[str, float | None]:
     """Exact linearly interpolated ``q`` quantile of each column over all rows of ``df``.
 
     Returns plain floats (a handful of scalars), so callers can use them as literals.
-    ``extra`` names further aggregate expressions over ``df`` that ride along in the
-    first pass; their values are returned under their names.
+    ``sums`` names row-level decimal expressions whose exact totals (decimal(38,6), NULL
+    when no row has a value) ride along in the same pass; they are returned under their
+    names.
     """
     columns = list(columns)
-    extra = dict(extra or {})
+    sums = dict(sums or {})
     result: dict[str, float | None] = {}
-    if extra:
-        got = df.agg(*[e.alias(f"x_{name}") for name, e in extra.items()]).first()
-        result.update({name: got[f"x_{name}"] for name in extra})
-    vals = df.select(*[_values(df, c).alias(c) for c in columns])
-    # First try one pass: distinct values with their counts for every column.  When they
-    # fit the bound (typical for sizes and prices) the quantiles are solved from these
-    # counts directly.  All counts come from the aggregation's result, never from
-    # accumulators, so re-executed tasks cannot inflate them.
-    pairs = F.array(*[F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("i"), F.col(c).alias("v")))
-                      for i, c in enumerate(columns)])
-    histogram = (vals.select(F.explode(pairs).alias("p")).filter(F.col("p").isNotNull())
-                 .groupBy("p.i", "p.v").count())
-    bound = MAX_BRACKET_VALUES * len(columns)
+    vals = df.select(*[_values(df, c).alias(c) for c in columns],
+                     *[e.cast(SUM_TYPE).alias(f"__s{k}") for k, e in enumerate(sums.values())])
+    # First try one pass: distinct values with their counts for every column, plus one
+    # row per requested sum.  When the values fit the bound (typical for sizes and
+    # prices) the quantiles are solved from these counts directly.  All figures come from
+    # the aggregation's result, never from accumulators, so re-run tasks cannot inflate them.
+    entries = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("i"), F.col(c).alias("v"),
+                                                     F.lit(None).cast(SUM_TYPE).alias("s")))
+               for i, c in enumerate(columns)]
+    entries += [F.struct(F.lit(-1 - k).alias("i"), F.lit(None).cast("double").alias("v"),
+                         F.col(f"__s{k}").alias("s")) for k in range(len(sums))]
+    histogram = (vals.select(F.explode(F.array(*entries)).alias("p")).filter(F.col("p").isNotNull())
+                 .groupBy("p.i", "p.v").agg(F.count(F.lit(1)).alias("count"), F.sum("p.s").alias("s")))
+    bound = MAX_BRACKET_VALUES * len(columns) + len(sums)
     rows = histogram.limit(bound + 1).collect()
-    if len(rows) <= bound:
+    complete = len(rows) <= bound
+    if sums:
+        if complete:
+            totals = {r["i"]: r["s"] for r in rows if r["i"] < 0}
+            result.update({name: totals.get(-1 - k) for k, name in enumerate(sums)})
+        else:
+            got = vals.agg(*[F.sum(f"__s{k}").alias(f"t{k}") for k in range(len(sums))]).first()
+            result.update({name: got[f"t{k}"] for k, name in enumerate(sums)})
+    vals = vals.select(*columns)
+    if complete:
         counts: dict[int, list] = {i: [] for i in range(len(columns))}
         for r in rows:
-            counts[r["i"]].append((r["v"], r["count"]))
+            if r["i"] >= 0:
+                counts[r["i"]].append((r["v"], r["count"]))
         for i, c in enumerate(columns):
             n = sum(cnt for _, cnt in counts[i])
             if not n:

@@ -245,8 +245,13 @@ def category_totals(lines: DataFrame) -> DataFrame:
         mean_of(F.sum("price"), F.count("price")).alias("average_price"))
 
 
+def _categorised_price() -> Column:
+    """The line price where the line has a category (row level; summed to the share total)."""
+    return F.when(F.col("product_category_name").isNotNull(), F.col("price"))
+
+
 def _categorised_revenue_expr() -> Column:
-    return F.sum(F.when(F.col("product_category_name").isNotNull(), F.col("price"))).cast(MONEY_SUM)
+    return F.sum(_categorised_price()).cast(MONEY_SUM)
 
 
 def with_shares(totals: DataFrame, total: Decimal | None) -> DataFrame:
@@ -279,7 +284,7 @@ def enrich_orders(clean: DataFrame, items: DataFrame, products: DataFrame,
     product_rows = unique_key_rows(products, "product_id", "products.product_id")
     lines = order_lines(items, products, broadcast_rows, product_rows)
     scalars = exact_percentiles(lines, ["product_weight_g", "item_volume_cm3"], q,
-                                extra={"categorised_revenue": _categorised_revenue_expr()})
+                                sums={"categorised_revenue": _categorised_price()})
     t = SizeThresholds(scalars["product_weight_g"], scalars["item_volume_cm3"])
     flagged = flag_lines(lines, t)
     enriched = assemble(clean, order_metrics(flagged))

@@ -59,3 +59,18 @@ def test_grouped_exact_percentile(spark, bracket_bound, monkeypatch):
     for g in groups:
         want = brute([v for gg, v in rows if gg == g], 0.99)
         assert (got[g][0] is None and want is None) or got[g][0] == pytest.approx(want)
+
+
+@pytest.mark.parametrize("bracket_bound", [200_000, 3])
+def test_sums_ride_along_exactly(spark, bracket_bound, monkeypatch):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", bracket_bound)
+    rows = [(float(i % 17), Decimal(f"{i}.{i % 100:02d}") if i % 5 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "v double, amount decimal(18,2)")
+    got = Q.exact_percentiles(df, ["v"], 0.99, accuracy=50, sums={"total": F.col("amount"), "none": F.lit(None)})
+    assert got["total"] == sum(a for _, a in rows if a is not None)
+    assert got["none"] is None
+    assert got["v"] == pytest.approx(brute([v for v, _ in rows], 0.99))
