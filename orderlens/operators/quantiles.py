@@ -62,13 +62,17 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
     # row per requested sum.  When the values fit the bound (typical for sizes and
     # prices) the quantiles are solved from these counts directly.  All figures come from
     # the aggregation's result, never from accumulators, so re-run tasks cannot inflate them.
-    entries = [F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("i"), F.col(c).alias("v"),
-                                                     F.lit(None).cast(SUM_TYPE).alias("s")))
-               for i, c in enumerate(columns)]
-    entries += [F.struct(F.lit(-1 - k).alias("i"), F.lit(None).cast("double").alias("v"),
-                         F.col(f"__s{k}").alias("s")) for k in range(len(sums))]
+    def entry(i, v, total=None):
+        fields = [F.lit(i).alias("i"), v.alias("v")]
+        if sums:  # the total field exists only when totals are asked for
+            fields.append((total if total is not None else F.lit(None).cast(SUM_TYPE)).alias("s"))
+        return F.struct(*fields)
+
+    entries = [F.when(F.col(c).isNotNull(), entry(i, F.col(c))) for i, c in enumerate(columns)]
+    entries += [entry(-1 - k, F.lit(None).cast("double"), F.col(f"__s{k}")) for k in range(len(sums))]
+    aggs = [F.count(F.lit(1)).alias("count")] + ([F.sum("p.s").alias("s")] if sums else [])
     histogram = (vals.select(F.explode(F.array(*entries)).alias("p")).filter(F.col("p").isNotNull())
-                 .groupBy("p.i", "p.v").agg(F.count(F.lit(1)).alias("count"), F.sum("p.s").alias("s")))
+                 .groupBy("p.i", "p.v").agg(*aggs))
     bound = MAX_BRACKET_VALUES * len(columns) + len(sums)
     rows = histogram.limit(bound + 1).collect()
     complete = len(rows) <= bound
