@@ -103,23 +103,38 @@ def with_storage_order(df: DataFrame) -> DataFrame:
                      F.col("_metadata.row_index").alias("__row"))
 
 
-def approx_distinct_counts(tables: Mapping[str, DataFrame], rsd: float = 0.01,
+def _sketchable(df: DataFrame, c: str):
+    """A column in a type the HLL sketch accepts, with equal values mapping to equal inputs."""
+    dtype = df.schema[c].dataType
+    col = F.col(c)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.ShortType, T.ByteType)):
+        return col.cast("int")
+    if isinstance(dtype, _FLOATS):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)  # -0.0 and 0.0 are one value
+    return col.cast("string")
+
+
+def approx_distinct_counts(tables: Mapping[str, DataFrame], lg_config_k: int = 14,
                            exact_below: int = 1000) -> DataFrame:
-    """(table_name, column_name, approx_distinct): HyperLogLog++ estimates of distinct non-NULL values.
+    """(table_name, column_name, approx_distinct): HyperLogLog sketch estimates of distinct non-NULL values.
 
-    Columns whose estimate is under ``exact_below`` are counted exactly in a second pass
-    (their distinct sets are small, so that pass is cheap); so small counts are exact
-    and large ones carry the sketch's relative error ``rsd``.
+    One pass per table with one mergeable sketch per column (``2 ** lg_config_k``
+    buckets: about 0.8% relative standard error at the default).  Columns whose
+    estimate is under ``exact_below`` are counted exactly in a second pass (their
+    distinct sets are small, so that pass is cheap); so small counts are exact.
     """
     parts = []
     for name, df in tables.items():
-        est = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
-        small = [c for i, c in enumerate(df.columns) if est[f"c{i}"] < exact_below]
+        est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_config_k)).alias(f"c{i}")
+                       for i, c in enumerate(df.columns)]).first()
+        small = [c for i, c in enumerate(df.columns) if (est[f"c{i}"] or 0) < exact_below]
         exact = {}
         if small:
             got = df.agg(*[F.count_distinct(c).alias(f"e{i}") for i, c in enumerate(small)]).first()
             exact = {c: got[f"e{i}"] for i, c in enumerate(small)}
-        parts.append([(name, c, int(exact.get(c, est[f"c{i}"]))) for i, c in enumerate(df.columns)])
+        parts.append([(name, c, int(exact.get(c, est[f"c{i}"] or 0))) for i, c in enumerate(df.columns)])
     spark = next(iter(tables.values())).sparkSession
     rows = [r for p in parts for r in p]
     return spark.createDataFrame(rows, "table_name string, column_name string, approx_distinct bigint")

@@ -71,3 +71,17 @@ def test_delivery_day_quantiles_are_exact_order_statistics(spark, data_dir):
             want = days[max(math.ceil(q * n), 1) - 1]
             assert getattr(got[state], name) == want
             assert want == int(np.quantile(np.array(days), q, method="inverted_cdf"))
+
+
+def test_approx_distinct_counts_on_tables(spark, data_dir):
+    for folder in ["sf0.01", "odd"]:
+        tables = jobs._stored(spark, f"{data_dir}/{folder}")
+        got = {(r.table_name, r.column_name): r.approx_distinct
+               for r in approx_distinct_counts(tables).collect()}
+        for name, df in tables.items():
+            from pyspark.sql import functions as F
+
+            exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first()
+            for c in df.columns:
+                e, a = exact[c], got[(name, c)]
+                assert a == e if e < 100 else abs(a - e) <= 0.05 * e, (name, c, a, e)
