@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,6 +118,17 @@ def _fingerprints(docs: DataFrame, similar: Similarity) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, n_shingles long, digest binary, bands array<long>")
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """Texts as they cross the shuffle to the groups that need them."""
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            packed = [None if x.as_py() is None else packer.compress(x.as_py().encode()) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "text"])
+
+    return docs.mapInArrow(compress, "id long, text binary")
+
+
 def _linked(similar: Similarity, ids: np.ndarray, texts: list[str | None]) -> Iterator[tuple[int, int]]:
     """For each document of a cell that has a near duplicate there, a link to the smallest
     id that chains of near duplicates reach from it."""
@@ -145,14 +157,16 @@ def _linked(similar: Similarity, ids: np.ndarray, texts: list[str | None]) -> It
 
 
 def _compare(groups: DataFrame, similar: Similarity) -> DataFrame:
-    """Links between near duplicates of each group, from rows (group, blocks, id, text)."""
+    """Links between near duplicates of each group, from rows (group, blocks, id, compressed text)."""
     block = F.pmod(F.xxhash64("id"), "blocks")
     cells = groups.select("group", "id", "text", F.explode(F.transform(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
         lambda other: F.struct(F.least(block, other).alias("a"), F.greatest(block, other).alias("b")))).alias("cell"))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_linked(similar, pdf["id"].to_numpy(), pdf["text"].tolist()), columns=["a", "b"]).astype("int64")
+        texts = map(zstandard.ZstdDecompressor().decompress, pdf["text"])
+        links = _linked(similar, pdf["id"].to_numpy(), [text.decode() for text in texts])
+        return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
 
     return (cells.select("group", F.col("cell.a").alias("a"), F.col("cell.b").alias("b"), "id", "text")
             .groupBy("group", "a", "b").applyInPandas(compare, "a long, b long"))
@@ -173,7 +187,7 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity(), text: s
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / cell).alias("blocks"))
     members = groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "blocks")
     # One text of each id, should rows repeat it.
-    texts = narrow.join(members, "id").dropDuplicates(["id"])
+    texts = _compressed(narrow).join(members, "id").dropDuplicates(["id"])
     found = connected_components(_compare(texts, similar)).withColumnRenamed("node", "id")
 
     named = (classes.join(found, "id", "left")
