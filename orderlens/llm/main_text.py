@@ -1,9 +1,10 @@
 """Main text of web pages by the maximum-scoring subsequence of their words and tags.
 
-A page is read as a sequence of words and tags.  Each word scores +1 where text counts and -1
-inside page furniture; each tag scores zero or less, by how much more often labelled pages
-have it outside their main text than inside.  One linear scan finds the contiguous region with
-the highest total, and the blocks of text in it, without furniture, are the main text.
+Elements that name themselves as page furniture, such as menus and adverts, are passed over.
+What remains is read as a sequence of words and tags.  Each word scores +1; each tag scores zero
+or less, by how much more often labelled pages have it outside their main text than inside.  One
+linear scan finds the contiguous region with the highest total, and its blocks of text are the
+main text.
 
 Labelled pages are those whose authors marked the main text with an ``article`` or ``main``
 element.  The marks are used for learning only; a page without them is read the same way.
@@ -76,6 +77,21 @@ def is_furniture(name: str, names: tuple[str, ...]) -> bool:
     return name in FURNITURE or any(not FURNITURE_NAMES.isdisjoint(re.split("[-_]", x)) for x in names)
 
 
+def visible_tokens(html: str) -> Iterator[tuple[str, str]]:
+    """The tokens outside furniture; each piece of furniture leaves a close tag without a name."""
+    inside: list[str] = []  # open elements from the outermost furniture on
+    for kind, value, names in tokens_of(html):
+        if kind == "open" and value not in VOID and (inside or is_furniture(value, names)):
+            inside.append(value)
+        elif kind == "close" and value in inside:
+            while inside.pop() != value:
+                pass
+            if not inside:
+                yield "close", ""
+        elif not inside:
+            yield kind, value
+
+
 def learn_tag_scores(pages: DataFrame, html: str = "html", key: str = "page_id", sample: int = 5_000) -> dict[str, float]:
     """Score of each element name, from about ``sample`` labelled pages picked by a hash of
     ``key``.  A name found ``x`` times as often outside main texts scores ``-log(1 + x)``."""
@@ -88,7 +104,7 @@ def learn_tag_scores(pages: DataFrame, html: str = "html", key: str = "page_id",
         for batch in batches:
             for page in batch.column(0):
                 inside = 0
-                for kind, name, _ in tokens_of(page.as_py()):
+                for kind, name in visible_tokens(page.as_py()):
                     if kind != "text" and name in MARKED:
                         inside += 1 if kind == "open" else -1
                     elif kind == "open":
@@ -109,26 +125,19 @@ def extract(html: str | None, scores: dict[str, float]) -> str:
     # The region with the best total so far, as positions in ``texts``.
     best = total = 0.0
     region, begin = (0, 0), 0
-    texts: list[tuple[int, str]] = []  # block number and text, furniture left out
-    block, inside = 0, []  # ``inside``: open elements from the outermost furniture on
-    for kind, value, names in tokens_of(html or ""):
+    texts: list[tuple[int, str]] = []  # block number and text
+    block = 0
+    for kind, value in visible_tokens(html or ""):
         if kind == "text":
-            words = len(value.split())
-            total += -words if inside else words
-            if not inside:
-                texts.append((block, value))
+            total += len(value.split())
+            texts.append((block, value))
         else:
-            if value not in INLINE:
+            if value == "br":
+                texts.append((block, " "))
+            elif value not in INLINE:
                 block += 1
             if kind == "open":
                 total += scores.get(value, 0.0)
-                if value not in VOID and (inside or is_furniture(value, names)):
-                    inside.append(value)
-            elif value in inside:
-                while inside.pop() != value:
-                    pass
-            if value == "br":
-                texts.append((block, " "))
         if total <= 0:
             total, begin = 0.0, len(texts)
         elif total > best:

@@ -138,7 +138,8 @@ def test_field_adds_repeated_mentions_and_keeps_the_rest(documents):
     # Made-up numbers and addresses.
     full = "Call +1 (487) 555-7209 or write joe.b@mail.example.com."
     docs = documents([(i, f"{full} Order {20000000 + i}.") for i in range(40)] + [(50, full + " Later joe.b@mail again."), (51, None), (52, "")])
-    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.train(docs)).collect()}
+    repeated = documents([(i, f"{full} Again: joe.b@mail.example.com.") for i in range(40)])
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs, personal_data.train(repeated)).collect()}
     assert [s.kind for s in found[0].base] == ["phone", "email"] and found[0].spans == found[0].base
     assert found[50].base == found[0].base and [full[s.start:s.end] for s in found[50].base] == ["+1 (487) 555-7209", "joe.b@mail.example.com"]
     assert [s.kind for s in found[50].spans] == ["phone", "email", "email"]
