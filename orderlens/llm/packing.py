@@ -15,12 +15,16 @@ other columns may have any name.
 from __future__ import annotations
 
 import heapq
+import json
+import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,29 +33,69 @@ from tokenizers import Tokenizer
 from orderlens.llm.storage import materialize
 
 CAPACITY = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+
+
+# Words of ASCII and accented Latin characters are lower-cased and cut here and merged by
+# tiktoken with the same vocabulary, in a quarter of the time.  The parts are those of the
+# tokenizer's split pattern; each ends with a zero byte, which stands for the end of a word.
+_LATIN_WORD = re.compile(r"[!-~À-ÖØ-öø-įı-ſ]*")
+_LATIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^ a-z0-9ß-öø-ſ]+")
+WORD_END = "</w>"
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int]:
+    """The vocabulary as bytes.  In byte-level vocabularies a printable character stands for
+    its own byte, and the characters from 256 on for the other bytes in turn."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    parsed = json.loads(definition)
+    special = {token["id"] for token in parsed["added_tokens"]}
+    return {bytes(map(byte.__getitem__, token.removesuffix(WORD_END))) + b"\0" * token.endswith(WORD_END): i
+            for token, i in parsed["model"]["vocab"].items() if i not in special}
 
 
 class WordTokenizer:
     """Encodes texts word by word and remembers words.
 
-    Exact for tokenizers that drop white space and never merge across it.  Ids are held as
-    little-endian unsigned 32-bit integers.
+    Exact for byte-level BPE tokenizers with word ends that fold case, drop white space and
+    number their tokens in the order of their merges.  Ids are held as little-endian unsigned
+    32-bit integers.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, known: dict[str, bytes]) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x00]*\x00", mergeable_ranks=_merge_ranks(definition),
+                                       special_tokens={}).encode_ordinary
+        self.between = self.merge("\n\0")[0]  # no word holds a line break
+        self.known = known
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words and remember them."""
+        latin = []
+        for word in words:
+            if "<|" in word or not _LATIN_WORD.fullmatch(word):  # special tokens and other scripts
+                self.known[word] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            else:
+                latin.append(word)
+        if latin:
+            parts = _LATIN_PARTS.sub("\\g<0>\0", " ".join(latin).lower() + " ")
+            ids, start = np.array(self.merge(parts.replace(" ", "\n\0")), dtype="<u4"), 0
+            data = ids.tobytes()
+            for word, end in zip(latin, np.flatnonzero(ids == self.between).tolist()):
+                self.known[word] = data[4 * start:4 * end]
+                start = end + 1
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        known = self.known
         for text in texts:
             words = text.replace("\n", " ").split(" ") if text else []
-            unseen = list({w for w in words if w not in self.known})
-            if len(self.known) + len(unseen) > CACHED_WORDS:
-                self.known, unseen = {}, list(set(words))
-            for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            unseen = {word for word in words if word not in known}
+            if unseen:
+                self.learn(list(unseen))
+            yield b"".join(map(known.__getitem__, words))
 
 
 def pieces_of(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text", key: str = "doc_id",
@@ -60,12 +104,13 @@ def pieces_of(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text",
 
     ``tokenizer`` is the JSON definition itself, which travels to the tasks.
     """
-    shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), int(end_id).to_bytes(4, "little")
+    # The words that a worker has seen stay with its copy, for its next tasks.
+    shared, end = docs.sparkSession.sparkContext.broadcast((tokenizer, {})), int(end_id).to_bytes(4, "little")
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
     names = ["start", "length", "ids_crc32", "doc_tokens", "part", "nth"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, part = WordTokenizer(shared.value), Counter(), TaskContext.get().partitionId()
+        words, seen, part = WordTokenizer(*shared.value), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             source, rows = [], []
             for i, ids in enumerate(words.encode(x.as_py() for x in batch.column(1))):
