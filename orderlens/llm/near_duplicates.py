@@ -40,6 +40,7 @@ from orderlens.llm.storage import materialize
 HASHES = 192
 BATCH = 32
 CELL = 2_000
+MARKS = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,18 @@ def _fingerprints(docs: DataFrame, similar: Similarity) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, n_shingles long, digest binary, bands array<long>")
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose id is not among ``members``, before any shuffle.
+
+    The ids mark hashed places of a bitmap of ``MARKS`` bits, 8 MB however many there are."""
+    place = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    page, bit = F.floor(place / 32_768), place % 32_768  # the functions' own page size
+    pages = members.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    return (docs.withColumns({"page": page, "bit": bit}).join(F.broadcast(pages), "page")
+            .where("getbit(cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as bigint), cast(bit % 8 as int)) = 1")
+            .select(*docs.columns))
+
+
 def _compressed(docs: DataFrame) -> DataFrame:
     """Texts as they cross the shuffle to the groups that need them."""
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +200,7 @@ def near_duplicates(docs: DataFrame, similar: Similarity = Similarity(), text: s
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / cell).alias("blocks"))
     members = groups.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("group"), "blocks")
     # One text of each id, should rows repeat it.
-    texts = _compressed(narrow).join(members, "id").dropDuplicates(["id"])
+    texts = _compressed(_likely_members(narrow, members)).join(members, "id").dropDuplicates(["id"])
     found = connected_components(_compare(texts, similar)).withColumnRenamed("node", "id")
 
     named = (classes.join(found, "id", "left")
