@@ -18,7 +18,7 @@ from orderlens.operators.contract import report_frame
 from orderlens.operators.joins import orphan_count
 from orderlens.operators import profile as prof
 from orderlens.operators.quantiles import approx_percentiles
-from orderlens.plans import cleaning, customers, enrichment, products, publish, reports, staging, validation
+from orderlens.plans import cleaning, customers, enrichment, insights, products, publish, reports, staging, validation
 from orderlens.schemas import RAW_TABLES, TABLE_KEYS
 from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources import raw as raw_src
@@ -307,8 +307,19 @@ def translate_categories(spark, root):
 
 # ---------------------------------------------------------------- enrichment
 
+def _checked(spark, root) -> raw_src.RawTables:
+    """The raw tables, once every column that enrichment needs is known to exist."""
+    raw = _raw(spark, root)
+    enrichment.check_required_columns(raw.items, raw.products)
+    return raw
+
+
 def _lines(spark, root) -> DataFrame:
-    return enrichment.order_lines(_raw(spark, root).items, clean_products_frame(spark, root))
+    return enrichment.order_lines(_checked(spark, root).items, clean_products_frame(spark, root))
+
+
+def _sold(spark, root) -> DataFrame:
+    return enrichment.sold_products(_checked(spark, root).items, clean_products_frame(spark, root))
 
 
 def order_revenue(spark, root):
@@ -324,7 +335,7 @@ def order_product_metrics(spark, root):
 
 
 def size_thresholds(spark, root):
-    t = enrichment.size_thresholds(_lines(spark, root))
+    t = enrichment.size_thresholds(_sold(spark, root), weight="lines")
     return spark.createDataFrame([(t.weight_p99, t.volume_p99)], "weight_p99 double, volume_p99 double")
 
 
@@ -365,7 +376,10 @@ def category_price_outliers(spark, root):
 
 
 def category_revenue_insights(spark, root):
-    return enrichment.category_revenue_insights(_lines(spark, root))
+    """Rank categories by revenue and publish the ranking; return it read back, in order."""
+    path = f"{output_root(spark)}/category_revenue_insights"
+    publish.write_parquet(enrichment.category_revenue_insights(_sold(spark, root)), path)
+    return spark.read.parquet(path).orderBy(F.desc("category_revenue"), "product_category_name")
 
 
 def seller_revenue(spark, root):
@@ -373,7 +387,7 @@ def seller_revenue(spark, root):
 
 
 def enrich(spark, root, clean_products_df: DataFrame | None = None) -> enrichment.Enrichment:
-    raw = _raw(spark, root)
+    raw = _checked(spark, root)
     prods = clean_products_df if clean_products_df is not None else clean_products_frame(spark, root)
     return enrichment.enrich_orders(clean_orders_frame(spark, root), raw.items, prods)
 
@@ -445,6 +459,7 @@ def orphan_keys(spark, root):
 # ---------------------------------------------------------------- publishing and staging
 
 def contract_publish(spark, root):
+    _checked(spark, root)
     prods = clean_products_frame(spark, root)
     result = enrich(spark, root, prods)
     tables = {
@@ -527,5 +542,22 @@ def purchase_cohorts(spark, root):
 
 
 def untranslated_category_revenue(spark, root):
-    return products.untranslated_category_revenue(enrichment.category_totals(_lines(spark, root)),
+    return products.untranslated_category_revenue(enrichment.category_totals(_sold(spark, root)),
                                                   _raw(spark, root).translation)
+
+
+def bought_together(spark, root):
+    return insights.bought_together(_raw(spark, root).items, clean_products_frame(spark, root))
+
+
+def order_changes(spark, root):
+    return insights.order_changes(_raw(spark, root).orders)
+
+
+def overdue_orders(spark, root):
+    return insights.overdue_orders(enriched_revenue_frame(spark, root))
+
+
+def sales_breakdown(spark, root):
+    return insights.sales_breakdown(_raw(spark, root).items, clean_orders_frame(spark, root), clean_products_frame(spark, root),
+                                    clean_customers_frame(spark, root))

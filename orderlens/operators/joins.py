@@ -1,37 +1,10 @@
-"""Join helpers: size-checked broadcast, null-aware anti-join counts, cardinality guards."""
+"""Null-aware anti-join counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension side is broadcast only when its row count is at most this.  Above it the
-# join stays a shuffle join and adaptive execution splits skewed partitions.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       known_rows: int | None = None) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops after max_rows + 1 rows), so it stays cheap
-    on a huge side; beyond the bound the side is returned unchanged.  A caller that has
-    already counted the side passes ``known_rows`` and no job runs.
-    """
-    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = F.lit(True)
-    for lcol, rcol in pairs:
-        cond = cond & left[lcol].eqNullSafe(right[rcol])
-    return cond
-
 
 def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
                  null_matches_null: bool = True) -> DataFrame:
@@ -53,47 +26,3 @@ def orphan_count(child: DataFrame, child_key: str, parent: DataFrame, parent_key
     return joined.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("child_rows"),
         F.coalesce(F.sum(F.when(F.col("__hit").isNull(), F.col("__n"))), F.lit(0)).cast("bigint").alias("orphan_rows"))
-
-
-# At most this many hot keys are split off; their dimension rows are broadcast.
-MAX_HOT_KEYS = 1_000
-
-
-def hot_keys(fact: DataFrame, key: str, min_share: float, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys holding at least ``min_share`` of the fact rows (at most ``max_keys`` of them).
-
-    A row count and one aggregation with map-side combining; only the ``max_keys``
-    heaviest keys reach the driver.
-    """
-    total = fact.count()
-    if not total:
-        return []
-    heavy = (fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-             .filter(F.col("__n") >= F.lit(min_share * total))
-             .orderBy(F.desc("__n")).limit(max_keys).collect())
-    return [r[key] for r in heavy]
-
-
-def skew_aware_left_join(fact: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                         dim_rows: int | None = None, min_share: float | None = None) -> DataFrame:
-    """Left join of a fact table to a dimension unique on ``key``, safe against hot keys.
-
-    A dimension of at most ``max_broadcast_rows`` rows is broadcast.  Otherwise the heavy
-    keys of the fact side (each at least ``min_share`` of all rows; default: more than
-    one shuffle partition's fair share) are split off: their rows join a broadcast of
-    just those dimension rows (a proven small set), and the remaining rows take the
-    ordinary shuffle join, where no single key can dominate a task.
-    """
-    rows = dim_rows if dim_rows is not None else dim.limit(max_broadcast_rows + 1).count()
-    if rows <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), key, "left")
-    if min_share is None:
-        parts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        min_share = 1.0 / max(parts, 1)
-    hot = hot_keys(fact, key, min_share)
-    if not hot:
-        return fact.join(dim, key, "left")
-    is_hot = F.col(key).isin(hot)
-    hot_part = fact.filter(is_hot).join(F.broadcast(dim.filter(is_hot)), key, "left")
-    cold_part = fact.filter(~is_hot | F.col(key).isNull()).join(dim.filter(~is_hot), key, "left")
-    return hot_part.unionByName(cold_part)

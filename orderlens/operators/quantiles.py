@@ -1,16 +1,9 @@
 """Exact and approximate quantiles that stay distributed.
 
-Spark's exact ``percentile`` merges a value-to-count map of the whole column in one
-task, which does not survive a column with billions of distinct values.  The exact
-operators here instead:
-
-0. try one grouping pass: if every column has at most ``MAX_BRACKET_VALUES`` distinct
-   values, solve exactly from the (value, count) pairs and stop;
-1. otherwise bracket the target rank with ``percentile_approx`` (a bounded sketch per task);
-2. count, in one distributed pass, the values below and up to the bracket, and widen
-   the bracket if the sketch missed (so the answer is exact whatever the sketch does);
-3. solve exactly inside the bracket, which holds about ``6 / accuracy`` of the rows;
-   if it is still large the bracket is refined again before anything leaves Spark.
+The exact method is the same at every size.  Equal values are counted first, and the
+(value, count) rows are range-partitioned, so that each partition holds a run of
+neighbouring values.  The totals of the partitions tell which of them hold the wanted
+ranks, and only those are looked through.  Nothing but the answer leaves Spark.
 
 Interpolation is linear between closest ranks: for n sorted values x[0..n-1] and
 h = q * (n - 1), the result is x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)]).
@@ -19,18 +12,12 @@ NULL (and NaN) values are skipped; no values gives NULL.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Exact type for totals that ride along with a quantile pass (money fits without loss).
-SUM_TYPE = "decimal(38,6)"
-# Largest number of distinct values gathered to solve one global bracket.
-MAX_BRACKET_VALUES = 200_000
-_SLACK = 3.0
+from orderlens.session import materialize
 
 
 def _values(df: DataFrame, col: str):
@@ -38,255 +25,42 @@ def _values(df: DataFrame, col: str):
     return F.when(~F.isnan(c), c)
 
 
-def _ranks(n: int, q: float) -> tuple[float, int, int]:
-    h = q * (n - 1)
-    return h, int(math.floor(h)), int(math.ceil(h))
-
-
-def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float,
-                      accuracy: int = DEFAULT_ACCURACY,
-                      sums: dict[str, Column] | None = None) -> dict[str, float | None]:
-    """Exact linearly interpolated ``q`` quantile of each column over all rows of ``df``.
-
-    Returns plain floats (a handful of scalars), so callers can use them as literals.
-    ``sums`` names row-level decimal expressions whose exact totals (decimal(38,6), NULL
-    when no row has a value) ride along in the same pass; they are returned under their
-    names.
-    """
-    columns = list(columns)
-    sums = dict(sums or {})
-    result: dict[str, float | None] = {}
-    vals = df.select(*[_values(df, c).alias(c) for c in columns],
-                     *[e.cast(SUM_TYPE).alias(f"__s{k}") for k, e in enumerate(sums.values())])
-    # First try one pass: distinct values with their counts for every column, plus one
-    # row per requested sum.  When the values fit the bound (typical for sizes and
-    # prices) the quantiles are solved from these counts directly.  All figures come from
-    # the aggregation's result, never from accumulators, so re-run tasks cannot inflate them.
-    def entry(i, v, total=None):
-        fields = [F.lit(i).alias("i"), v.alias("v")]
-        if sums:  # the total field exists only when totals are asked for
-            fields.append((total if total is not None else F.lit(None).cast(SUM_TYPE)).alias("s"))
-        return F.struct(*fields)
-
-    entries = [F.when(F.col(c).isNotNull(), entry(i, F.col(c))) for i, c in enumerate(columns)]
-    entries += [entry(-1 - k, F.lit(None).cast("double"), F.col(f"__s{k}")) for k in range(len(sums))]
-    aggs = [F.count(F.lit(1)).alias("count")] + ([F.sum("p.s").alias("s")] if sums else [])
-    histogram = (vals.select(F.explode(F.array(*entries)).alias("p")).filter(F.col("p").isNotNull())
-                 .groupBy("p.i", "p.v").agg(*aggs))
-    bound = MAX_BRACKET_VALUES * len(columns) + len(sums)
-    rows = histogram.limit(bound + 1).collect()
-    complete = len(rows) <= bound
-    if sums:
-        if complete:
-            totals = {r["i"]: r["s"] for r in rows if r["i"] < 0}
-            result.update({name: totals.get(-1 - k) for k, name in enumerate(sums)})
-        else:
-            got = vals.agg(*[F.sum(f"__s{k}").alias(f"t{k}") for k in range(len(sums))]).first()
-            result.update({name: got[f"t{k}"] for k, name in enumerate(sums)})
-    vals = vals.select(*columns)
-    if complete:
-        counts: dict[int, list] = {i: [] for i in range(len(columns))}
-        for r in rows:
-            if r["i"] >= 0:
-                counts[r["i"]].append((r["v"], r["count"]))
-        for i, c in enumerate(columns):
-            n = sum(cnt for _, cnt in counts[i])
-            if not n:
-                result[c] = None
-                continue
-            h, k1, k2 = _ranks(n, q)
-            ordered = sorted(counts[i])
-            x1, x2 = _pick(ordered, k1), _pick(ordered, k2)
-            result[c] = x1 + (h - k1) * (x2 - x1)
-        return result
-    lo_p, hi_p = max(0.0, q - _SLACK / accuracy), min(1.0, q + _SLACK / accuracy)
-    sketch = vals.agg(*[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
-                      *[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(f"b_{i}")
-                        for i, c in enumerate(columns)]).first()
-    todo: dict[str, tuple] = {}
-    for i, c in enumerate(columns):
-        n = sketch[f"n_{i}"]
-        if not n:
-            result[c] = None
-            continue
-        lo, hi = sketch[f"b_{i}"]
-        todo[c] = (n, lo, hi)
-    while todo:
-        solved, retry = _solve_brackets(vals, todo, q, accuracy)
-        result.update(solved)
-        todo = retry
-    return result
-
-
-def _solve_brackets(vals: DataFrame, todo: dict[str, tuple], q: float,
-                    accuracy: int) -> tuple[dict[str, float], dict[str, tuple]]:
-    """One pass over ``vals``: count the values below and above each bracket and gather
-    the values inside it, all as rows of one aggregation.
-
-    Returns the solved columns and, for brackets the sketch missed, widened brackets to
-    try again.  A bracket with too many distinct values is narrowed by refinement.
-    """
-    names = list(todo)
-    tagged = []
-    for i, c in enumerate(names):
-        _, lo, hi = todo[c]
-        side = F.lit(1)
-        if lo is not None:
-            side = F.when(F.col(c) < F.lit(lo), F.lit(0)).otherwise(side)
-        if hi is not None:
-            side = F.when(F.col(c) > F.lit(hi), F.lit(2)).otherwise(side)
-        tagged.append(F.when(F.col(c).isNotNull(), F.struct(
-            F.lit(i).alias("i"), side.alias("side"), F.when(side == 1, F.col(c)).alias("v"))))
-    grouped = (vals.select(F.explode(F.array(*tagged)).alias("p")).filter(F.col("p").isNotNull())
-               .groupBy("p.i", "p.side", "p.v").count())
-    bound = MAX_BRACKET_VALUES * len(names)
-    rows = grouped.limit(bound + 2 * len(names) + 1).collect()
-    truncated = len(rows) > bound + 2 * len(names)
-    pairs: dict[int, list] = {i: [] for i in range(len(names))}
-    below = {i: 0 for i in range(len(names))}
-    above = {i: 0 for i in range(len(names))}
-    for r in rows:
-        if r["side"] == 0:
-            below[r["i"]] += r["count"]
-        elif r["side"] == 2:
-            above[r["i"]] += r["count"]
-        else:
-            pairs[r["i"]].append((r["v"], r["count"]))
-    solved, retry = {}, {}
-    for i, c in enumerate(names):
-        n, lo, hi = todo[c]
-        h, k1, k2 = _ranks(n, q)
-        if truncated:
-            x1, x2 = _solve_in_bracket(vals, c, None, None, k1, k2, accuracy)
-            solved[c] = x1 + (h - k1) * (x2 - x1)
-            continue
-        b, upto = below[i], n - above[i]
-        if b > k1 or upto < k2 + 1:
-            retry[c] = (n, None if b > k1 else lo, None if upto < k2 + 1 else hi)
-            continue
-        ordered = sorted(pairs[i])
-        x1, x2 = _pick(ordered, k1 - b), _pick(ordered, k2 - b)
-        solved[c] = x1 + (h - k1) * (x2 - x1)
-    return solved, retry
-
-
-def _between(c: str, lo, hi):
-    cond = F.col(c).isNotNull()
-    if lo is not None:
-        cond = cond & (F.col(c) >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col(c) <= F.lit(hi))
-    return cond
-
-
-def _solve_in_bracket(vals: DataFrame, c: str, lo, hi, r1: int, r2: int,
-                      accuracy: int) -> tuple[float, float]:
-    """Order statistics r1 <= r2 (0-based) among the values of ``c`` inside [lo, hi]."""
-    inside = vals.filter(_between(c, lo, hi)).select(c)
-    while True:
-        grouped = inside.groupBy(c).count()
-        distinct = grouped.limit(MAX_BRACKET_VALUES + 1).count()
-        if distinct <= MAX_BRACKET_VALUES:
-            pairs = sorted((r[0], r[1]) for r in grouped.collect())
-            return _pick(pairs, r1), _pick(pairs, r2)
-        # Too many distinct values: narrow the bracket around the two ranks.
-        m = inside.count()
-        lo_p = max(0.0, (r1 + 1) / m - _SLACK / accuracy)
-        hi_p = min(1.0, (r2 + 1) / m + _SLACK / accuracy)
-        nlo, nhi = inside.agg(F.percentile_approx(c, [lo_p, hi_p], accuracy)).first()[0]
-        stats = inside.agg(F.count_if(F.col(c) < F.lit(nlo)).alias("below"),
-                           F.count_if(F.col(c) <= F.lit(nhi)).alias("upto")).first()
-        below, upto = stats["below"], stats["upto"]
-        if below > r1 or upto < r2 + 1:
-            accuracy *= 4
-            continue
-        inside = inside.filter(_between(c, nlo, nhi))
-        r1, r2 = r1 - below, r2 - below
-
-
-def _pick(pairs: list[tuple[float, int]], rank: int) -> float:
-    seen = 0
-    for value, cnt in pairs:
-        seen += cnt
-        if rank < seen:
-            return value
-    raise AssertionError("rank outside bracket")
-
-
 def grouped_exact_percentile(df: DataFrame, group_cols: Sequence[str], col: str, q: float,
-                             out: str = "percentile", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                             out: str = "percentile", weight: str | None = None) -> DataFrame:
     """Exact ``q`` quantile of ``col`` per group, as a DataFrame (group_cols..., out, n).
 
-    Same bracket method as :func:`exact_percentiles`, expressed as joins and a window
-    partitioned by group: the window sorts only the bracket rows of each group (about
-    ``6 / accuracy`` of a large group, or all of a group smaller than ``accuracy / 3``),
-    so one huge group never sorts in one task.  Groups without values get NULL.
+    A row counts ``weight`` times when that column is given.  Groups with a NULL key and
+    groups without values are left out.
     """
     g = list(group_cols)
-    key = F.struct(*[F.col(k) for k in g])
-    vals = df.select(*g, _values(df, col).alias("__v")).withColumn("__g", key)
-    hist = vals.filter(F.col("__v").isNotNull()).groupBy("__g", "__v").count()
-    widest = hist.groupBy("__g").count().agg(F.max("count")).first()[0]
-    if widest is None or widest <= MAX_BRACKET_VALUES:
-        return _grouped_from_histogram(vals, hist, g, q, out)
-    lo_p, hi_p = max(0.0, q - _SLACK / accuracy), min(1.0, q + _SLACK / accuracy)
-    stats = (vals.groupBy("__g")
-             .agg(F.count("__v").alias("__n"),
-                  F.percentile_approx("__v", [lo_p, hi_p], accuracy).alias("__b"))
-             .withColumn("__h", F.lit(q) * (F.col("__n") - 1))
-             .withColumn("__k1", F.floor("__h"))
-             .withColumn("__k2", F.ceil("__h"))
-             .withColumn("__lo", F.col("__b")[0])
-             .withColumn("__hi", F.col("__b")[1])
-             .drop("__b"))
-    tagged = vals.join(stats.select("__g", "__lo", "__hi"), "__g")
-    checks = (tagged.groupBy("__g")
-              .agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
-                   F.count_if(F.col("__v") <= F.col("__hi")).alias("__upto")))
-    bounds = (stats.join(checks, "__g", "left")
-              .withColumn("__open_lo", F.col("__below") > F.col("__k1"))
-              .withColumn("__open_hi", F.col("__upto") < F.col("__k2") + 1)
-              .withColumn("__below", F.when(F.col("__open_lo"), F.lit(0)).otherwise(F.col("__below")))
-              .withColumn("__lo", F.when(~F.col("__open_lo"), F.col("__lo")))
-              .withColumn("__hi", F.when(~F.col("__open_hi"), F.col("__hi"))))
-    inside = (vals.join(bounds.select("__g", "__lo", "__hi"), "__g")
-              .filter(F.col("__v").isNotNull()
-                      & (F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo")))
-                      & (F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))))
-              .groupBy("__g", "__v").count())
-    w = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.withColumn("__cum", F.sum("count").over(w))
-              .withColumn("__prev", F.col("__cum") - F.col("count"))
-              .join(bounds.select("__g", "__below", "__k1", "__k2"), "__g")
-              .withColumn("__r1", F.col("__k1") - F.col("__below"))
-              .withColumn("__r2", F.col("__k2") - F.col("__below")))
-    picked = ranked.groupBy("__g").agg(
-        F.max(F.when((F.col("__prev") <= F.col("__r1")) & (F.col("__r1") < F.col("__cum")), F.col("__v"))).alias("__x1"),
-        F.max(F.when((F.col("__prev") <= F.col("__r2")) & (F.col("__r2") < F.col("__cum")), F.col("__v"))).alias("__x2"))
-    res = (stats.select("__g", "__n", "__h", "__k1").join(picked, "__g", "left")
-           .withColumn(out, F.when(F.col("__n") > 0, F.col("__x1") + (F.col("__h") - F.col("__k1"))
-                                   * (F.col("__x2") - F.col("__x1")))))
-    return res.select(*[F.col(f"__g.{k}").alias(k) for k in g], out, F.col("__n").alias("n"))
-
-
-def _grouped_from_histogram(vals: DataFrame, hist: DataFrame, g: list[str], q: float, out: str) -> DataFrame:
-    """Per-group exact quantile from (group, value, count) rows; each group sorts at most
-    ``MAX_BRACKET_VALUES`` distinct values, however many rows it has."""
-    stats = (vals.groupBy("__g").agg(F.count("__v").alias("__n"))
-             .withColumn("__h", F.lit(q) * (F.col("__n") - 1))
-             .withColumn("__k1", F.floor("__h"))
-             .withColumn("__k2", F.ceil("__h")))
-    w = Window.partitionBy("__g").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.withColumn("__cum", F.sum("count").over(w))
-              .withColumn("__prev", F.col("__cum") - F.col("count"))
-              .join(stats.select("__g", "__k1", "__k2"), "__g"))
-    picked = ranked.groupBy("__g").agg(
-        F.max(F.when((F.col("__prev") <= F.col("__k1")) & (F.col("__k1") < F.col("__cum")), F.col("__v"))).alias("__x1"),
-        F.max(F.when((F.col("__prev") <= F.col("__k2")) & (F.col("__k2") < F.col("__cum")), F.col("__v"))).alias("__x2"))
-    res = (stats.join(picked, "__g", "left")
-           .withColumn(out, F.when(F.col("__n") > 0, F.col("__x1") + (F.col("__h") - F.col("__k1"))
-                                   * (F.col("__x2") - F.col("__x1")))))
-    return res.select(*[F.col(f"__g.{k}").alias(k) for k in g], out, F.col("__n").alias("n"))
+    counted = (df.select(*g, _values(df, col).alias("__v"), (F.col(weight) if weight else F.lit(1)).alias("__w"))
+               .dropna(subset=[*g, "__v"]).groupBy(*g, "__v").agg(F.sum("__w").alias("__n")))
+    runs = materialize(counted.repartitionByRange(*g, "__v").withColumn("__run", F.spark_partition_id()), "value-counts")
+
+    group = Window.partitionBy(*g)
+    earlier = group.orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (runs.groupBy(*g, "__run").agg(F.sum("__n").alias("__held"))
+              .withColumns({"__before": F.coalesce(F.sum("__held").over(earlier), F.lit(0)), "n": F.sum("__held").over(group)})
+              .withColumn("__h", F.lit(q) * (F.col("n") - 1))
+              .withColumns({"__low": F.floor("__h"), "__high": F.ceil("__h")})
+              .where("__before <= __high and __before + __held > __low"))
+    upto = Window.partitionBy(*g, "__run").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (runs.join(wanted, [*g, "__run"]).withColumn("__end", F.col("__before") + F.sum("__n").over(upto))
+              .withColumn("__start", F.col("__end") - F.col("__n")))
+
+    def at(rank: str):
+        return F.max(F.when((F.col("__start") <= F.col(rank)) & (F.col(rank) < F.col("__end")), F.col("__v")))
+
+    return (placed.groupBy(*g, "n", "__h", "__low").agg(at("__low").alias("__a"), at("__high").alias("__b"))
+            .select(*g, (F.col("__a") + (F.col("__h") - F.col("__low")) * (F.col("__b") - F.col("__a"))).alias(out), "n"))
+
+
+def exact_percentiles(df: DataFrame, columns: Sequence[str], q: float, weight: str | None = None) -> dict[str, float | None]:
+    """Exact ``q`` quantile of each column over all rows of ``df``, as plain floats."""
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), _values(df, c).alias("v")) for i, c in enumerate(columns)])
+    stacked = df.select(F.explode(entries).alias("p"), (F.col(weight) if weight else F.lit(1)).alias("w")).select("p.i", "p.v", "w")
+    found = {r["i"]: r["percentile"] for r in grouped_exact_percentile(stacked, ["i"], "v", q, weight="w").collect()}
+    return {c: found.get(i) for i, c in enumerate(columns)}
 
 
 def approx_percentiles(df: DataFrame, columns: Sequence[str], q: float,

@@ -2,11 +2,11 @@
 
 Plan shape, chosen for scale:
 
-* order lines join the (cleaned) product catalogue once; the catalogue is broadcast
-  only after a bounded row-count check, otherwise the join shuffles and adaptive
-  execution splits the partition of the best-selling product;
-* the 99th percentile size thresholds are exact and computed with the distributed
-  bracket method of :mod:`orderlens.operators.quantiles`, then applied as literals;
+* order lines are totalled per product once; the exact 99th percentile size thresholds and
+  all category figures come from that small table;
+* order lines join the (cleaned) product catalogue once, for the per-order metrics; Spark
+  broadcasts the catalogue if it is small in bytes and otherwise splits the partition of
+  the best-selling product;
 * every per-order metric comes from ONE aggregation on ``order_id`` (map-side partial
   aggregation first), whose output is hash-partitioned on ``order_id`` just like the
   keep-first output of order cleaning, so the final orders join needs no new shuffle
@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import is_true, mean_of, money, money_sum, parse_export_timestamp
 from orderlens.operators.contract import MissingColumnsError, column_report, require_columns
-from orderlens.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, skew_aware_left_join
 from orderlens.operators.keys import unique_key_rows
 from orderlens.operators.quantiles import exact_percentiles, grouped_exact_percentile
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, ENRICHED_ORDER_COLUMNS, MONEY_SUM
+from orderlens.session import materialize
 
 SIZE_QUANTILE = 0.99
 DIMENSIONS = ["product_length_cm", "product_height_cm", "product_width_cm"]
@@ -103,15 +103,23 @@ def product_attributes(products: DataFrame) -> DataFrame:
                            volume.alias("item_volume_cm3"))
 
 
-def order_lines(items: DataFrame, products: DataFrame,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS, product_rows: int | None = None) -> DataFrame:
+def sold_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per product_id of the order lines: its attributes, ``lines``, numbered lines
+    (``items_sold``), ``revenue`` and ``priced`` lines.  Unmatched ids keep NULL attributes."""
+    require_columns(items, REQUIRED_COLUMNS["item_product_join"], "item_product_join")
+    totals = _money_lines(items).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("order_item_id").alias("items_sold"),
+        F.sum("price").alias("revenue"), F.count("price").alias("priced"))
+    return totals.join(product_attributes(products), "product_id", "left")
+
+
+def order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line (repeats kept) left-joined to its product's attributes.
 
     Unmatched lines keep NULL product fields.  ``products`` must be unique on product_id.
     """
     require_columns(items, REQUIRED_COLUMNS["item_product_join"], "item_product_join")
-    attrs = product_attributes(products)
-    return skew_aware_left_join(_money_lines(items), attrs, "product_id", broadcast_rows, product_rows)
+    return _money_lines(items).join(product_attributes(products), "product_id", "left")
 
 
 @dataclass(frozen=True)
@@ -120,9 +128,10 @@ class SizeThresholds:
     volume_p99: float | None
 
 
-def size_thresholds(lines: DataFrame, q: float = SIZE_QUANTILE) -> SizeThresholds:
-    """Exact sales-weighted q quantiles of weight and volume over all order lines."""
-    vals = exact_percentiles(lines, ["product_weight_g", "item_volume_cm3"], q)
+def size_thresholds(lines: DataFrame, q: float = SIZE_QUANTILE, weight: str | None = None) -> SizeThresholds:
+    """Exact sales-weighted q quantiles of weight and volume over all order lines, given as
+    rows of their own or as products with a ``weight`` column of line counts."""
+    vals = exact_percentiles(lines, ["product_weight_g", "item_volume_cm3"], q, weight)
     return SizeThresholds(vals["product_weight_g"], vals["item_volume_cm3"])
 
 
@@ -233,25 +242,15 @@ class Enrichment:
     enriched: DataFrame
     categories: DataFrame
     thresholds: SizeThresholds
-    categorized_revenue: Decimal | None
 
 
-def category_totals(lines: DataFrame) -> DataFrame:
-    """Per matched category: revenue, lines with an item number and mean price."""
-    matched = lines.filter(F.col("product_category_name").isNotNull())
+def category_totals(sold: DataFrame) -> DataFrame:
+    """Per category of :func:`sold_products`: revenue, lines with an item number and mean price."""
+    matched = sold.filter(F.col("product_category_name").isNotNull())
     return matched.groupBy("product_category_name").agg(
-        money_sum("price").alias("category_revenue"),
-        F.count("order_item_id").alias("items_sold"),
-        mean_of(F.sum("price"), F.count("price")).alias("average_price"))
-
-
-def _categorised_price() -> Column:
-    """The line price where the line has a category (row level; summed to the share total)."""
-    return F.when(F.col("product_category_name").isNotNull(), F.col("price"))
-
-
-def _categorised_revenue_expr() -> Column:
-    return F.sum(_categorised_price()).cast(MONEY_SUM)
+        money_sum("revenue").alias("category_revenue"),
+        F.sum("items_sold").alias("items_sold"),
+        mean_of(F.sum("revenue"), F.sum("priced")).alias("average_price"))
 
 
 def with_shares(totals: DataFrame, total: Decimal | None) -> DataFrame:
@@ -264,16 +263,13 @@ def with_shares(totals: DataFrame, total: Decimal | None) -> DataFrame:
             .orderBy(F.desc("category_revenue"), F.asc("product_category_name")))
 
 
-def category_revenue_insights(lines: DataFrame, total: Decimal | None = None,
-                              compute_total: bool = True) -> DataFrame:
+def category_revenue_insights(sold: DataFrame) -> DataFrame:
     """Categories ranked by item revenue, with items sold, mean price and share of the total."""
-    if total is None and compute_total:
-        total = lines.agg(_categorised_revenue_expr().alias("t")).first()["t"]
-    return with_shares(category_totals(lines), total)
+    totals = materialize(category_totals(sold), "category-totals")
+    return with_shares(totals, totals.agg(F.sum("category_revenue").alias("t")).first()["t"])
 
 
-def enrich_orders(clean: DataFrame, items: DataFrame, products: DataFrame,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS, q: float = SIZE_QUANTILE) -> Enrichment:
+def enrich_orders(clean: DataFrame, items: DataFrame, products: DataFrame, q: float = SIZE_QUANTILE) -> Enrichment:
     """Build enriched orders and category insights from cleaned orders, all lines and cleaned products.
 
     Guards run first: every required column must exist (schema only), and product_id
@@ -281,15 +277,11 @@ def enrich_orders(clean: DataFrame, items: DataFrame, products: DataFrame,
     never multiply lines.  Cleaned orders are unique by construction.
     """
     check_required_columns(items, products)
-    product_rows = unique_key_rows(products, "product_id", "products.product_id")
-    lines = order_lines(items, products, broadcast_rows, product_rows)
-    scalars = exact_percentiles(lines, ["product_weight_g", "item_volume_cm3"], q,
-                                sums={"categorised_revenue": _categorised_price()})
-    t = SizeThresholds(scalars["product_weight_g"], scalars["item_volume_cm3"])
-    flagged = flag_lines(lines, t)
-    enriched = assemble(clean, order_metrics(flagged))
-    categories = with_shares(category_totals(lines), scalars["categorised_revenue"])
-    return Enrichment(enriched, categories, t, scalars["categorised_revenue"])
+    unique_key_rows(products, "product_id", "products.product_id")
+    sold = materialize(sold_products(items, products), "sold-products")
+    t = size_thresholds(sold, q, weight="lines")
+    enriched = assemble(clean, order_metrics(flag_lines(order_lines(items, products), t)))
+    return Enrichment(enriched, category_revenue_insights(sold), t)
 
 
 def abnormal_totals(flagged: DataFrame) -> DataFrame:
@@ -307,8 +299,7 @@ def category_abnormal_rates(flagged: DataFrame) -> DataFrame:
             .withColumn("abnormal_share", F.col("abnormal_lines") / F.col("lines")))
 
 
-def unmatched_products(items: DataFrame, products: DataFrame,
-                       broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def unmatched_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines left without a category by the product join: absent product or NULL category.
 
     ``products`` are the raw rows; a repeated product_id multiplies lines exactly as the
@@ -317,7 +308,7 @@ def unmatched_products(items: DataFrame, products: DataFrame,
     """
     per_product = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("__n"))
     attrs = products.select("product_id", "product_category_name").withColumn("__matched", F.lit(True))
-    joined = per_product.join(broadcast_if_small(attrs, broadcast_rows), "product_id", "left")
+    joined = per_product.join(attrs, "product_id", "left")
     missing_product = F.sum(F.when(F.col("__matched").isNull(), F.col("__n")))
     missing_category = F.sum(F.when(F.col("__matched").isNotNull() & F.col("product_category_name").isNull(),
                                     F.col("__n")))
@@ -337,10 +328,10 @@ def category_price_outliers(lines: DataFrame, q: float = SIZE_QUANTILE) -> DataF
     lines never puts its lines through a join.
     """
     matched = lines.filter(F.col("product_category_name").isNotNull())
-    price = F.col("price").cast("double")
-    hist = matched.groupBy("product_category_name", price.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
-    p99 = grouped_exact_percentile(matched, ["product_category_name"], "price", q, out="price_p99")
-    counted = (hist.join(p99.select("product_category_name", "price_p99"), "product_category_name")
+    hist = materialize(matched.groupBy("product_category_name", F.col("price").cast("double").alias("__p"))
+                       .agg(F.count(F.lit(1)).alias("__n")), "category-prices")
+    p99 = grouped_exact_percentile(hist, ["product_category_name"], "__p", q, out="price_p99", weight="__n")
+    counted = (hist.join(p99.select("product_category_name", "price_p99"), "product_category_name", "left")
                .groupBy("product_category_name")
                .agg(F.sum("__n").cast("bigint").alias("lines"),
                     F.first("price_p99").alias("price_p99"),

@@ -1,90 +1,118 @@
 """Incremental maintenance of the cleaned and enriched order tables.
 
-Stored tables are partitioned by a hash bucket of order_id.  A merge recomputes only
-the orders a new batch can affect and rewrites only the buckets holding them (dynamic
-partition overwrite), so the cost follows the batch, not the table.  The merged rows
-are checkpointed to the session's checkpoint folder before the rewrite, which cuts
-their lineage from the files being replaced.  Applying the same batch twice changes
-nothing.
+A stored table is split by a hash of order_id into buckets.  Each bucket is a folder that is
+written once and never changed, and the newest version of the table lists the folder of every
+bucket.  A merge recomputes only the orders that a new batch can affect, writes new folders for
+the buckets that hold them, and adds a version last.  A merge that stops before that leaves the
+table as it was; one that runs twice changes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import keep_first
 from orderlens.plans import cleaning, enrichment
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, ENRICHED_ORDER_COLUMNS
+from orderlens.session import materialize
+from orderlens.sources.raw import is_missing_path
 
-DEFAULT_BUCKETS = 64
+# Decides how many buckets a table gets when it is first stored.
+ROWS_PER_BUCKET = 500_000
+_VERSION = "number long, buckets int, bucket int, batch string, weight_p99 double, volume_p99 double"
 
 
-def bucket_of(col: str, buckets: int = DEFAULT_BUCKETS):
+def bucket_of(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _store(df: DataFrame, path: str, buckets: int, only_touched: bool = False) -> None:
-    """Write bucketed rows; replace the whole table, or with ``only_touched`` just the
-    buckets present in ``df`` (dynamic partition overwrite)."""
-    (df.withColumn("bucket", bucket_of("order_id", buckets)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if only_touched else "static")
-     .partitionBy("bucket").parquet(path))
+def _version(spark: SparkSession, path: str) -> list:
+    """The rows of the newest version: one for each bucket that holds orders, or a single one
+    without a bucket for an empty table."""
+    versions = spark.read.schema(_VERSION).parquet(f"{path}/versions")
+    return versions.where(F.col("number") == versions.agg(F.max("number")).first()[0]).collect()
 
 
-def _touched_buckets(keys: DataFrame, buckets: int) -> list[int]:
-    """Buckets holding the given order ids (at most ``buckets`` small ints reach the driver)."""
-    return [r[0] for r in keys.select(bucket_of("order_id", buckets).alias("b")).distinct().collect()]
+def _last_number(spark: SparkSession, path: str) -> int:
+    try:
+        return spark.read.schema(_VERSION).parquet(f"{path}/versions").agg(F.max("number")).first()[0] or 0
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return 0
 
 
-def _rewrite(spark: SparkSession, path: str, replacement: DataFrame, affected: DataFrame,
-             columns: list[str], buckets: int) -> None:
-    """Replace, within the touched buckets, the rows of ``affected`` ids by ``replacement``."""
-    touched = _touched_buckets(affected, buckets)
-    if not touched:
-        return
-    stored = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).select(*columns)
-    kept = stored.join(affected.select("order_id").distinct(), "order_id", "left_anti")
-    merged = kept.unionByName(replacement.select(*columns)).checkpoint(eager=True)
-    _store(merged, path, buckets, only_touched=True)
+def _switch(spark: SparkSession, path: str, number: int, buckets: int, batches: dict[int, str],
+            thresholds: enrichment.SizeThresholds | None) -> None:
+    """Make the listed batch of each bucket current, by adding one small file."""
+    t = thresholds or enrichment.SizeThresholds(None, None)
+    rows = [(number, buckets, bucket, batch, t.weight_p99, t.volume_p99) for bucket, batch in (batches or {None: None}).items()]
+    spark.createDataFrame(rows, _VERSION).coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
-def store_clean_orders(clean: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store cleaned orders as a bucketed Parquet table, replacing earlier contents."""
-    _store(clean.select(*CLEAN_ORDER_COLUMNS), path, buckets)
+def _write(df: DataFrame, path: str, buckets: int) -> dict[int, str]:
+    """Write rows as a new batch of bucket folders; returns the batch of each bucket."""
+    batch = uuid.uuid4().hex
+    rows = df.withColumn("bucket", bucket_of("order_id", buckets))
+    rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/data/batch={batch}")
+    return {r["bucket"]: batch for r in rows.select("bucket").distinct().collect()}
 
 
-def merge_clean_orders(spark: SparkSession, path: str, late_orders: DataFrame,
-                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a later batch of raw orders into the stored cleaned orders.
+def _store(df: DataFrame, path: str, thresholds: enrichment.SizeThresholds | None = None) -> None:
+    rows = materialize(df, "stored-orders")
+    buckets = 1 + rows.count() // ROWS_PER_BUCKET
+    _switch(df.sparkSession, path, _last_number(df.sparkSession, path) + 1, buckets, _write(rows, path, buckets), thresholds)
 
-    Per order_id the stored row is kept, inserted or replaced so that it is always the
-    surviving row with the smallest ingest_line across everything merged so far.
-    """
-    late = cleaning.clean_orders(late_orders).select(*CLEAN_ORDER_COLUMNS)
-    touched = _touched_buckets(late, buckets)
-    if not touched:
-        return
-    stored = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).select(*CLEAN_ORDER_COLUMNS)
-    merged = keep_first(stored.unionByName(late), ["order_id"], ["ingest_line"]).checkpoint(eager=True)
-    _store(merged, path, buckets, only_touched=True)
+
+def _read(spark: SparkSession, path: str, schema, batches: dict[int, str]) -> DataFrame:
+    if not batches:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path}/data/batch={batch}/bucket={bucket}" for bucket, batch in batches.items()]
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    """The current rows of a stored table."""
+    version = [r for r in _version(spark, path) if r["bucket"] is not None]
+    folders = [f"{path}/data/batch={r['batch']}/bucket={r['bucket']}" for r in version]
+    return (spark.read.parquet(*folders) if folders else spark.read.parquet(f"{path}/data").limit(0)).select(*columns)
+
+
+def _merge(spark: SparkSession, path: str, keys: DataFrame, merge, thresholds: enrichment.SizeThresholds | None = None) -> None:
+    """Replace the buckets that hold ``keys`` by ``merge`` of their current rows, then switch."""
+    version = _version(spark, path)
+    buckets = version[0]["buckets"]
+    current = {r["bucket"]: r["batch"] for r in version if r["bucket"] is not None}
+    touched = {r[0] for r in keys.select(bucket_of("order_id", buckets)).distinct().collect()}
+    if touched:
+        replacement = materialize(merge(lambda schema: _read(
+            spark, path, schema, {b: batch for b, batch in current.items() if b in touched})), "merged-orders")
+        current = {b: batch for b, batch in current.items() if b not in touched} | _write(replacement, path, buckets)
+    _switch(spark, path, version[0]["number"] + 1, buckets, current, thresholds)
 
 
-def _thresholds_path(path: str) -> str:
-    return f"{path.rstrip('/')}_thresholds"
+def store_clean_orders(clean: DataFrame, path: str) -> None:
+    """Store cleaned orders under ``path``, in place of earlier contents."""
+    _store(clean.select(*CLEAN_ORDER_COLUMNS), path)
+
+
+def merge_clean_orders(spark: SparkSession, path: str, late_orders: DataFrame) -> None:
+    """Merge a later batch of raw orders into the stored cleaned orders.
+
+    Per order_id the stored row is kept, inserted or replaced so that it is always the
+    surviving row with the smallest ingest_line across everything merged so far.
+    """
+    late = cleaning.clean_orders(late_orders).select(*CLEAN_ORDER_COLUMNS)
+    _merge(spark, path, late, lambda stored: keep_first(stored(late.schema).unionByName(late), ["order_id"], ["ingest_line"]))
 
 
-def store_enriched(spark: SparkSession, result: enrichment.Enrichment, path: str,
-                   buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store enriched orders (bucketed) together with the size thresholds they used."""
-    _store(result.enriched.select(*ENRICHED_ORDER_COLUMNS), path, buckets)
-    t = result.thresholds
-    spark.createDataFrame([(t.weight_p99, t.volume_p99)], "weight_p99 double, volume_p99 double") \
-        .write.mode("overwrite").parquet(_thresholds_path(path))
+def store_enriched(spark: SparkSession, result: enrichment.Enrichment, path: str) -> None:
+    """Store enriched orders together with the size thresholds they used."""
+    _store(result.enriched.select(*ENRICHED_ORDER_COLUMNS), path, result.thresholds)
 
 
 def _between_thresholds(col: str, old: float | None, new: float | None):
@@ -98,26 +126,23 @@ def _between_thresholds(col: str, old: float | None, new: float | None):
 
 
 def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: DataFrame, products: DataFrame,
-                    late_orders: DataFrame, late_items: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+                    late_orders: DataFrame, late_items: DataFrame) -> None:
     """Bring stored enriched orders up to date after late orders and lines arrived.
 
     ``orders`` and ``items`` are all raw rows so far (early and late).  Thresholds are
     recomputed over all lines; the orders to recompute are those touched by the late
     batches plus those having a line whose outlier verdict flips between the stored
-    and the new thresholds.  Only their buckets are rewritten.
+    and the new thresholds.
     """
-    old = spark.read.parquet(_thresholds_path(path)).first()
+    old = _version(spark, path)[0]
+    t = enrichment.size_thresholds(enrichment.sold_products(items, products), weight="lines")
     lines = enrichment.order_lines(items, products)
-    t = enrichment.size_thresholds(lines)
     flips = lines.filter(_between_thresholds("product_weight_g", old["weight_p99"], t.weight_p99)
                          | _between_thresholds("item_volume_cm3", old["volume_p99"], t.volume_p99))
-    affected = (late_orders.select("order_id").unionByName(late_items.select("order_id"))
-                .unionByName(flips.select("order_id")).filter(F.col("order_id").isNotNull()).distinct())
-    affected = affected.checkpoint(eager=True)
+    affected = materialize(late_orders.select("order_id").unionByName(late_items.select("order_id"))
+                           .unionByName(flips.select("order_id")).filter(F.col("order_id").isNotNull()).distinct(), "affected-orders")
     clean = cleaning.clean_orders(orders.join(affected, "order_id", "left_semi"))
-    affected_lines = lines.join(affected, "order_id", "left_semi")
-    metrics = enrichment.order_metrics(enrichment.flag_lines(affected_lines, t))
-    recomputed = enrichment.assemble(clean, metrics)
-    _rewrite(spark, path, recomputed, affected, ENRICHED_ORDER_COLUMNS, buckets)
-    spark.createDataFrame([(t.weight_p99, t.volume_p99)], "weight_p99 double, volume_p99 double") \
-        .write.mode("overwrite").parquet(_thresholds_path(path))
+    metrics = enrichment.order_metrics(enrichment.flag_lines(lines.join(affected, "order_id", "left_semi"), t))
+    recomputed = enrichment.assemble(clean, metrics).select(*ENRICHED_ORDER_COLUMNS)
+    _merge(spark, path, affected, lambda stored: stored(recomputed.schema).join(affected, "order_id", "left_anti")
+           .select(*ENRICHED_ORDER_COLUMNS).unionByName(recomputed), t)

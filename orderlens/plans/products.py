@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import normalize_label
-from orderlens.operators.joins import broadcast_if_small
 from orderlens.operators.quantiles import exact_percentiles
 from orderlens.schemas import CLEAN_PRODUCT_COLUMNS, PRODUCT_INT_COLUMNS, PRODUCT_NUMERIC_COLUMNS
 
@@ -72,7 +71,7 @@ def translate_categories(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     counts = clean.groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products"))
     labels = lookup.select("product_category_name", "product_category_name_english").dropDuplicates(
         ["product_category_name"])
-    joined = counts.join(broadcast_if_small(labels), "product_category_name", "left")
+    joined = counts.join(labels, "product_category_name", "left")
     return joined.select(
         "product_category_name", "products",
         F.coalesce("product_category_name_english", "product_category_name").alias("product_category_name_english"),
@@ -82,9 +81,8 @@ def translate_categories(clean: DataFrame, lookup: DataFrame) -> DataFrame:
 def untranslated_category_revenue(category_totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Categories the lookup cannot label, with the revenue and lines they carry.
 
-    ``category_totals`` is the per-category revenue of order lines; the small lookup is
-    broadcast after a size check and used as an anti join.
+    ``category_totals`` is the per-category revenue of order lines.
     """
     codes = lookup.select("product_category_name").distinct()
-    return (category_totals.join(broadcast_if_small(codes), "product_category_name", "left_anti")
+    return (category_totals.join(codes, "product_category_name", "left_anti")
             .select("product_category_name", "category_revenue", "items_sold"))

@@ -33,12 +33,12 @@ def _persons(customers_clean: DataFrame, attribute: str) -> DataFrame:
 def customer_lifetime(enriched: DataFrame, customers_clean: DataFrame) -> DataFrame:
     """Per person (customer_unique_id): orders, revenue, first and last purchase.
 
-    Orders are pre-aggregated per customer_id; because each order has one customer_id
+    Orders (unique in ``enriched``) are counted per customer_id; because each has one customer_id
     and the (customer_id, person) pairs are distinct, summing those partial results
     per person counts every order once per person it maps to.
     """
     per_id = (enriched.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
-              .agg(F.count_distinct("order_id").alias("orders"),
+              .agg(F.count("order_id").alias("orders"),
                    money_sum("order_revenue").alias("revenue"),
                    F.min("order_purchase_timestamp").alias("first_purchase"),
                    F.max("order_purchase_timestamp").alias("last_purchase")))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every orderlens job relies on.  Adaptive execution re-plans joins at
 # runtime (broadcast when a side turns out small, split skewed partitions of the
@@ -44,7 +43,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only if none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    A local folder is made only when the setting is absent, as in tests.
+    A local folder is made only when the setting is absent and the master is local;
+    machines of a cluster could not see it, so there the setting is required.
     """
     try:
         sc = spark.sparkContext
@@ -54,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not configured:
         configured = tempfile.mkdtemp(prefix="orderlens-ckpt-")
     if sc is None:
@@ -68,10 +70,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/orderlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with the os module."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Later steps then start from files that outlive any executor instead of recomputing
+    the plan behind them.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,7 +29,7 @@ CSV_OPTIONS = {
 # On read, an unquoted empty field is NULL and a quoted empty field is empty text.  The
 # parser reports unquoted empties as the null token, so a token that never occurs in
 # data keeps the two apart.
-_READ_NULL_TOKEN = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000"}
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -44,6 +44,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV written by :func:`write_csv` back under ``schema`` (bound by header name)."""
-    opts = dict(CSV_OPTIONS)
-    opts.update({"emptyValue": "", "nullValue": _READ_NULL_TOKEN, "multiLine": "true", "enforceSchema": "false"})
-    return spark.read.options(**opts).schema(schema).csv(path)
+    return (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").option("enforceSchema", "false")
+            .schema(schema).csv(path))

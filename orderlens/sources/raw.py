@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from orderlens.sources.files import CSV_READ_OPTIONS
 
 
 def table_location(root: str, name: str) -> str:
@@ -16,20 +17,29 @@ def table_location(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table, binding columns by name to ``schema`` when given.
+    """Read a Parquet or, where ``path`` ends in ``.csv``, a headed CSV table.
 
-    Columns are matched by name, never by position; a declared column absent from the
-    files reads as NULL and is reported by the required-columns check.
+    With a ``schema``, its columns that are stored under exactly their name (case matters)
+    are cast to their declared types.  A declared column that is not stored stays absent,
+    so that column checks see what is missing.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if path.endswith(".csv"):
+        return read_raw_csv(spark, path, schema, null_tokens=[])
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    return stored.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields if f.name in stored.columns])
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw shop table from a dataset root under its declared schema."""
-    return read_table(spark, table_location(root, name), RAW_SCHEMAS[name])
+    """Read one raw shop table from a dataset root: ``<name>.parquet``, else ``<name>.csv``."""
+    path = table_location(root, name)
+    try:
+        return read_table(spark, path, RAW_SCHEMAS[name])
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+    return read_table(spark, path.removesuffix(".parquet") + ".csv", RAW_SCHEMAS[name])
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,7 +78,7 @@ class RawTables:
         return self["category_translation"]
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cond = err.getCondition() if hasattr(err, "getCondition") else err.getErrorClass()
     return cond == "PATH_NOT_FOUND"
 
@@ -91,7 +101,7 @@ def raw_ingest(spark: SparkSession, locations: dict[str, str] | None = None,
             df = read_table(spark, path, RAW_SCHEMAS.get(name))
             rows.append((name, "loaded", df.count()))
         except AnalysisException as err:
-            if not _is_missing_path(err):
+            if not is_missing_path(err):
                 raise
             rows.append((name, "missing", None))
     schema = "table_name string, status string, row_count bigint"
@@ -103,28 +113,27 @@ DEFAULT_NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "No
 
 
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType,
-                 null_tokens: list[str] | None = None) -> DataFrame:
+                 null_tokens: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Read a headed CSV export under a declared schema, binding columns by header name.
 
     Every field is read as text first (so nothing is lost to positional binding or
     inference), missing-value tokens become NULL, then each declared column is cast with
     ``try_cast`` (a bad value becomes NULL instead of failing) and NaN becomes NULL.
     A UTF-8 byte-order mark before the header is ignored.  Declared columns absent from
-    the file are NULL; extra columns are dropped.
+    the file stay absent; extra columns are dropped.  With no tokens only an unquoted empty
+    field is NULL.  ``multi_line`` allows line breaks inside quoted fields; a file is then
+    read by one task, so large exports that need it should come in several files.
     """
     tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
-    text = (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+    text = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
             .option("inferSchema", "false").option("encoding", "UTF-8").csv(path))
     renamed = text.toDF(*[c.lstrip("\ufeff") for c in text.columns])
     cols = []
     for field in schema.fields:
         if field.name in renamed.columns:
-            raw = F.col(field.name)
-            value = F.when(~raw.isin(tokens), raw)
-            typed = value.try_cast(field.dataType)
+            raw = F.col(f"`{field.name}`")
+            typed = (F.when(~raw.isin(tokens), raw) if tokens else raw).try_cast(field.dataType)
             if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
                 typed = F.when(~F.isnan(typed), typed)
             cols.append(typed.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return renamed.select(*cols)

@@ -2,70 +2,31 @@
 given delivery days exactly as in batch cleaning; per order_id only the first surviving
 row is ever emitted.
 
-The per-order "seen" flag lives in Spark's state store (checkpointed with the query),
-and the Parquet file sink is exactly-once, so a stopped and restarted query neither
-loses nor repeats rows.  Rows are expected in ingest order; within one micro-batch the
-row with the smallest ingest_line wins, so batch sizes do not change the result.
+The first row of every order and the time of its batch live in Spark's state store.  A batch
+emits the orders that it is the first to bring.  Its rows go to a folder named for the batch,
+which a repeated batch replaces, so a stopped and restarted query neither loses nor repeats
+rows.  Rows are expected in ingest order; within one batch the row with the smallest
+ingest_line wins, so batch sizes do not change the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql import types as T
 
 from orderlens.plans.cleaning import surviving_orders
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, RAW_SCHEMAS
 
-# Times cross into the state function as text and are parsed back on the way out, so
-# the stateful step depends on no time-zone handling of the Arrow bridge.
-_TIME = [c for c in CLEAN_ORDER_COLUMNS if c.startswith("order_") and c not in ("order_id", "order_status")]
-_PASS_SCHEMA = T.StructType([
-    T.StructField(c, T.LongType() if c in ("delivery_days", "ingest_line") else T.StringType(), True)
-    for c in CLEAN_ORDER_COLUMNS])
-_STATE_SCHEMA = T.StructType([T.StructField("first_line", T.LongType(), True)])
-
-
-def _first_row_function():
-    """The per-order state function, built as a closure so it ships to Python workers by
-    value and needs nothing from this package on the executors."""
-
-    def first_row_per_order(key: tuple, batches: Iterator[pd.DataFrame],
-                            state: GroupState) -> Iterator[pd.DataFrame]:
-        # Emit the earliest row of an order the first time the order is seen; afterwards
-        # nothing.  Chunks are scanned keeping only the running earliest row, so memory
-        # stays at one chunk however many copies of the order arrive in the batch.
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        first = None
-        for chunk in batches:
-            if chunk.empty:
-                continue
-            best = chunk.loc[[chunk["ingest_line"].idxmin()]]
-            if first is None or best["ingest_line"].iloc[0] < first["ingest_line"].iloc[0]:
-                first = best
-        if first is None:
-            return
-        state.update((int(first["ingest_line"].iloc[0]),))
-        yield first
-
-    return first_row_per_order
-
 
 def clean_orders_stream(stream: DataFrame) -> DataFrame:
-    """Streaming cleaned orders from a stream of raw order rows (append mode)."""
-    kept = surviving_orders(stream).select(*CLEAN_ORDER_COLUMNS)
-    as_text = kept.select(*[kept[c].cast("string").alias(c) if c in _TIME else kept[c] for c in CLEAN_ORDER_COLUMNS])
-    first = as_text.groupBy("order_id").applyInPandasWithState(
-        _first_row_function(), _PASS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return first.select(*[first[c].cast("timestamp_ntz").alias(c) if c in _TIME else first[c]
-                          for c in CLEAN_ORDER_COLUMNS])
+    """Streaming cleaned orders from a stream of raw order rows (update mode)."""
+    rest = [c for c in CLEAN_ORDER_COLUMNS if c not in ("order_id", "ingest_line")]
+    # Within a batch the current time is one fixed value, the same again if the batch is repeated.
+    first = (surviving_orders(stream).withColumn("arrived", F.current_timestamp()).groupBy("order_id")
+             .agg(F.min(F.struct("ingest_line", *rest)).alias("first"), F.min("arrived").alias("since"))
+             .where(F.col("since") == F.current_timestamp()))
+    return first.select("order_id", "first.*").select(*CLEAN_ORDER_COLUMNS)
 
 
 def read_raw_order_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -76,14 +37,16 @@ def read_raw_order_stream(spark: SparkSession, source: str, files_per_batch: int
 
 def start_clean_orders(spark: SparkSession, source: str, output: str, checkpoint: str,
                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume from ``checkpoint``) the cleaning stream, appending to Parquet at ``output``."""
+    """Start (or resume from ``checkpoint``) the cleaning stream, adding to Parquet under ``output``."""
+    def store(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/batch={number}")
+
     writer = (clean_orders_stream(read_raw_order_stream(spark, source, files_per_batch))
-              .writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", output))
+              .writeStream.foreachBatch(store).outputMode("update").option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_clean_orders(spark: SparkSession, output: str) -> DataFrame:
-    """The cleaned orders emitted so far (only committed files are read)."""
+    """The cleaned orders emitted so far."""
     return spark.read.parquet(output).select(*CLEAN_ORDER_COLUMNS)

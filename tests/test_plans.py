@@ -10,7 +10,7 @@ from orderlens import jobs
 # Jobs whose purpose is to write first (their returned frame reads the written table).
 SKIP = {"full_refresh", "staging_load", "staging_row_counts", "staging_check_report", "revenue_summary",
         "contract_publish", "csv_export", "sample_export", "clean_orders", "clean_customers", "clean_products",
-        "enriched_orders", "raw_ingest", "column_types", "distinct_counts_approx", "size_thresholds",
+        "enriched_orders", "category_revenue_insights", "raw_ingest", "column_types", "distinct_counts_approx", "size_thresholds",
         "required_columns_check"}
 JOBS = sorted(name for name, fn in vars(jobs).items()
               if inspect.isfunction(fn) and fn.__module__ == jobs.__name__ and not name.startswith("_")

@@ -13,18 +13,15 @@ def brute(values, q):
     return float(np.quantile(np.array(vals, dtype=float), q, method="linear"))
 
 
-@pytest.mark.parametrize("bracket_bound", [200_000, 40])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_percentiles_match_brute_force(spark, seed, bracket_bound, monkeypatch):
-    # A small bound forces the sketch-and-bracket path instead of the one-pass histogram.
-    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", bracket_bound)
+def test_exact_percentiles_match_brute_force(spark, seed):
     rng = random.Random(seed)
     n = rng.choice([1, 2, 7, 500, 30000])
     a = [rng.choice([None, float(rng.randint(-5, 50)), rng.random() * 1000]) for _ in range(n)]
     b = [float(rng.randint(0, 3)) if rng.random() < 0.9 else None for _ in range(n)]
     df = spark.createDataFrame(list(zip(a, b)), "a double, b double")
     for q in (0.0, 0.5, 0.99, 1.0):
-        got = Q.exact_percentiles(df, ["a", "b"], q, accuracy=100)
+        got = Q.exact_percentiles(df, ["a", "b"], q)
         for col, vals in (("a", a), ("b", b)):
             want = brute(vals, q)
             assert (got[col] is None and want is None) or got[col] == pytest.approx(want, rel=1e-12, abs=1e-9)
@@ -35,19 +32,17 @@ def test_exact_percentile_on_documented_example(spark):
     assert Q.exact_percentiles(df, ["v"], 0.99)["v"] == pytest.approx(97.09)
 
 
-def test_refinement_when_bracket_is_wide(spark, monkeypatch):
-    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", 5)
-    rng = random.Random(7)
-    vals = [rng.random() for _ in range(5000)]
-    df = spark.createDataFrame([(v,) for v in vals], "v double")
-    got = Q.exact_percentiles(df, ["v"], 0.99, accuracy=50)["v"]
-    assert got == pytest.approx(brute(vals, 0.99), rel=1e-12)
+def test_column_of_many_distinct_values(spark):
+    df = spark.range(1_200_001).selectExpr("(id * 7919) % 1200001 as v")
+    assert Q.exact_percentiles(df, ["v"], 0.99)["v"] == 1_188_000
 
 
-@pytest.mark.parametrize("bracket_bound", [200_000, 40])
-def test_grouped_exact_percentile(spark, bracket_bound, monkeypatch):
-    # A small bound forces the sketch-and-bracket path instead of the histogram.
-    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", bracket_bound)
+def test_weighted_rows_count_as_often(spark):
+    df = spark.createDataFrame([(1.0, 3), (5.0, 1), (None, 9)], "v double, w long")
+    assert Q.exact_percentiles(df, ["v"], 0.5, "w")["v"] == 1.0 and Q.exact_percentiles(df, ["v"], 1.0, "w")["v"] == 5.0
+
+
+def test_grouped_exact_percentile(spark):
     rng = random.Random(11)
     rows = []
     groups = {"hot": 20000, "small": 3, "one": 1, "nulls": 4}
@@ -55,22 +50,7 @@ def test_grouped_exact_percentile(spark, bracket_bound, monkeypatch):
         for _ in range(n):
             rows.append((g, None if g == "nulls" else float(rng.randint(0, 400))))
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.percentile, r.n) for r in Q.grouped_exact_percentile(df, ["g"], "v", 0.99, accuracy=200).collect()}
+    got = {r.g: (r.percentile, r.n) for r in Q.grouped_exact_percentile(df, ["g"], "v", 0.99).collect()}
     for g in groups:
         want = brute([v for gg, v in rows if gg == g], 0.99)
-        assert (got[g][0] is None and want is None) or got[g][0] == pytest.approx(want)
-
-
-@pytest.mark.parametrize("bracket_bound", [200_000, 3])
-def test_sums_ride_along_exactly(spark, bracket_bound, monkeypatch):
-    from decimal import Decimal
-
-    from pyspark.sql import functions as F
-
-    monkeypatch.setattr(Q, "MAX_BRACKET_VALUES", bracket_bound)
-    rows = [(float(i % 17), Decimal(f"{i}.{i % 100:02d}") if i % 5 else None) for i in range(400)]
-    df = spark.createDataFrame(rows, "v double, amount decimal(18,2)")
-    got = Q.exact_percentiles(df, ["v"], 0.99, accuracy=50, sums={"total": F.col("amount"), "none": F.lit(None)})
-    assert got["total"] == sum(a for _, a in rows if a is not None)
-    assert got["none"] is None
-    assert got["v"] == pytest.approx(brute([v for v, _ in rows], 0.99))
+        assert (g not in got and want is None) or got[g][0] == pytest.approx(want)

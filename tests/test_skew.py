@@ -1,19 +1,22 @@
-"""Enrichment gives the same result on the hot-key split path as on the broadcast path."""
+"""Enrichment gives the same result when the catalogue is too large to broadcast."""
 
 import pytest
 
 from compare import diff, duck
 from orderlens import jobs
-from orderlens.plans import enrichment
 from orderlens.plans.statements import CATEGORY_REVENUE_INSIGHTS_SQL, ENRICHED_ORDERS_SQL
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_enrichment_without_broadcast_matches_sql(spark, data_dir, folder):
-    root = f"{data_dir}/{folder}"
-    raw = jobs._raw(spark, root)
-    result = enrichment.enrich_orders(jobs.clean_orders_frame(spark, root), raw.items,
-                                      jobs.clean_products_frame(spark, root), broadcast_rows=0)
+    root, setting = f"{data_dir}/{folder}", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        result = jobs.enrich(spark, root)
+        found = result.enriched.collect(), result.categories.collect()
+    finally:
+        spark.conf.set(setting, before)
     con = duck(root)
-    assert diff(result.enriched.collect(), con.execute(ENRICHED_ORDERS_SQL).fetchall()) == ""
-    assert diff(result.categories.collect(), con.execute(CATEGORY_REVENUE_INSIGHTS_SQL).fetchall()) == ""
+    assert diff(found[0], con.execute(ENRICHED_ORDERS_SQL).fetchall()) == ""
+    assert diff(found[1], con.execute(CATEGORY_REVENUE_INSIGHTS_SQL).fetchall()) == ""

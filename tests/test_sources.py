@@ -15,7 +15,8 @@ PRODUCTS_CSV = ("product_id,product_category_name,product_weight_g,product_photo
 def test_raw_csv_reader(spark, scratch_dir):
     with open(f"{scratch_dir}/customers.csv", "w", encoding="utf-8") as fh:
         fh.write(CUSTOMERS_CSV)
-    got = read_raw_csv(spark, f"{scratch_dir}/customers.csv", RAW_SCHEMAS["shop_customers"]).collect()
+    got = read_raw_csv(spark, f"{scratch_dir}/customers.csv", RAW_SCHEMAS["shop_customers"]).select(
+        *RAW_SCHEMAS["shop_customers"].names).collect()
     assert diff(got, [("c1", "u1", "01234", 'sao "paulo", centro', "SP"), (None, "u2", "55555", "rio", "RJ")]) == ""
     with open(f"{scratch_dir}/products.csv", "w", encoding="utf-8") as fh:
         fh.write(PRODUCTS_CSV)
@@ -23,7 +24,7 @@ def test_raw_csv_reader(spark, scratch_dir):
                                                    RAW_SCHEMAS["shop_products"]).collect()}
     assert prods["p1"].product_weight_g is None and prods["p1"].product_photos_qty == 3
     assert prods["p2"].product_category_name is None and prods["p2"].product_photos_qty is None
-    assert prods["p2"].product_length_cm is None
+    assert "product_length_cm" not in prods["p2"]
 
 
 def test_conform_names_and_types(spark):

@@ -80,9 +80,9 @@ def test_clean_orders_merge_is_idempotent_and_exact(spark, scratch_dir):
     early = spark.createDataFrame(ORDER_BATCHES[0], schema)
     late = spark.createDataFrame(ORDER_BATCHES[1] + ORDER_BATCHES[2], schema)
     path = f"{scratch_dir}/clean"
-    incremental.store_clean_orders(cleaning.clean_orders(early), path, buckets=4)
+    incremental.store_clean_orders(cleaning.clean_orders(early), path)
     for _ in range(2):
-        incremental.merge_clean_orders(spark, path, late, buckets=4)
+        incremental.merge_clean_orders(spark, path, late)
     got = incremental.read_stored(spark, path, CLEAN_ORDER_COLUMNS).collect()
     want = cleaning.clean_orders(early.unionByName(late)).collect()
     assert diff(got, want) == ""
@@ -92,8 +92,8 @@ def test_store_replaces_a_previous_table_whole(spark, scratch_dir):
     schema = RAW_SCHEMAS["shop_orders"]
     path = f"{scratch_dir}/clean"
     everything = cleaning.clean_orders(spark.createDataFrame([r for b in ORDER_BATCHES for r in b], schema))
-    incremental.store_clean_orders(everything, path, buckets=4)
+    incremental.store_clean_orders(everything, path)
     fewer = cleaning.clean_orders(spark.createDataFrame(ORDER_BATCHES[0], schema))
-    incremental.store_clean_orders(fewer, path, buckets=4)
+    incremental.store_clean_orders(fewer, path)
     got = incremental.read_stored(spark, path, CLEAN_ORDER_COLUMNS).collect()
     assert diff(got, fewer.collect()) == ""
