@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -41,6 +41,7 @@ HASHES = 192
 BATCH = 32
 CELL = 2_000
 MARKS = 1 << 26
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd, with well mixed bits: 2**64 over the golden ratio
 
 
 @dataclass(frozen=True)
@@ -76,11 +77,19 @@ class Similarity:
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The sorted distinct 64-bit hashes of a text's shingles."""
-        words, k = self.words(text), self.shingle
-        runs = {b" ".join(words[i:i + k]) for i in range(max(1, len(words) - k + 1))} if words else ()
-        return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(runs)))
-
-
+        words = self.words(text)
+        if not words:
+            return np.empty(0, dtype=np.uint64)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        width = min(self.shingle, len(words))
+        runs = np.zeros(len(words) - width + 1, dtype=np.uint64)
+        for i in range(width):
+            runs = runs * SPREAD + hashes[i:i + len(runs)]
+        runs = (runs ^ (runs >> np.uint64(32))) * SPREAD
+        return np.unique(runs ^ (runs >> np.uint64(32)))
+
+
+@cache
 def _multipliers() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(7)
     return (random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
@@ -90,11 +99,14 @@ def _multipliers() -> tuple[np.ndarray, np.ndarray]:
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of ``HASHES`` hash functions over a set."""
     by, plus = _multipliers()
-    least = np.full(HASHES, 2**32 - 1, dtype=np.uint32)
-    for start in range(0, len(shingles), 2048):  # bounded memory for very long texts
-        part = shingles[start:start + 2048, None]
-        least = np.minimum(least, ((part * by + plus) >> np.uint64(32)).astype(np.uint32).min(axis=0))
-    return least
+    least = np.full(HASHES, 2**64 - 1, dtype=np.uint64)
+    space = np.empty((min(len(shingles), 256), HASHES), dtype=np.uint64)  # fits a core's cache
+    for start in range(0, len(shingles), 256):
+        part = shingles[start:start + 256, None]
+        values = np.multiply(part, by, out=space[:len(part)])
+        values += plus
+        np.minimum(least, values.min(axis=0), out=least)
+    return (least >> np.uint64(32)).astype(np.uint32)
 
 
 def _fingerprints(docs: DataFrame, similar: Similarity) -> DataFrame:
