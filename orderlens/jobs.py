@@ -189,6 +189,13 @@ def raw_validation(spark, root):
     return validation.raw_validation(_raw(spark, root))
 
 
+def quality_findings(spark, root):
+    """Publish the records behind every failed raw check as a Parquet table; return it read back."""
+    path = f"{output_root(spark)}/quality_findings"
+    publish.write_parquet(validation.quality_findings(_raw(spark, root)), path)
+    return spark.read.parquet(path)
+
+
 def timestamp_failures(spark, root):
     return cleaning.timestamp_failures(_raw(spark, root).orders)
 

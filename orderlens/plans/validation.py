@@ -6,7 +6,7 @@ join cardinality) raise from :mod:`orderlens.operators.keys`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import parse_export_timestamp
@@ -111,6 +111,50 @@ def raw_validation(raw: RawTables) -> DataFrame:
     return union_all(checks).select("check_name", F.col("value").cast("bigint").alias("value"))
 
 
+def quality_findings(raw: RawTables) -> DataFrame:
+    """The records behind every failed check of :func:`raw_validation`, to look into one by one.
+
+    ``record_id`` is the customer id for repeated customers and the order id elsewhere;
+    ``order_item_id`` is set for order lines only.  ``row_count`` is how many rows of the record
+    fail (for repeated keys, the surplus), so each check's counts add up to its value there.
+    """
+    order, line = F.col("order_id"), F.col("order_item_id").cast("bigint")
+    no_line = F.lit(None).cast("bigint")
+    one = F.lit(1).cast("bigint")
+
+    def found(failing: DataFrame, check: Column | str, record: Column, item: Column, rows: Column = one) -> DataFrame:
+        name = F.lit(check) if isinstance(check, str) else check
+        return failing.select(name.alias("check_name"), record.alias("record_id"), item.alias("order_item_id"),
+                              rows.alias("row_count"))
+
+    def orphans(child: str, column: str, parent: str, parent_column: str) -> DataFrame:
+        known = raw[parent].select(F.col(parent_column).alias("__known")).distinct()
+        return raw[child].join(known, F.col(column).eqNullSafe(F.col("__known")), "left_anti")
+
+    def failures(rules: dict[str, Column]) -> Column:
+        """One row for each rule that a row breaks."""
+        return F.explode(F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])))
+
+    def surplus(table: str) -> DataFrame:
+        return K.key_groups(raw[table], TABLE_KEYS[table]).filter(F.col("row_count") > 1)
+
+    extra = F.col("row_count") - 1
+    amounts = {"items_price_not_positive": F.col("price") <= 0, "items_freight_negative": F.col("freight_value") < 0}
+    times = {f"{c}_parse_failures": parse_export_timestamp(c).isNull() for c in ORDER_TIME_COLUMNS}
+    customer_link, order_link, product_link = FOREIGN_KEYS
+    findings = union_all([
+        found(orphans(*customer_link), "orders_missing_customer", order, no_line),
+        found(orphans(*order_link), "items_missing_order", order, line),
+        found(orphans(*product_link), "items_missing_product", order, line),
+        found(surplus("shop_customers"), "customers_duplicate_customer_id", F.col("customer_id"), no_line, extra),
+        found(surplus("shop_orders"), "orders_duplicate_order_id", order, no_line, extra),
+        found(surplus("shop_order_items"), "items_duplicate_order_item", order, line, extra),
+        found(raw.items.select("order_id", "order_item_id", failures(amounts).alias("check")), F.col("check"), order, line),
+        found(raw.orders.select("order_id", failures(times).alias("check")), F.col("check"), order, no_line),
+    ])
+    return findings.groupBy("check_name", "record_id", "order_item_id").agg(F.sum("row_count").alias("row_count"))
+
+
 def revenue_checks(enriched: DataFrame) -> DataFrame:
     """Negative and zero revenue orders, orders with items but no positive revenue, repeated orders."""
     return enriched.agg(
