@@ -84,6 +84,19 @@ def test_recurring_templates_stay_in_their_first_document(documents):
     assert (found[7].text, found[8].text, found[10].text) == (None, "", "only here")
 
 
+def sentences(name, n):
+    """Made-up sentences of nine words that no other name shares."""
+    return [f"The {name}{'abcdefghij'[i]} of {name} met {name * 2} near {name}{i} today." for i in range(n)]
+
+
+def test_two_documents_are_enough_for_a_long_passage(documents):
+    passage, short = "\n".join(sentences("p", 6)), "\n".join(sentences("s", 5))
+    rows = [(i, f"{a}\n{passage}\n{b}\n{short}") for i, (a, b) in enumerate([sentences("x", 2), sentences("y", 2)])]
+    found = {r.doc_id: r for r in line_dedup.drop_recurring_lines(documents(rows), count_as="cut").collect()}
+    assert (found[0].text, found[0].cut) == (rows[0][1], 0)
+    assert (found[1].text, found[1].cut) == ("\n".join([*sentences("y", 2), short]), 6)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, None), (130, 131), (131, 129)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
