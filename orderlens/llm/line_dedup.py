@@ -4,11 +4,13 @@ Every line walks down a tree of fixed depth: first by its number of tokens, then
 leading tokens, then by the rest of its tokens.  Numbers are variable fields everywhere.  In
 a line of at least ``GENERAL`` tokens, any one third of the rest is a variable field as well:
 the line reaches three leaves, each blind to another third, and two lines that differ in one
-place still meet in two of them.
+place still meet in two of them.  The sentences of each line walk down a tree of their own in
+the same way, so that a passage is also found where it starts or ends inside a line.
 
 A leaf that documents with different texts reach is a recurring template.  A line goes if its
 template is found in at least ``min_documents`` documents.  Two documents are enough for a
-passage: recurring lines in a row that hold over ``PASSAGE`` words together.  The document with the smallest id keeps its text of each template, as do its exact
+passage: recurring lines, or recurring sentences, in a row that hold over ``PASSAGE`` words
+together.  The document with the smallest id keeps its text of each template, as do its exact
 copies; all other documents lose it.  Whole copies of a document are thus left to document
 deduplication.
 
@@ -68,9 +70,12 @@ def _masked_lines(text: Column) -> Column:
 
 
 def _units(lines: Column) -> Column:
-    """Place, number of words and leaves of each line, without those too short for the tree."""
+    """Place, number of words and leaves of each line, then of each sentence, without those too
+    short for the tree."""
     whole = F.transform(lines, lambda line, i: _unit(line, i * F.lit(_LINE), 0))
-    return F.filter(whole, lambda unit: F.size(unit["leaves"]) > 0)
+    sentences = F.transform(lines, lambda line, i: F.transform(
+        F.split(line, _AFTER_SENTENCE), lambda sentence, j: _unit(sentence, i * F.lit(_LINE) + j + 1, 4)))
+    return F.filter(F.concat(whole, F.flatten(sentences)), lambda unit: F.size(unit["leaves"]) > 0)
 
 
 def recurring_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", min_documents: int = 3) -> DataFrame:

@@ -97,6 +97,16 @@ def test_two_documents_are_enough_for_a_long_passage(documents):
     assert (found[1].text, found[1].cut) == ("\n".join([*sentences("y", 2), short]), 6)
 
 
+def test_passages_inside_longer_lines_are_cut(documents):
+    passage = [*sentences("p", 3), "Oh no.", *sentences("q", 3)]
+    rows = [(i, " ".join([*sentences(name, 2), *passage[:at]]) + "\n" + " ".join([*passage[at:], *sentences(name * 3, 1)]))
+            for i, (name, at) in enumerate([("x", 2), ("y", 5), ("z", 3)])]
+    found = {r.doc_id: r for r in line_dedup.drop_recurring_lines(documents(rows), count_as="cut").collect()}
+    assert (found[0].text, found[0].cut) == (rows[0][1], 0)
+    for i, name in ((1, "y"), (2, "z")):
+        assert (found[i].text, found[i].cut) == (" ".join(sentences(name, 2)) + "\n" + sentences(name * 3, 1)[0], 2)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, None), (130, 131), (131, 129)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
