@@ -1,10 +1,14 @@
 """Main text of web pages by the maximum-scoring subsequence of their words and tags.
 
-Elements that name themselves as page furniture, such as menus and adverts, are passed over.
-What remains is read as a sequence of words and tags.  Each word scores +1; each tag scores zero
+Menus, footers and the like are passed over.  Elements whose class, id or role names furniture,
+such as adverts, are read apart from the rest, and what they hold counts ``NAMED_SHARE`` of its
+score, since such names also stand on elements around a whole text.  Elements around the first
+article or a ``main`` element are never taken for furniture.
+
+Each part of the page is read as a sequence of words and tags.  Each word scores +1; each tag scores zero
 or less, by how much more often labelled pages have it outside their main text than inside.  One
-linear scan finds the contiguous region with the highest total, and its blocks of text are the
-main text.
+linear scan finds the contiguous region with the highest total; the blocks of text of the best
+region of all parts are the main text.
 
 Labelled pages are those whose authors marked the main text with an ``article`` or ``main``
 element.  The marks are used for learning only; a page without them is read the same way.
@@ -34,11 +38,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 MARKED = {"article", "main"}
-# Words in class names and ids that name furniture wherever they are used.
+NAMED_SHARE = 0.25
+# Words in class names and ids that often name furniture.
 FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
                    "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                    "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
+# Elements that an end tag inside them does not end.
+_TABLE = {"table", "caption", "td", "th"}
+_BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+           "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE) for name in RAW}
@@ -73,23 +84,83 @@ def tokens_of(html: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
         yield "text", html[start:], ()
 
 
-def is_furniture(name: str, names: tuple[str, ...]) -> bool:
-    return name in FURNITURE or any(not FURNITURE_NAMES.isdisjoint(re.split("[-_]", x)) for x in names)
+def share_of(name: str, names: tuple[str, ...]) -> float:
+    """How much of its score an element's content counts."""
+    if name in MARKED or name in ("html", "body"):
+        return 1
+    if name in FURNITURE:
+        return 0
+    return NAMED_SHARE if any(not FURNITURE_NAMES.isdisjoint(re.split("[-_]", x)) for x in names) else 1
+
+
+class _OpenElements:
+    """The elements open at a point of the page, each with the part of the page it is in."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int]] = []
+        self.count = Counter()
+
+    def part(self) -> int:
+        return self.stack[-1][1] if self.stack else 0
+
+    def push(self, name: str, part: int) -> None:
+        self.stack.append((name, part))
+        self.count[name] += 1
 
+    def end(self, names: set[str], stops: set[str]) -> None:
+        """End the innermost element of ``names``, and all in it, unless one of ``stops`` is met first."""
+        if any(self.count[name] for name in names):
+            for i in range(len(self.stack) - 1, -1, -1):
+                if self.stack[i][0] in names:
+                    self.count.subtract(name for name, _ in self.stack[i:])
+                    del self.stack[i:]
+                    return
+                if self.stack[i][0] in stops:
+                    return
+
+
+def parts_of(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
+    """(share, tokens) of the page outside furniture, then of each piece of furniture that counts.
+    A piece of furniture leaves a close tag without a name where it was."""
+    shares, outer, around_text = [1.0], [0], {0}
+    tokens: list[tuple[int, str, str]] = []
+    elements, articles = _OpenElements(), 0
+
+    def left(before: int) -> None:
+        if elements.part() != before:
+            tokens.append((elements.part(), "close", ""))
 
-def visible_tokens(html: str) -> Iterator[tuple[str, str]]:
-    """The tokens outside furniture; each piece of furniture leaves a close tag without a name."""
-    inside: list[str] = []  # open elements from the outermost furniture on
     for kind, value, names in tokens_of(html):
-        if kind == "open" and value not in VOID and (inside or is_furniture(value, names)):
-            inside.append(value)
-        elif kind == "close" and value in inside:
-            while inside.pop() != value:
-                pass
-            if not inside:
-                yield "close", ""
-        elif not inside:
-            yield kind, value
+        part = elements.part()
+        if kind == "open":
+            if value == "main" or value == "article" and not articles:
+                articles += value == "article"
+                around = part
+                while around not in around_text:
+                    around_text.add(around)
+                    around = outer[around]
+            if value not in VOID:
+                share = share_of(value, names)
+                if share < 1:
+                    outer.append(part)
+                    shares.append(share)
+                    part = len(shares) - 1
+                elements.push(value, part)
+        tokens.append((part, kind, value))
+        if kind == "close":  # the end of an inline element ends no block, that of a block no table cell around it
+            elements.end({value}, _BLOCKS | _TABLE if value in INLINE else set() if value in _TABLE | {"tr", "tbody", "thead", "tfoot"}
+                         else _TABLE)
+            left(part)
+    home = [0] * len(shares)  # the part that each part's tokens are read with
+    for part in range(1, len(shares)):
+        above = home[outer[part]]
+        if part not in around_text:
+            home[part] = part if shares[above] else above
+    found: dict[int, list[tuple[str, str]]] = {0: []}
+    for part, kind, value in tokens:
+        if shares[home[part]]:
+            found.setdefault(home[part], []).append((kind, value))
+    return [(shares[part], found[part]) for part in sorted(found)]
 
 
 def learn_tag_scores(pages: DataFrame, html: str = "html", key: str = "page_id", sample: int = 5_000) -> dict[str, float]:
@@ -104,7 +175,7 @@ def learn_tag_scores(pages: DataFrame, html: str = "html", key: str = "page_id",
         for batch in batches:
             for page in batch.column(0):
                 inside = 0
-                for kind, name in visible_tokens(page.as_py()):
+                for kind, name in parts_of(page.as_py())[0][1]:
                     if kind != "text" and name in MARKED:
                         inside += 1 if kind == "open" else -1
                     elif kind == "open":
@@ -122,12 +193,23 @@ def learn_tag_scores(pages: DataFrame, html: str = "html", key: str = "page_id",
 
 def extract(html: str | None, scores: dict[str, float]) -> str:
     """The main text: one line per block, white space runs as one space."""
+    best, text = 0.0, []
+    for share, tokens in parts_of(html or ""):
+        total, blocks = best_region(tokens, scores)
+        if total * share > best:
+            best, text = total * share, blocks
+    lines = (" ".join(unescape(block).split()) for block in text)
+    return "\n".join(line for line in lines if line)
+
+
+def best_region(tokens: list[tuple[str, str]], scores: dict[str, float]) -> tuple[float, list[str]]:
+    """The highest total of a contiguous region, and its blocks of text."""
     # The region with the best total so far, as positions in ``texts``.
     best = total = 0.0
     region, begin = (0, 0), 0
     texts: list[tuple[int, str]] = []  # block number and text
     block = 0
-    for kind, value in visible_tokens(html or ""):
+    for kind, value in tokens:
         if kind == "text":
             total += len(value.split())
             texts.append((block, value))
@@ -148,8 +230,7 @@ def extract(html: str | None, scores: dict[str, float]) -> str:
         for number, text in texts:
             if texts[first][0] <= number <= texts[last - 1][0]:
                 blocks.setdefault(number, []).append(text)
-    lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
-    return "\n".join(line for line in lines if line)
+    return best, ["".join(parts) for parts in blocks.values()]
 
 
 def extract_main_text(pages: DataFrame, scores: dict[str, float], html: str = "html", key: str = "page_id",

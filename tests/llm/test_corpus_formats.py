@@ -92,6 +92,14 @@ def test_main_text_of_marked_and_odd_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar">{}</body>', '<div class="content-with-sidebar">{}</div><p>Imprint', '<article class="post comments-open">{}</article>',
+    '<form><div class="has-sidebar"><main>{}</main></div></form>', '{}<div class="ad">Buy this now</div>'])
+def test_names_of_furniture_do_not_hide_the_text_inside(page):
+    text = "<p>First paragraph of the whole text.<p>Second paragraph of it."
+    assert main_text.extract(page.format(text), {}) == "First paragraph of the whole text.\nSecond paragraph of it."
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 24))
     vectors[50:70] = vectors[50]  # ties
