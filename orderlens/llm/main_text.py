@@ -44,11 +44,15 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb
                    "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                    "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
-# Elements that an end tag inside them does not end.
+# Elements that HTML ends without an end tag: what an opening tag ends, and where the search for it stops.
 _TABLE = {"table", "caption", "td", "th"}
 _BLOCKS = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
            "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
            "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"} | _TABLE), **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"} | _TABLE)),
+         **dict.fromkeys(("td", "th"), ({"td", "th", "caption"}, {"tr", "table"})), "tr": ({"tr", "caption"}, {"table"}),
+         **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "caption"}, {"table"}))}
+_ENDS_P = {"p"}, (_BLOCKS - {"p"}) | _TABLE | {"button", "object"}
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -133,6 +137,12 @@ def parts_of(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
     for kind, value, names in tokens_of(html):
         part = elements.part()
         if kind == "open":
+            if value in _BLOCKS:
+                elements.end(*_ENDS_P)
+            if value in _ENDS:
+                elements.end(*_ENDS[value])
+            left(part)
+            part = elements.part()
             if value == "main" or value == "article" and not articles:
                 articles += value == "article"
                 around = part

@@ -100,6 +100,14 @@ def test_names_of_furniture_do_not_hide_the_text_inside(page):
     assert main_text.extract(page.format(text), {}) == "First paragraph of the whole text.\nSecond paragraph of it."
 
 
+@pytest.mark.parametrize("page", [
+    '<p class="notice">Note<p>{}', '<p class="notice">Note<div>{}</div>', '<ul><li class="share">Share<li>{}</ul>',
+    '<div><p class="notice">Note</div>{}', '<dl><dt class="ad">Buy<dd>{}</dl>', '<table><tr class="ad"><td>Buy<tr><td>{}</table>',
+    '<table><tr><td class="ad">Buy<td>{}</table>', '<ul><li class="share">Share</ul>{}'])
+def test_furniture_without_an_end_tag_ends_where_html_ends_it(page):
+    assert main_text.extract(page.format("The first paragraph of the text"), {}) == "The first paragraph of the text"
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 24))
     vectors[50:70] = vectors[50]  # ties
