@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "none")
 NONE = len(KINDS)
-# A mention is added when its label is this likely; message passing stops after so many rounds.
+# A mention is added when its label is this likely; message passing that does not settle stops after
+# so many rounds and one more for each mention, enough to cross the document.
 MIN_PROBABILITY = 0.8
 ROUNDS = 10
 
@@ -158,8 +159,8 @@ def train(docs: DataFrame, text: str = "text") -> dict[str, np.ndarray]:
 def label_mentions(text: str, known: list[Span], potentials: dict[str, np.ndarray]) -> list[Span]:
     """The mentions that the field adds to ``known``."""
     nodes = mentions(text, known)
-    if not known or len(nodes) == len(known):
-        return []  # nothing to spread, or nowhere to spread it
+    if len(nodes) == len(known):
+        return []  # nothing to label
     flat = np.zeros(len(LABELS))
     # Features that patterns check are certain by construction: they weigh in with their mean.
     own = np.stack([np.mean([potentials.get(f, flat) for f in features(text, s, e)], axis=0) if label == NONE
@@ -169,7 +170,7 @@ def label_mentions(text: str, known: list[Span], potentials: dict[str, np.ndarra
     tables = np.stack([t for t, _, _ in links] * 2) if links else np.zeros((0, len(LABELS), len(LABELS)))
     back = np.roll(np.arange(len(ends)), len(links))
     sent = np.zeros((len(ends), len(LABELS)))
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS + len(nodes)):
         belief = own.copy()
         np.add.at(belief, ends[:, 1], sent)
         outgoing = belief[ends[:, 0]] - sent[back]

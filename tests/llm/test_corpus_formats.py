@@ -161,3 +161,15 @@ def test_field_adds_repeated_mentions_and_keeps_the_rest(documents):
     assert [s.kind for s in found[50].spans] == ["phone", "email", "email"]
     assert found[51].spans == found[52].spans == []
     assert personal_data.find_personal_data(docs, personal_data.train(documents([]))).count() == docs.count()
+
+
+def test_field_labels_mentions_without_a_match_and_far_from_one():
+    # Made-up addresses and potentials.
+    email, none = personal_data.KINDS.index("email"), personal_data.NONE
+    likely = np.log([0.9 if k == email else 0.025 for k in range(none + 1)])
+    address = "Write info@müller.de today"
+    assert personal_data.label_mentions(address, [], {"at sign": likely, "dot True": likely}) == [(email, 6, 20)]
+    alike = np.where(np.eye(none + 1, dtype=bool), 0.0, -9.0)  # neighbours share their label
+    text = "joe@mail.example.com " + " ".join(f"user{i}@host" for i in range(40))
+    added = personal_data.label_mentions(text, personal_data.find_patterns(text), {"chain": alike})
+    assert len(added) == 40 and {label for label, _, _ in added} == {email}
