@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (chat_format, decontamination, language_id, line_dedup, main_text, near_duplicates, nearest_vectors,
-                           packing, personal_data, warc_bundles)
+                           packing, personal_data, piece_tokens, warc_bundles, whitening)
 from orderlens.session import work_path
 
 
@@ -100,3 +100,24 @@ def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFra
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share at least 85 per cent of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), near_duplicates.Similarity(shingle=3, percent=85))
+
+
+def piece_encodings(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode all documents in SentencePiece ids and decode them; ``tokenizers`` is the vocabulary folder."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    found = piece_tokens.decode(piece_tokens.encode(_table(spark, root, "documents").select("doc_id", "text"), model).drop("text"), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings along their 32 leading components, each with unit variance."""
+    vectors = _table(spark, root, "embeddings")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model)
+    error = whitening.identity_error(found, model)
+    explained = F.array(*map(F.lit, model.explained.tolist() if model else [])).cast("array<double>")
+    return (found.select("vec_id", "deviation", F.posexplode(F.arrays_zip("whitened", explained.alias("explained"))).alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"), "deviation",
+                    "value.whitened", "value.explained", F.lit(error).alias("identity_error")))
