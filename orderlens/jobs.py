@@ -357,8 +357,7 @@ def item_abnormal_flags(spark, root):
 
 
 def _flagged(spark, root) -> DataFrame:
-    lines = _lines(spark, root)
-    return enrichment.flag_lines(lines, enrichment.size_thresholds(lines))
+    return enrichment.flag_lines(_lines(spark, root), enrichment.size_thresholds(_sold(spark, root), weight="lines"))
 
 
 def order_abnormal_flags(spark, root):
@@ -434,6 +433,10 @@ def customer_lifetime(spark, root):
     return reports.customer_lifetime(enriched_revenue_frame(spark, root), clean_customers_frame(spark, root))
 
 
+def customer_scores(spark, root):
+    return reports.customer_scores(customer_lifetime(spark, root))
+
+
 def status_revenue(spark, root):
     return reports.status_revenue(enriched_revenue_frame(spark, root))
 

@@ -8,11 +8,13 @@ and only then joins the small per-customer rows to the customer pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import money_sum
+from orderlens.operators.ranking import equal_groups
 from orderlens.schemas import MONEY_SUM
+from orderlens.session import materialize
 
 
 def top_customers(enriched: DataFrame, k: int = 5) -> DataFrame:
@@ -50,6 +52,26 @@ def customer_lifetime(enriched: DataFrame, customers_clean: DataFrame) -> DataFr
                  F.max("last_purchase").alias("last_purchase")))
 
 
+def customer_scores(lifetime: DataFrame, groups: int = 5) -> DataFrame:
+    """Score every person of :func:`customer_lifetime` from 1 to ``groups`` on how recently, how
+    often and for how much they bought.
+
+    Each score compares a person with all others: with b of n persons strictly below, it is
+    1 + floor(groups * b / n).  Equal values score alike, and a missing last purchase is lowest.
+    Scores are read off the few values at which a new group begins, so no person is sorted or
+    joined to be scored.
+    """
+    persons = materialize(lifetime.select("customer_unique_id", "last_purchase", "orders", "total_revenue"), "persons")
+
+    def score(col: str) -> Column:
+        kind = persons.schema[col].dataType
+        begun = [F.coalesce(F.col(col) >= F.lit(first).cast(kind), F.lit(False)).cast("int") for first in equal_groups(persons, col, groups)]
+        return sum(begun, F.lit(1)).cast("int")
+
+    return persons.select("*", score("last_purchase").alias("recency_score"), score("orders").alias("frequency_score"),
+                          score("total_revenue").alias("monetary_score"))
+
+
 def status_revenue(enriched: DataFrame) -> DataFrame:
     """Per exact order status (NULL a group): orders, revenue, freight and items."""
     return enriched.groupBy("order_status").agg(

@@ -398,6 +398,13 @@ FROM ({ENRICHED_ORDERS_SQL}) e
 JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM ({CLEAN_CUSTOMERS_SQL})) p ON e.customer_id = p.customer_id
 GROUP BY p.customer_unique_id"""
 
+# Five scores by the share of persons below; a missing last purchase is below all others.
+CUSTOMER_SCORES_SQL = f"""
+SELECT customer_unique_id, last_purchase, orders, total_revenue,
+""" + ", ".join(f"CAST(1 + 5 * (rank() OVER (ORDER BY {c} NULLS FIRST) - 1) // count(*) OVER () AS INTEGER) AS {name}_score"
+                for c, name in [("last_purchase", "recency"), ("orders", "frequency"), ("total_revenue", "monetary")]) + f"""
+FROM ({CUSTOMER_LIFETIME_SQL}) l"""
+
 STATUS_REVENUE_SQL = f"""
 SELECT order_status, count(*) AS orders, CAST(sum(order_revenue) AS DECIMAL(28,2)) AS order_revenue,
        CAST(sum(total_freight) AS DECIMAL(28,2)) AS total_freight, CAST(sum(items_count) AS BIGINT) AS items
@@ -467,6 +474,7 @@ SQL_STATEMENTS: dict[str, str] = {
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
     "customer_lifetime": CUSTOMER_LIFETIME_SQL,
+    "customer_scores": CUSTOMER_SCORES_SQL,
     "status_revenue": STATUS_REVENUE_SQL,
     "monthly_revenue": MONTHLY_REVENUE_SQL,
 }

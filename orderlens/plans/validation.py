@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import parse_export_timestamp
 from orderlens.operators import keys as K
-from orderlens.operators.joins import orphan_count
+from orderlens.operators.census import TableKeys, key_census, key_facts
 from orderlens.operators.profile import union_all
 from orderlens.schemas import ORDER_TIME_COLUMNS, TABLE_KEYS
 from orderlens.sources.raw import RawTables
@@ -34,26 +34,45 @@ def key_label(table: str) -> str:
     return ", ".join(TABLE_KEYS[table])
 
 
+def key_name(table: str) -> str:
+    return f"{table} ({key_label(table)})"
+
+
+def _key_facts(raw: RawTables, tables: list[str], rules: dict[str, dict[str, Column]] | None = None) -> DataFrame:
+    """What one pass over ``tables`` tells about their own keys, the foreign keys between them
+    and the rows that break ``rules`` (by table and name)."""
+    rules = rules or {}
+    parts = [TableKeys(raw[table], owns={key_name(table): TABLE_KEYS[table]},
+                       refers={key_name(parent): [column] for child, column, parent, _ in FOREIGN_KEYS if child == table and parent in tables},
+                       rules=rules.get(table, {})) for table in tables]
+    return key_facts(key_census(parts), [*map(key_name, tables), *[name for named in rules.values() for name in named]])
+
+
+def _named(names: dict[str, str]) -> Column:
+    """The entry of ``names`` for each key name."""
+    return F.create_map(*[F.lit(text) for pair in names.items() for text in pair])[F.col("name")]
+
+
 def orphan_rows(raw: RawTables) -> DataFrame:
     """Per foreign key: child rows and child rows whose value equals no parent value (NULL matches NULL)."""
-    parts = [orphan_count(raw[c], ccol, raw[p], pcol)
-             .select(F.lit(link_name(c, ccol, p, pcol)).alias("link"), "child_rows", "orphan_rows")
-             for c, ccol, p, pcol in FOREIGN_KEYS]
-    return union_all(parts)
+    links = {key_name(parent): link_name(child, column, parent, own) for child, column, parent, own in FOREIGN_KEYS}
+    return (_key_facts(raw, KEYED_TABLES).select(_named(links).alias("link"), F.col("referring_rows").alias("child_rows"), "orphan_rows")
+            .where("link is not null"))
+
+
+def _per_table(facts: DataFrame, measure: str) -> DataFrame:
+    return facts.select(_named({key_name(t): t for t in KEYED_TABLES}).alias("table_name"),
+                        _named({key_name(t): key_label(t) for t in KEYED_TABLES}).alias("key_columns"), measure)
 
 
 def duplicate_key_rows(raw: RawTables) -> DataFrame:
     """Per raw table: surplus rows per key (three copies count two), NULL an ordinary value."""
-    return union_all([K.surplus_rows(raw[t], TABLE_KEYS[t])
-                   .select(F.lit(t).alias("table_name"), F.lit(key_label(t)).alias("key_columns"), "surplus_rows")
-                   for t in KEYED_TABLES])
+    return _per_table(_key_facts(raw, KEYED_TABLES), "surplus_rows")
 
 
 def duplicate_key_groups(raw: RawTables) -> DataFrame:
     """Per raw table: key values on more than one row (three copies count one)."""
-    return union_all([K.repeated_keys(raw[t], TABLE_KEYS[t])
-                   .select(F.lit(t).alias("table_name"), F.lit(key_label(t)).alias("key_columns"), "repeated_keys")
-                   for t in KEYED_TABLES])
+    return _per_table(_key_facts(raw, KEYED_TABLES), "repeated_keys")
 
 
 def amount_violations(items: DataFrame) -> DataFrame:
@@ -86,29 +105,26 @@ def join_cardinality(products: DataFrame, orders: DataFrame) -> DataFrame:
                    for side, df, col in sides])
 
 
+def _amount_rules() -> dict[str, Column]:
+    return {"items_price_not_positive": F.col("price") <= 0, "items_freight_negative": F.col("freight_value") < 0}
+
+
+def _time_rules() -> dict[str, Column]:
+    return {f"{c}_parse_failures": parse_export_timestamp(c).isNull() for c in ORDER_TIME_COLUMNS}
+
+
 def raw_validation(raw: RawTables) -> DataFrame:
-    """Thirteen raw checks as (check_name, value)."""
-    checks = []
-    names = ["orders_missing_customer", "items_missing_order", "items_missing_product"]
-    for name, (c, ccol, p, pcol) in zip(names, FOREIGN_KEYS):
-        checks.append(orphan_count(raw[c], ccol, raw[p], pcol)
-                      .select(F.lit(name).alias("check_name"), F.col("orphan_rows").alias("value")))
-    dup_names = {"shop_customers": "customers_duplicate_customer_id",
-                 "shop_orders": "orders_duplicate_order_id",
-                 "shop_order_items": "items_duplicate_order_item"}
-    for t, name in dup_names.items():
-        checks.append(K.surplus_rows(raw[t], TABLE_KEYS[t])
-                      .select(F.lit(name).alias("check_name"), F.col("surplus_rows").alias("value")))
-    amounts = amount_violations(raw.items)
-    checks.append(amounts.select(F.lit("items_price_not_positive").alias("check_name"),
-                                 F.col("price_not_positive").alias("value")))
-    checks.append(amounts.select(F.lit("items_freight_negative").alias("check_name"),
-                                 F.col("freight_negative").alias("value")))
-    orders = raw.orders
-    parsed = orders.agg(*[F.count_if(parse_export_timestamp(c).isNull()).alias(c) for c in ORDER_TIME_COLUMNS])
-    checks.append(parsed.unpivot([], ORDER_TIME_COLUMNS, "check_name", "value")
-                  .select(F.concat(F.col("check_name"), F.lit("_parse_failures")).alias("check_name"), "value"))
-    return union_all(checks).select("check_name", F.col("value").cast("bigint").alias("value"))
+    """Thirteen raw checks as (check_name, value), from one pass over each table."""
+    rules = {"shop_order_items": _amount_rules(), "shop_orders": _time_rules()}
+    surplus = {"shop_customers": "customers_duplicate_customer_id", "shop_orders": "orders_duplicate_order_id",
+               "shop_order_items": "items_duplicate_order_item"}
+    orphans = {"shop_customers": "orders_missing_customer", "shop_orders": "items_missing_order", "shop_products": "items_missing_product"}
+    facts = _key_facts(raw, KEYED_TABLES, rules)
+    checks = {"surplus_rows": _named({key_name(t): check for t, check in surplus.items()}),
+              "orphan_rows": _named({key_name(t): check for t, check in orphans.items()}),
+              "owned_rows": _named({name: name for named in rules.values() for name in named})}
+    found = F.array(*[F.struct(check.alias("check_name"), F.col(measure).alias("value")) for measure, check in checks.items()])
+    return facts.select(F.inline(found)).where("check_name is not null")
 
 
 def quality_findings(raw: RawTables) -> DataFrame:
@@ -139,8 +155,6 @@ def quality_findings(raw: RawTables) -> DataFrame:
         return K.key_groups(raw[table], TABLE_KEYS[table]).filter(F.col("row_count") > 1)
 
     extra = F.col("row_count") - 1
-    amounts = {"items_price_not_positive": F.col("price") <= 0, "items_freight_negative": F.col("freight_value") < 0}
-    times = {f"{c}_parse_failures": parse_export_timestamp(c).isNull() for c in ORDER_TIME_COLUMNS}
     customer_link, order_link, product_link = FOREIGN_KEYS
     findings = union_all([
         found(orphans(*customer_link), "orders_missing_customer", order, no_line),
@@ -149,8 +163,8 @@ def quality_findings(raw: RawTables) -> DataFrame:
         found(surplus("shop_customers"), "customers_duplicate_customer_id", F.col("customer_id"), no_line, extra),
         found(surplus("shop_orders"), "orders_duplicate_order_id", order, no_line, extra),
         found(surplus("shop_order_items"), "items_duplicate_order_item", order, line, extra),
-        found(raw.items.select("order_id", "order_item_id", failures(amounts).alias("check")), F.col("check"), order, line),
-        found(raw.orders.select("order_id", failures(times).alias("check")), F.col("check"), order, no_line),
+        found(raw.items.select("order_id", "order_item_id", failures(_amount_rules()).alias("check")), F.col("check"), order, line),
+        found(raw.orders.select("order_id", failures(_time_rules()).alias("check")), F.col("check"), order, no_line),
     ])
     return findings.groupBy("check_name", "record_id", "order_item_id").agg(F.sum("row_count").alias("row_count"))
 
