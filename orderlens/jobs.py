@@ -20,7 +20,7 @@ from orderlens.operators import profile as prof
 from orderlens.operators.quantiles import approx_percentiles
 from orderlens.plans import cleaning, customers, enrichment, insights, products, publish, reports, staging, validation
 from orderlens.schemas import RAW_TABLES, TABLE_KEYS
-from orderlens.session import ensure_checkpoint_dir
+from orderlens.session import ensure_checkpoint_dir, materialize
 from orderlens.sources import raw as raw_src
 from orderlens.sources.catalog import DEFAULT_DATABASE, qualified
 from orderlens.sources.files import read_csv
@@ -468,17 +468,20 @@ def orphan_keys(spark, root):
 
 # ---------------------------------------------------------------- publishing and staging
 
-def contract_publish(spark, root):
-    _checked(spark, root)
-    prods = clean_products_frame(spark, root)
-    result = enrich(spark, root, prods)
-    tables = {
+def _publish_contract(spark, root) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Write the cleaned tables, enrich them as stored, and write that; returns the four tables
+    read back, and the category ranking."""
+    raw, path = _checked(spark, root), f"{output_root(spark)}/contract"
+    stored = publish.store_tables(spark, {
         "customers_cleaned": clean_customers_frame(spark, root),
-        "products_cleaned": prods,
-        "orders_cleaned": clean_orders_frame(spark, root),
-        "orders_enriched": result.enriched,
-    }
-    return publish.publish_tables(spark, tables, f"{output_root(spark)}/contract")
+        "products_cleaned": clean_products_frame(spark, root),
+        "orders_cleaned": clean_orders_frame(spark, root)}, path)
+    result = enrichment.enrich_orders(stored["orders_cleaned"], raw.items, stored["products_cleaned"])
+    return stored | publish.store_tables(spark, {"orders_enriched": result.enriched}, path), result.categories
+
+
+def contract_publish(spark, root):
+    return publish.row_counts(_publish_contract(spark, root)[0])
 
 
 def csv_export(spark, root):
@@ -489,8 +492,9 @@ def csv_export(spark, root):
 def staging_load(spark, root, database: str = DEFAULT_DATABASE):
     """Load the four staging tables; per-order revenue comes from the revenue view of
     enriched orders (the staged revenue table holds only revenue fields)."""
-    return staging.load_staging(spark, clean_customers_frame(spark, root), clean_products_frame(spark, root),
-                                clean_orders_frame(spark, root), enriched_revenue_frame(spark, root), database)
+    raw, orders = _raw(spark, root), materialize(clean_orders_frame(spark, root), "orders-cleaned")
+    return staging.load_staging(spark, clean_customers_frame(spark, root), clean_products_frame(spark, root), orders,
+                                enrichment.revenue_view(orders, raw.items, raw.products), database)
 
 
 def staging_row_counts(spark, root, database: str = DEFAULT_DATABASE):
@@ -521,21 +525,10 @@ def full_refresh(spark, root, database: str = DEFAULT_DATABASE):
     if missing:
         raise FileNotFoundError(f"raw tables missing: {', '.join(missing)}")
     publish.write_parquet(validation.raw_validation(_raw(spark, root)), f"{out}/refresh/raw_validation")
-    contract = f"{out}/contract"
-    cleaned = {
-        "customers_cleaned": clean_customers_frame(spark, root),
-        "products_cleaned": clean_products_frame(spark, root),
-        "orders_cleaned": clean_orders_frame(spark, root),
-    }
-    for name, df in cleaned.items():
-        publish.write_parquet(df, f"{contract}/{name}")
-    stored = {name: spark.read.parquet(f"{contract}/{name}") for name in cleaned}
-    result = enrichment.enrich_orders(stored["orders_cleaned"], _raw(spark, root).items, stored["products_cleaned"])
-    publish.write_parquet(result.enriched, f"{contract}/orders_enriched")
-    publish.write_parquet(result.categories, f"{out}/category_revenue_insights")
-    enriched = spark.read.parquet(f"{contract}/orders_enriched")
+    stored, categories = _publish_contract(spark, root)
+    publish.write_parquet(categories, f"{out}/category_revenue_insights")
     staging.load_staging(spark, stored["customers_cleaned"], stored["products_cleaned"], stored["orders_cleaned"],
-                         enriched, database).collect()
+                         stored["orders_enriched"], database).collect()
     return staging.staging_check_report(spark, database)
 
 

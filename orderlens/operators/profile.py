@@ -97,10 +97,39 @@ def first_rows(df: DataFrame, order_by: Sequence[str], n: int, rank_col: str) ->
     return top.select(F.row_number().over(w).cast("bigint").alias(rank_col), *df.columns)
 
 
+STORAGE_ORDER = ["__file", "__block", "__row"]
+
+
 def with_storage_order(df: DataFrame) -> DataFrame:
-    """Add (__file, __row) columns that record storage order: file path, then row position."""
-    return df.select("*", F.col("_metadata.file_path").alias("__file"),
-                     F.col("_metadata.row_index").alias("__row"))
+    """Add the columns of STORAGE_ORDER: file path, start of the block, position within it.
+
+    A task reads the rows of a block in their order, so its running row number orders them in
+    any file format.
+    """
+    return df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__block"),
+                     F.monotonically_increasing_id().alias("__row"))
+
+
+def leading_files(df: DataFrame, n: int) -> DataFrame:
+    """``df``, a table read from files, cut down to its first files by path that together hold
+    ``n`` rows.  Only these are counted and read."""
+    # Rows name their file without the empty host that the list of files has.
+    files = sorted(file.replace(":///", ":/", 1) for file in df.inputFiles())
+    held, taken, step, path = 0, 0, 1, F.col("_metadata.file_path")
+    while held < n and taken < len(files):
+        held += df.where(path.isin(files[taken:taken + step])).count()
+        taken, step = taken + step, 2 * step
+    return df if held < n else df.where(path.isin(files[:taken]))
+
+
+def leading_values(df: DataFrame, col: str, n: int) -> DataFrame:
+    """``df`` without rows that are too large in ``col`` to be among its first ``n``, NULLs first.
+
+    The bound is found from that column alone, so that the other columns are read only for
+    the blocks of a file that hold a row within it.
+    """
+    bound = df.select(col).orderBy(col).limit(n).agg(F.max(col)).first()[0]
+    return df.where(F.col(col).isNull() | (F.col(col) <= F.lit(bound)))
 
 
 def _sketchable(df: DataFrame, c: str):

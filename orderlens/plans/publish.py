@@ -7,20 +7,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.profile import union_all, first_rows, with_storage_order
+from orderlens.operators.profile import STORAGE_ORDER, first_rows, leading_files, leading_values, union_all, with_storage_order
 from orderlens.sources.files import read_csv, write_csv, write_parquet
 
-# The four tables the data contract promises, by name.
-CONTRACT_TABLES = ["customers_cleaned", "products_cleaned", "orders_cleaned", "orders_enriched"]
+
+def store_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each table as Parquet under ``root/<name>``, replacing it; returns them read back."""
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    for name, df in tables.items():
+        write_parquet(df, paths[name])
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each table."""
+    return union_all([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                      for name, df in tables.items()])
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Write each table as Parquet under ``root/<name>`` (replacing it) and count it read back."""
-    for name, df in tables.items():
-        write_parquet(df, f"{root.rstrip('/')}/{name}")
-    return union_all([spark.read.parquet(f"{root.rstrip('/')}/{name}")
-                   .agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(name).alias("table_name"), "row_count") for name in tables])
+    """Write each table as :func:`store_tables` does and count it read back."""
+    return row_counts(store_tables(spark, tables, root))
 
 
 def export_csv(spark: SparkSession, enriched: DataFrame, categories: DataFrame, root: str) -> DataFrame:
@@ -32,11 +39,13 @@ def export_csv(spark: SparkSession, enriched: DataFrame, categories: DataFrame,
 
 
 def sample_rows(df: DataFrame, n: int, order_by: Sequence[str] | None) -> DataFrame:
-    """The first ``n`` rows by ``order_by``, or by storage order (file path, row position)."""
+    """The first ``n`` rows by ``order_by``, or by storage order (file path, row position).
+
+    Only files and blocks that can hold such rows are read in full.
+    """
     if order_by:
-        return first_rows(df, list(order_by), n, "sample_row")
-    stored = with_storage_order(df)
-    return first_rows(stored, ["__file", "__row"], n, "sample_row").drop("__file", "__row")
+        return first_rows(leading_values(df, order_by[0], n), list(order_by), n, "sample_row")
+    return first_rows(with_storage_order(leading_files(df, n)), STORAGE_ORDER, n, "sample_row").drop(*STORAGE_ORDER)
 
 
 def export_samples(spark: SparkSession, tables: Mapping[str, DataFrame], root: str, n: int = 1000,

@@ -60,7 +60,6 @@ TABLE_KEYS: dict[str, list[str]] = {
 # Money is held as exact cents; sums widen to 28 digits.
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(28, 2)
-STAGED_MEASURE = T.DecimalType(38, 6)
 
 CLEAN_ORDER_COLUMNS = [
     "order_id", "customer_id", "order_status", *ORDER_TIME_COLUMNS, "delivery_days", "ingest_line",

@@ -43,8 +43,14 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a raw table with the schema stored in its files, for profiling 'as read'."""
-    return spark.read.parquet(table_location(root, name))
+    """Read a raw table as it is, for profiling: with the schema stored in its Parquet files, or,
+    since CSV holds text alone, with the declared types."""
+    try:
+        return spark.read.parquet(table_location(root, name))
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+    return read_raw(spark, root, name)
 
 
 class RawTables:
@@ -88,18 +94,16 @@ def raw_ingest(spark: SparkSession, locations: dict[str, str] | None = None,
     """Load each listed table under its declared schema and report status and row count.
 
     ``locations`` maps a table name to its path; by default the five raw tables under
-    ``root``.  A missing location is recorded as 'missing' (row_count NULL) and the other
-    tables still load.  Counting is one Spark job per table over the Parquet metadata.
+    ``root``, as Parquet or CSV.  A missing location is recorded as 'missing' (row_count NULL)
+    and the other tables still load.  Counting is one Spark job per table.
     """
-    if locations is None:
-        if root is None:
-            raise ValueError("give either locations or root")
-        locations = {name: table_location(root, name) for name in RAW_TABLES}
+    if locations is None and root is None:
+        raise ValueError("give either locations or root")
     rows = []
-    for name, path in locations.items():
+    for name in locations or RAW_TABLES:
         try:
-            df = read_table(spark, path, RAW_SCHEMAS.get(name))
-            rows.append((name, "loaded", df.count()))
+            table = read_table(spark, locations[name], RAW_SCHEMAS.get(name)) if locations else read_raw(spark, root, name)
+            rows.append((name, "loaded", table.count()))
         except AnalysisException as err:
             if not is_missing_path(err):
                 raise

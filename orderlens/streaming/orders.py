@@ -11,7 +11,7 @@ ingest_line wins, so batch sizes do not change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,12 +21,20 @@ from orderlens.schemas import CLEAN_ORDER_COLUMNS, RAW_SCHEMAS
 
 def clean_orders_stream(stream: DataFrame) -> DataFrame:
     """Streaming cleaned orders from a stream of raw order rows (update mode)."""
-    rest = [c for c in CLEAN_ORDER_COLUMNS if c not in ("order_id", "ingest_line")]
     # Within a batch the current time is one fixed value, the same again if the batch is repeated.
-    first = (surviving_orders(stream).withColumn("arrived", F.current_timestamp()).groupBy("order_id")
-             .agg(F.min(F.struct("ingest_line", *rest)).alias("first"), F.min("arrived").alias("since"))
-             .where(F.col("since") == F.current_timestamp()))
-    return first.select("order_id", "first.*").select(*CLEAN_ORDER_COLUMNS)
+    return new_orders(surviving_orders(stream).withColumn("arrived", F.current_timestamp()), F.current_timestamp())
+
+
+def new_orders(rows: DataFrame, now: Column) -> DataFrame:
+    """The first row of every order all of whose rows have ``arrived`` at ``now``.
+
+    An order seen before has a row of another time, be that time earlier or, after the clock
+    was set back, later.
+    """
+    rest = [c for c in CLEAN_ORDER_COLUMNS if c not in ("order_id", "ingest_line")]
+    first = rows.groupBy("order_id").agg(F.min(F.struct("ingest_line", *rest)).alias("first"),
+                                         F.min("arrived").alias("since"), F.max("arrived").alias("until"))
+    return first.where((F.col("since") == now) & (F.col("until") == now)).select("order_id", "first.*").select(*CLEAN_ORDER_COLUMNS)
 
 
 def read_raw_order_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.functions import mean_of, money, money_sum
 from orderlens.operators.dedup import keep_last
 from orderlens.schemas import RAW_SCHEMAS
+from orderlens.sources.raw import is_missing_path
 
 REVENUE_COLUMNS = ["order_id", "order_revenue", "total_freight", "items_count", "average_item_price"]
 
@@ -57,7 +58,9 @@ def _latest_snapshot(spark: SparkSession, output: str) -> int | None:
     """Batch id covered by the newest snapshot, from its one-row manifest (None if none)."""
     try:
         row = spark.read.parquet(f"{_snapshots(output)}/manifest").first()
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
         return None
     return None if row is None else int(row["upto"])
 

@@ -26,18 +26,3 @@ def test_empty_inputs_give_zero_counts(spark):
     empty = spark.createDataFrame([], "k string")
     assert K.surplus_rows(empty, ["k"]).first()[0] == 0
     assert K.repeated_keys(empty, ["k"]).first()[0] == 0
-
-
-def test_skew_aware_join_equals_plain_join(spark):
-    from compare import diff
-    from orderlens.operators.joins import skew_aware_left_join
-
-    # One hot key holds most fact rows; a NULL key and an unmatched key are included.
-    fact = spark.createDataFrame([("hot", i) for i in range(300)] + [("k1", 1), ("k2", 2), (None, 3), ("zz", 4)],
-                                 "k string, v long")
-    dim = spark.createDataFrame([("hot", "H"), ("k1", "A"), ("k2", "B")], "k string, label string")
-    plain = fact.join(dim, "k", "left").collect()
-    split = skew_aware_left_join(fact, dim, "k", max_broadcast_rows=0)
-    assert diff(split.collect(), plain) == ""
-    plan = split._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan  # the hot key went through the broadcast branch

@@ -14,21 +14,25 @@ def test_status_counts_order_with_ties_and_null(spark):
     assert got == [("a", 2), ("b", 2), (None, 2), (" a", 1), ("A", 1), ("c", 1)]
 
 
+def sold(spark, categories):
+    """Products with one order line each, from (category, price) pairs."""
+    items = spark.createDataFrame([(f"o{i}", i, f"p{i}", price, 0.0) for i, (_, price) in enumerate(categories)],
+                                  "order_id string, order_item_id long, product_id string, price double, freight_value double")
+    products = spark.createDataFrame([(f"p{i}", category, 1.0, 1.0, 1.0, 1.0) for i, (category, _) in enumerate(categories)],
+                                     "product_id string, product_category_name string, product_weight_g double, "
+                                     "product_length_cm double, product_height_cm double, product_width_cm double")
+    return enrichment.sold_products(items, products)
+
+
 def test_category_ranking_breaks_ties_by_name(spark):
-    lines = spark.createDataFrame(
-        [("o1", 1, "zeta", 10.0), ("o2", 1, "alpha", 10.0), ("o3", 1, "mid", 30.0), ("o4", 1, None, 99.0)],
-        "order_id string, order_item_id long, product_category_name string, price double")
-    lines = lines.withColumn("price", lines.price.cast("decimal(18,2)"))
-    got = [(r.product_category_name, r.revenue_share_pct) for r in
-           enrichment.category_revenue_insights(lines).collect()]
+    products = sold(spark, [("zeta", 10.0), ("alpha", 10.0), ("mid", 30.0), (None, 99.0)])
+    got = [(r.product_category_name, r.revenue_share_pct) for r in enrichment.category_revenue_insights(products).collect()]
     assert got == [("mid", 60.0), ("alpha", 20.0), ("zeta", 20.0)]
 
 
 def test_all_shares_zero_when_total_not_positive(spark):
-    lines = spark.createDataFrame([("o1", 1, "a", -5.0), ("o2", 1, "b", 5.0)],
-                                  "order_id string, order_item_id long, product_category_name string, price double")
-    lines = lines.withColumn("price", lines.price.cast("decimal(18,2)"))
-    assert [r.revenue_share_pct for r in enrichment.category_revenue_insights(lines).collect()] == [0.0, 0.0]
+    products = sold(spark, [("a", -5.0), ("b", 5.0)])
+    assert [r.revenue_share_pct for r in enrichment.category_revenue_insights(products).collect()] == [0.0, 0.0]
 
 
 def test_top_customers_ranks_ties_by_id(spark):

@@ -1,7 +1,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from compare import diff
+from orderlens.operators.profile import leading_files
 from orderlens.plans import publish, staging
 from orderlens.sources.catalog import qualified
 from orderlens.sources.files import read_csv, write_csv
@@ -42,6 +45,24 @@ def test_sample_is_first_rows_by_order(spark):
     assert [(r.sample_row, r.k) for r in got] == [(1, 1), (2, 3), (3, 5)]
 
 
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_sample_in_storage_order_reads_only_leading_files(spark, scratch_dir, kind):
+    path = f"{scratch_dir}/a table.{kind}"
+    for start in range(0, 60, 10):  # six files; a later one sorts after the earlier ones
+        spark.range(start, start + 10, numPartitions=1).write.option("header", True).format(kind).save(f"{path}/part={start}")
+    table = spark.read.option("header", True).format(kind).load(path)
+    got = publish.sample_rows(table, 25, None).collect()
+    assert [(r.sample_row, int(r.id)) for r in got] == [(i + 1, i) for i in range(25)]
+    assert leading_files(table, 25).select("part").distinct().count() == 3
+    assert len(publish.sample_rows(table, 1000, None).collect()) == 60
+
+
+def test_ordered_sample_keeps_missing_values_first_and_ties(spark):
+    df = spark.createDataFrame([(k,) for k in [None, 4, 2, 2, 2, 9]], "k int")
+    assert [r.k for r in publish.sample_rows(df, 3, ["k"]).collect()] == [None, 2, 2]
+    assert [r.k for r in publish.sample_rows(df, 1, ["k"]).collect()] == [None]
+
+
 def _staging_inputs(spark):
     customers = spark.createDataFrame([("c1", "u1", "01234", "x", "SP"), ("c2", "u1", "55555", "y", "RJ")],
                                       "customer_id string, customer_unique_id string, "

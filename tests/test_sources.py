@@ -1,6 +1,8 @@
 from compare import diff
+from orderlens import jobs
 from orderlens.operators.contract import conform, snake_case
-from orderlens.schemas import RAW_SCHEMAS
+from orderlens.schemas import RAW_SCHEMAS, RAW_TABLES
+from orderlens.sources.files import write_csv
 from orderlens.sources.raw import raw_ingest, read_raw, read_raw_csv
 
 # A made-up export: BOM before the header, columns out of order, an NA token, a doubled
@@ -43,3 +45,12 @@ def test_raw_ingest_records_missing_tables(spark, data_dir):
         "shop_orders": f"{root}/shop_orders.parquet", "nowhere": f"{root}/no_such_table.parquet"}).collect()}
     assert got["nowhere"] == ("missing", None)
     assert got["shop_orders"] == ("loaded", read_raw(spark, root, "shop_orders").count())
+
+
+def test_jobs_start_from_csv_as_from_parquet(spark, data_dir, scratch_dir):
+    parquet = f"{data_dir}/sf0.001"
+    for name in RAW_TABLES:
+        write_csv(read_raw(spark, parquet, name), f"{scratch_dir}/{name}.csv")
+    for job in (jobs.raw_ingest, jobs.table_shape, jobs.column_types, jobs.null_counts, jobs.duplicate_rows, jobs.leading_key_probe,
+                jobs.top_null_columns, jobs.distinct_counts_approx, jobs.raw_validation, jobs.sample_export, jobs.full_refresh):
+        assert diff(job(spark, scratch_dir).collect(), job(spark, parquet).collect()) == "", job.__name__

@@ -1,5 +1,7 @@
 """Streams and merges over small hand-built arrival batches equal the batch jobs."""
 
+from pyspark.sql import functions as F
+
 from compare import diff
 from orderlens.plans import cleaning, enrichment, incremental
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, RAW_SCHEMAS
@@ -42,6 +44,13 @@ def test_restart_without_new_data_changes_nothing(spark, scratch_dir):
     assert again.count() == 4
 
 
+def test_an_order_seen_before_is_not_new_after_the_clock_was_set_back(spark):
+    orders = cleaning.surviving_orders(spark.createDataFrame([r for batch in ORDER_BATCHES for r in batch], RAW_SCHEMAS["shop_orders"]))
+    # Made up: line 6 sends o1 again at time 3, and its first lines came at time 5.
+    rows = orders.withColumn("arrived", F.when(F.col("ingest_line") >= 6, 3).when(F.col("order_id") == "o1", 5).otherwise(2))
+    assert [r.order_id for r in order_stream.new_orders(rows, F.lit(3)).collect()] == ["o4"]
+
+
 ITEM_BATCHES = [
     [("o1", 1, "p1", "s1", T, 10.0, 1.0), ("o1", 1, "p1", "s1", T, 10.0, 1.0), (None, 1, "p1", "s1", T, 3.0, 1.0)],
     [("o1", None, "p2", "s1", T, 5.5, None), ("o2", 1, "p2", "s2", T, None, 2.0)],
