@@ -35,8 +35,9 @@ LEADING = 3
 GENERAL = 12
 MIN_TOKENS = 3
 PASSAGE = 50
-# Places of a bitmap of document ids: 8 MB however many there are.
-MARKS = 1 << 26
+# Bitmaps of recurring values have 16 places for each of them, so that few others are marked, up to
+# this many places or 64 MB.  Beyond that more values than needed are shuffled, with the same result.
+MAX_MARKS = 1 << 29
 
 # A space after the end of a sentence.
 _AFTER_SENTENCE = r""" (?<=[.!?]["')\]]{0,2} )"""
@@ -83,13 +84,17 @@ def recurring_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", mi
     lines = docs.where(F.col(text).isNotNull()).select(
         F.col(key).alias("id"), F.xxhash64(text).alias("content"), _masked_lines(F.col(text)).alias("lines"))
     parsed = materialize(lines.select("id", "content", _units(F.col("lines")).alias("units")), "parsed-lines")
-    templates = (parsed.select("id", "content", F.explode(F.array_distinct(F.flatten("units.leaves"))).alias("leaf"))
-                 .groupBy("leaf").agg(F.count("*").alias("documents"), F.min_by("content", "id").alias("first"))
-                 .where(F.col("documents") >= min(2, min_documents)))
+    recurring = materialize(parsed.select("id", F.explode(F.array_distinct(F.flatten("units.leaves"))).alias("leaf"))
+                            .groupBy("leaf").agg(F.count("*").alias("documents"), F.min("id").alias("first"))
+                            .where(F.col("documents") >= min(2, min_documents)), "recurring-leaves")
+    contents = parsed.select(F.col("id").alias("first"), F.col("content").alias("first_content")).dropDuplicates(["first"])
+    templates = recurring.join(contents, "first").select("leaf", "documents", "first_content")
     units = parsed.select("id", "content", F.posexplode("units").alias("rank", "unit"))
+    leaves = units.select("id", "content", "rank", "unit.words", "unit.place", F.explode("unit.leaves").alias("leaf"))
     is_line = F.col("place") % _LINE == 0
-    found = (units.select("id", "content", "rank", "unit.words", "unit.place", F.explode("unit.leaves").alias("leaf"))
-             .join(templates, "leaf").where("content <> first")
+    # Most leaves are found once and need not meet the templates.
+    found = (_marked(leaves, F.col("leaf"), recurring.select("leaf")).where("marked").join(templates, "leaf")
+             .where("content <> first_content")
              .select("id", is_line.alias("is_line"), "rank", "place", "words",
                      (is_line & (F.col("documents") >= min_documents)).alias("common"))
              .repartition("id").groupBy("id", "is_line", "rank", "place", "words").agg(F.max("common").alias("common")))
@@ -118,17 +123,19 @@ def _without(text: Column, spans: Column) -> Column:
     return F.transform(F.split(text, "\n"), left)
 
 
-def _marked(docs: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """(``doc``, ``marked``): all rows; those whose key is among ``ids`` and a few more are marked."""
-    def page_and_bit(id_: Column) -> tuple[Column, Column]:
-        place = F.pmod(F.xxhash64(id_), F.lit(MARKS))
+def _marked(rows: DataFrame, value: Column, among: DataFrame) -> DataFrame:
+    """``rows`` with a column ``marked``: true where ``value`` is in ``among``, a stored table of
+    one column, and for a few others."""
+    marks = min(MAX_MARKS, max(1 << 20, 1 << (16 * among.count()).bit_length()))
+
+    def page_and_bit(value: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(value), F.lit(marks))
         return F.floor(place / 32_768).alias("page"), (place % 32_768).alias("bit")  # the functions' own page size
 
-    page, bit = page_and_bit(F.col("id"))
-    pages = ids.select(page, bit).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    pages = among.select(*page_and_bit(F.col(among.columns[0]))).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks"))
     marked = "getbit(cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as bigint), cast(bit % 8 as int)) = 1"
-    return (docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), *page_and_bit(F.col(f"`{key}`")))
-            .join(F.broadcast(pages), "page", "left").select("doc", F.coalesce(F.expr(marked), F.lit(False)).alias("marked")))
+    return (rows.select("*", *page_and_bit(value)).join(F.broadcast(pages), "page", "left")
+            .select(*rows.columns, F.coalesce(F.expr(marked), F.lit(False)).alias("marked")))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_documents: int = 3,
@@ -139,7 +146,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     whole or in part.
     """
     found = materialize(recurring_spans(docs, text, key, min_documents), "recurring-spans")
-    marked = _marked(docs, key, found)  # only texts to cut have to meet their spans
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    marked = _marked(whole, F.col(f"doc.`{key}`"), found.select("id"))  # only texts to cut have to meet their spans
     body = F.col(f"doc.`{text}`")
     cut = (marked.where("marked").join(found, F.col(f"doc.`{key}`") == F.col("id"), "left")
            .select("doc", F.when(F.col("spans").isNotNull(), _without(body, F.col("spans"))).alias("lines")))

@@ -1,8 +1,9 @@
 """Main text of web pages by the maximum-scoring subsequence of their words and tags.
 
-Menus, footers and the like are passed over.  Elements whose class, id or role names furniture,
-such as adverts, are read apart from the rest, and what they hold counts ``NAMED_SHARE`` of its
-score, since such names also stand on elements around a whole text.  Elements around the first
+Menus, footers and the like are passed over; of an article's header, the headings stay.  Forms and
+elements whose class, id or role names furniture, such as adverts, are read apart from the rest,
+and what they hold counts ``NAMED_SHARE`` of its score, since they may also stand around a whole
+text.  Reader comments count only on a page without any other text.  Elements around the first
 article or a ``main`` element are never taken for furniture.
 
 Each part of the page is read as a sequence of words and tags.  Each word scores +1; each tag scores zero
@@ -33,15 +34,20 @@ from pyspark.sql import functions as F
 
 # HTML's own grouping of elements.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select"}
-FURNITURE = {"nav", "footer", "aside", "form", "header", "button", "dialog", "menu"}
+FURNITURE = {"nav", "footer", "aside", "header", "button", "dialog", "menu"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 MARKED = {"article", "main"}
+# What furniture by name, or a form, counts of its score; reader comments count where nothing else does.
 NAMED_SHARE = 0.25
+COMMENT_SHARE = 1e-9
+COMMENT_NAMES = {"comment", "comments", "commentlist", "disqus", "replies"}
+# Words beside "comments" that tell of a page's state, as in "comments-open".
+STATES = {"closed", "has", "no", "open", "with", "without"}
 # Words in class names and ids that often name furniture.
-FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-                   "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
+FURNITURE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                    "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
 
 # Elements that HTML ends without an end tag: what an opening tag ends, and where the search for it stops.
@@ -56,6 +62,7 @@ _ENDS_P = {"p"}, (_BLOCKS - {"p"}) | _TABLE | {"button", "object"}
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")  # in names such as commentList
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE) for name in RAW}
 
 
@@ -81,8 +88,8 @@ def tokens_of(html: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
                 close = _RAW_END[name].search(html, end)
                 end = close.end() if close else len(html)
             elif name not in RAW:
-                named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3])).lower() if tag[3] else ""
-                yield "close" if tag[1] else "open", name, tuple(named.split())
+                named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3])) if tag[3] else ""
+                yield "close" if tag[1] else "open", name, tuple(_HUMP.sub("-", named).lower().split())
         at = start = end
     if start < len(html):
         yield "text", html[start:], ()
@@ -94,7 +101,10 @@ def share_of(name: str, names: tuple[str, ...]) -> float:
         return 1
     if name in FURNITURE:
         return 0
-    return NAMED_SHARE if any(not FURNITURE_NAMES.isdisjoint(re.split("[-_]", x)) for x in names) else 1
+    words = [set(re.split("[-_]", x)) for x in names]
+    if any(COMMENT_NAMES & parts and not STATES & parts for parts in words):
+        return COMMENT_SHARE
+    return NAMED_SHARE if name == "form" or any((COMMENT_NAMES | FURNITURE_NAMES) & parts for parts in words) else 1
 
 
 class _OpenElements:
@@ -129,6 +139,7 @@ def parts_of(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
     shares, outer, around_text = [1.0], [0], {0}
     tokens: list[tuple[int, str, str]] = []
     elements, articles = _OpenElements(), 0
+    titles = {}  # the parts that are headers of an article or main element, with the part they are in
 
     def left(before: int) -> None:
         if elements.part() != before:
@@ -151,9 +162,13 @@ def parts_of(html: str) -> list[tuple[float, list[tuple[str, str]]]]:
                     around = outer[around]
             if value not in VOID:
                 share = share_of(value, names)
+                if value in HEADINGS:  # an article's title belongs to its text
+                    part = titles.get(part, part)
                 if share < 1:
                     outer.append(part)
                     shares.append(share)
+                    if value == "header" and any(elements.count[name] for name in MARKED):
+                        titles[len(shares) - 1] = part
                     part = len(shares) - 1
                 elements.push(value, part)
         tokens.append((part, kind, value))
@@ -189,15 +204,14 @@ def learn_tag_scores(pages: DataFrame, html: str = "html", key: str = "page_id",
                     if kind != "text" and name in MARKED:
                         inside += 1 if kind == "open" else -1
                     elif kind == "open":
-                        found[name[:40], inside > 0] += 1
+                        found[name, inside > 0] += 1
         if found:
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found]), pa.array([x for _, x in found]),
                                               pa.array(list(found.values()), pa.int64())], names=["name", "inside", "n"])
 
     counted = (labelled.where(F.pmod("pick", F.lit(1_000_000)) < share * 1_000_000).select("html")
                .mapInArrow(count, "name string, inside boolean, n long")
-               .groupBy("name").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-               .orderBy(F.desc("n"), "name").limit(1_000))  # the thousand most common names; others score as rare ones
+               .groupBy("name").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")))
     return {r["name"]: -math.log(1 + (r["n"] - r["inside"]) / (r["inside"] + 1)) for r in counted.collect()}
 
 

@@ -24,7 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -88,25 +88,23 @@ class Similarity:
         runs = (runs ^ (runs >> np.uint64(32))) * SPREAD
         return np.unique(runs ^ (runs >> np.uint64(32)))
 
-
-@cache
-def _multipliers() -> tuple[np.ndarray, np.ndarray]:
-    random = np.random.default_rng(7)
-    return (random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
-            random.integers(0, 2**63, HASHES, dtype=np.uint64))
-
-
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of ``HASHES`` hash functions over a set."""
-    by, plus = _multipliers()
-    least = np.full(HASHES, 2**64 - 1, dtype=np.uint64)
-    space = np.empty((min(len(shingles), 256), HASHES), dtype=np.uint64)  # fits a core's cache
-    for start in range(0, len(shingles), 256):
-        part = shingles[start:start + 256, None]
-        values = np.multiply(part, by, out=space[:len(part)])
-        values += plus
-        np.minimum(least, values.min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    @cached_property
+    def multipliers(self) -> tuple[np.ndarray, np.ndarray]:
+        random = np.random.default_rng(7)
+        return (random.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1),
+                random.integers(0, 2**63, HASHES, dtype=np.uint64))
+
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """The smallest value of each of ``HASHES`` hash functions over a set."""
+        by, plus = self.multipliers
+        least = np.full(HASHES, 2**64 - 1, dtype=np.uint64)
+        space = np.empty((min(len(shingles), 256), HASHES), dtype=np.uint64)  # fits a core's cache
+        for start in range(0, len(shingles), 256):
+            part = shingles[start:start + 256, None]
+            values = np.multiply(part, by, out=space[:len(part)])
+            values += plus
+            np.minimum(least, values.min(axis=0), out=least)
+        return (least >> np.uint64(32)).astype(np.uint32)
 
 
 def _fingerprints(docs: DataFrame, similar: Similarity) -> DataFrame:
@@ -120,7 +118,7 @@ def _fingerprints(docs: DataFrame, similar: Similarity) -> DataFrame:
                 found = similar.shingles(text.as_py())
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                least = signature(found)
+                least = similar.signature(found)
                 bands.append([xxhash.xxh3_64_intdigest(least[i * rows:(i + 1) * rows].tobytes(), seed=i) - 2**63
                               for i in range(HASHES // rows)] if len(found) else [])
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +156,7 @@ def _linked(similar: Similarity, ids: np.ndarray, texts: list[str | None]) -> It
     """For each document of a cell that has a near duplicate there, a link to the smallest
     id that chains of near duplicates reach from it."""
     sets = [similar.shingles(text) for text in texts]
-    signatures = np.stack([signature(s) for s in sets])
+    signatures = np.stack([similar.signature(s) for s in sets])
     open_ = np.arange(len(ids))
     while len(open_) > 1:
         reached, frontier, open_ = [open_[0]], [open_[0]], open_[1:]

@@ -35,6 +35,10 @@ NONE = len(KINDS)
 MIN_PROBABILITY = 0.8
 ROUNDS = 10
 
+# Counts start at this, so that none is zero.
+SMOOTHING = 0.1
+UNSEEN = float(np.log((1 + SMOOTHING) / SMOOTHING))
+
 Span = tuple[int, int, int]  # label, start, end
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -146,7 +150,7 @@ def train(docs: DataFrame, text: str = "text") -> dict[str, np.ndarray]:
     tables: dict[str, np.ndarray] = {}
     for row in counted:
         shape = (len(LABELS), len(LABELS)) if row["b"] >= 0 else (len(LABELS),)
-        tables.setdefault(row["name"], np.full(shape, 0.1))[(row["a"], row["b"]) if row["b"] >= 0 else row["a"]] += row["n"]
+        tables.setdefault(row["name"], np.full(shape, SMOOTHING))[(row["a"], row["b"]) if row["b"] >= 0 else row["a"]] += row["n"]
     # Links count either way; each is compared with what its ends would give by chance.
     for name, table in tables.items():
         if table.ndim == 2:
@@ -156,14 +160,25 @@ def train(docs: DataFrame, text: str = "text") -> dict[str, np.ndarray]:
     return tables
 
 
+def _own_potential(found: list[np.ndarray | None]) -> np.ndarray:
+    """What the features of a mention that no pattern matched say about its label.
+
+    They overlap, so they weigh in with their mean.  Each feature that no text had in training
+    counts in full against all personal data, as if it had been seen once without any.
+    """
+    known = [table for table in found if table is not None]
+    if not known:
+        return np.zeros(len(LABELS))
+    unseen = (len(found) - len(known)) * UNSEEN
+    return np.sum(known, axis=0) / len(found) + np.where(np.arange(len(LABELS)) == NONE, 0.0, -unseen)
+
+
 def label_mentions(text: str, known: list[Span], potentials: dict[str, np.ndarray]) -> list[Span]:
     """The mentions that the field adds to ``known``."""
     nodes = mentions(text, known)
     if len(nodes) == len(known):
         return []  # nothing to label
-    flat = np.zeros(len(LABELS))
-    # Features that patterns check are certain by construction: they weigh in with their mean.
-    own = np.stack([np.mean([potentials.get(f, flat) for f in features(text, s, e)], axis=0) if label == NONE
+    own = np.stack([_own_potential([potentials.get(f) for f in features(text, s, e)]) if label == NONE
                     else np.where(np.arange(len(LABELS)) == label, 0.0, -50.0) for label, s, e in nodes])
     links = [(potentials[kind], i, j) for kind, i, j in _links(text, nodes) if kind in potentials]
     ends = np.array([(i, j) for _, i, j in links] + [(j, i) for _, i, j in links], dtype=int).reshape(-1, 2)

@@ -108,6 +108,23 @@ def test_furniture_without_an_end_tag_ends_where_html_ends_it(page):
     assert main_text.extract(page.format("The first paragraph of the text"), {}) == "The first paragraph of the text"
 
 
+ARTICLE = "<p>" + "This is what the author wrote. " * 16 + "</p>"
+READERS = "<p>" + "A reader has much to say about it. " * 60 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    '<div id="comments">{readers}</div>{article}', '{article}<ol class="commentList"><li>{readers}</ol>',
+    '<div class="has-comments">{article}</div><div class="comments-area">{readers}</div>',
+    '<form action="/"><nav>Home</nav>{article}<input></form>', '<p>Imprint</p><form><div>{article}</div></form>'])
+def test_neither_comments_nor_a_form_hide_the_article(page):
+    assert main_text.extract(page.format(article=ARTICLE, readers=READERS), {}) == ("This is what the author wrote. " * 16).strip()
+
+
+def test_headings_in_the_header_of_an_article_stay():
+    page = "<header><h1>Shop</h1></header><article><header><h1>A title</h1><p>By someone</p></header><p>The text.</p></article>"
+    assert main_text.extract(page, {}) == "A title\nThe text."
+
+
 def test_nearest_vectors_reach_brute_force(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 24))
     vectors[50:70] = vectors[50]  # ties
