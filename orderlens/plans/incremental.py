@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import keep_first
+from orderlens.operators.keys import key_groups
 from orderlens.plans import cleaning, enrichment
 from orderlens.schemas import CLEAN_ORDER_COLUMNS, ENRICHED_ORDER_COLUMNS
 from orderlens.session import materialize
@@ -110,6 +111,25 @@ def merge_clean_orders(spark: SparkSession, path: str, late_orders: DataFrame) -
     _merge(spark, path, late, lambda stored: keep_first(stored(late.schema).unionByName(late), ["order_id"], ["ingest_line"]))
 
 
+def late_key_violations(spark: SparkSession, path: str, late_orders: DataFrame) -> DataFrame:
+    """(``order_id``, ``row_count``, ``violation``) for each order id of a batch that would break a
+    primary key over the table stored under ``path`` and the batch together.
+
+    ``violation`` is 'null', 'stored' for an id that the table holds already, or 'repeated' for
+    one that only the batch repeats.  Of the table, only the ids in buckets that the batch
+    touches are read, so the check costs as much as the batch and not as the table.
+    """
+    version = _version(spark, path)
+    batch = materialize(key_groups(late_orders, ["order_id"]), "late-keys")
+    bucket = bucket_of("order_id", version[0]["buckets"])
+    touched = {r[0] for r in batch.where("order_id is not null").select(bucket).distinct().collect()}
+    held = _read(spark, path, "order_id string", {r["bucket"]: r["batch"] for r in version if r["bucket"] in touched})
+    is_held = F.col("held").isNotNull()
+    violation = (F.when(F.col("order_id").isNull(), "null").when(is_held, "stored").when(F.col("row_count") > 1, "repeated"))
+    return (batch.join(held.select("order_id", F.lit(True).alias("held")).distinct(), "order_id", "left")
+            .select("order_id", "row_count", violation.alias("violation")).where("violation is not null"))
+
+
 def store_enriched(spark: SparkSession, result: enrichment.Enrichment, path: str) -> None:
     """Store enriched orders together with the size thresholds they used."""
     _store(result.enriched.select(*ENRICHED_ORDER_COLUMNS), path, result.thresholds)

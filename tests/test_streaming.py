@@ -106,3 +106,18 @@ def test_store_replaces_a_previous_table_whole(spark, scratch_dir):
     incremental.store_clean_orders(fewer, path)
     got = incremental.read_stored(spark, path, CLEAN_ORDER_COLUMNS).collect()
     assert diff(got, fewer.collect()) == ""
+
+
+def test_keys_of_a_late_batch_are_checked_against_the_buckets_it_touches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 20)
+    # Made-up orders: 200 stored ones, then a batch that repeats o7, brings o900 twice and one without an id.
+    def orders(ids, first_line):
+        rows = [(i, "c1", "delivered", T, T, T, T, T, first_line + n) for n, i in enumerate(ids)]
+        return spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"])
+
+    incremental.store_clean_orders(cleaning.clean_orders(orders([f"o{i}" for i in range(200)], 1)), scratch_dir)
+    late = orders(["o7", "o900", "o900", "o901", None], 1000)
+    found = incremental.late_key_violations(spark, scratch_dir, late)
+    assert {tuple(r) for r in found.collect()} == {("o7", 1, "stored"), ("o900", 2, "repeated"), (None, 1, "null")}
+    assert len([f for f in found.inputFiles() if "bucket=" in f]) < 11  # of 11 buckets
+    assert incremental.late_key_violations(spark, scratch_dir, late.limit(0)).count() == 0
