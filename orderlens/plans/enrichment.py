@@ -242,6 +242,7 @@ class Enrichment:
     enriched: DataFrame
     categories: DataFrame
     thresholds: SizeThresholds
+    sold: DataFrame
 
 
 def category_totals(sold: DataFrame) -> DataFrame:
@@ -281,7 +282,7 @@ def enrich_orders(clean: DataFrame, items: DataFrame, products: DataFrame, q: fl
     sold = materialize(sold_products(items, products), "sold-products")
     t = size_thresholds(sold, q, weight="lines")
     enriched = assemble(clean, order_metrics(flag_lines(order_lines(items, products), t)))
-    return Enrichment(enriched, category_revenue_insights(sold), t)
+    return Enrichment(enriched, category_revenue_insights(sold), t, sold)
 
 
 def abnormal_totals(flagged: DataFrame) -> DataFrame:

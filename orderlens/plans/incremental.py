@@ -5,11 +5,16 @@ written once and never changed, and the newest version of the table lists the fo
 bucket.  A merge recomputes only the orders that a new batch can affect, writes new folders for
 the buckets that hold them, and adds a version last.  A merge that stops before that leaves the
 table as it was; one that runs twice changes nothing.
+
+Enriched orders also keep how many lines each product was sold on.  A merge adds the lines of
+its batch to these counts, and so gets exact size thresholds without counting old lines again.
+Every batch has a name, by which a repeated one is known.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,15 @@ from orderlens.sources.raw import is_missing_path
 
 # Decides how many buckets a table gets when it is first stored.
 ROWS_PER_BUCKET = 500_000
-_VERSION = "number long, buckets int, bucket int, batch string, weight_p99 double, volume_p99 double"
+_VERSION = "number long, buckets int, bucket int, batch string, weight_p99 double, volume_p99 double, counts string"
+
+
+@dataclass(frozen=True)
+class _Sizes:
+    """The size thresholds of a version, and the folder of the line counts behind them."""
+    weight_p99: float | None = None
+    volume_p99: float | None = None
+    counts: str | None = None
 
 
 def bucket_of(col: str, buckets: int):
@@ -48,10 +61,10 @@ def _last_number(spark: SparkSession, path: str) -> int:
 
 
 def _switch(spark: SparkSession, path: str, number: int, buckets: int, batches: dict[int, str],
-            thresholds: enrichment.SizeThresholds | None) -> None:
+            sizes: _Sizes) -> None:
     """Make the listed batch of each bucket current, by adding one small file."""
-    t = thresholds or enrichment.SizeThresholds(None, None)
-    rows = [(number, buckets, bucket, batch, t.weight_p99, t.volume_p99) for bucket, batch in (batches or {None: None}).items()]
+    rows = [(number, buckets, bucket, batch, sizes.weight_p99, sizes.volume_p99, sizes.counts)
+            for bucket, batch in (batches or {None: None}).items()]
     spark.createDataFrame(rows, _VERSION).coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
@@ -63,10 +76,10 @@ def _write(df: DataFrame, path: str, buckets: int) -> dict[int, str]:
     return {r["bucket"]: batch for r in rows.select("bucket").distinct().collect()}
 
 
-def _store(df: DataFrame, path: str, thresholds: enrichment.SizeThresholds | None = None) -> None:
+def _store(df: DataFrame, path: str, sizes: _Sizes = _Sizes()) -> None:
     rows = materialize(df, "stored-orders")
     buckets = 1 + rows.count() // ROWS_PER_BUCKET
-    _switch(df.sparkSession, path, _last_number(df.sparkSession, path) + 1, buckets, _write(rows, path, buckets), thresholds)
+    _switch(df.sparkSession, path, _last_number(df.sparkSession, path) + 1, buckets, _write(rows, path, buckets), sizes)
 
 
 def _read(spark: SparkSession, path: str, schema, batches: dict[int, str]) -> DataFrame:
@@ -83,7 +96,7 @@ def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     return (spark.read.parquet(*folders) if folders else spark.read.parquet(f"{path}/data").limit(0)).select(*columns)
 
 
-def _merge(spark: SparkSession, path: str, keys: DataFrame, merge, thresholds: enrichment.SizeThresholds | None = None) -> None:
+def _merge(spark: SparkSession, path: str, keys: DataFrame, merge, sizes: _Sizes = _Sizes()) -> None:
     """Replace the buckets that hold ``keys`` by ``merge`` of their current rows, then switch."""
     version = _version(spark, path)
     buckets = version[0]["buckets"]
@@ -93,7 +106,7 @@ def _merge(spark: SparkSession, path: str, keys: DataFrame, merge, thresholds: e
         replacement = materialize(merge(lambda schema: _read(
             spark, path, schema, {b: batch for b, batch in current.items() if b in touched})), "merged-orders")
         current = {b: batch for b, batch in current.items() if b not in touched} | _write(replacement, path, buckets)
-    _switch(spark, path, version[0]["number"] + 1, buckets, current, thresholds)
+    _switch(spark, path, version[0]["number"] + 1, buckets, current, sizes)
 
 
 def store_clean_orders(clean: DataFrame, path: str) -> None:
@@ -130,9 +143,33 @@ def late_key_violations(spark: SparkSession, path: str, late_orders: DataFrame)
             .select("order_id", "row_count", violation.alias("violation")).where("violation is not null"))
 
 
+def _store_counts(path: str, sold: DataFrame, names: DataFrame) -> str:
+    """Write ``lines`` per product_id and the names of the batches they come from to a new folder."""
+    counts = uuid.uuid4().hex
+    sold.groupBy("product_id").agg(F.sum("lines").alias("lines")).write.parquet(f"{path}/counts/{counts}/lines")
+    names.write.parquet(f"{path}/counts/{counts}/names")
+    return counts
+
+
+def _add_counts(spark: SparkSession, path: str, counts: str, name: str, late_items: DataFrame) -> str:
+    """The folder of the counts with the lines of a batch in them; the same one if they are there already."""
+    names = spark.read.schema("name string").parquet(f"{path}/counts/{counts}/names")
+    if not names.where(F.col("name") == name).isEmpty():
+        return counts
+    late = late_items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+    return _store_counts(path, _line_counts(spark, path, counts).unionByName(late),
+                         names.union(spark.createDataFrame([(name,)], "name string")).coalesce(1))
+
+
+def _line_counts(spark: SparkSession, path: str, counts: str) -> DataFrame:
+    return spark.read.schema("product_id string, lines long").parquet(f"{path}/counts/{counts}/lines")
+
+
 def store_enriched(spark: SparkSession, result: enrichment.Enrichment, path: str) -> None:
-    """Store enriched orders together with the size thresholds they used."""
-    _store(result.enriched.select(*ENRICHED_ORDER_COLUMNS), path, result.thresholds)
+    """Store enriched orders together with the size thresholds they used and the line counts behind these."""
+    counts = _store_counts(path, result.sold.select("product_id", "lines"), spark.createDataFrame([], "name string"))
+    _store(result.enriched.select(*ENRICHED_ORDER_COLUMNS), path,
+           _Sizes(result.thresholds.weight_p99, result.thresholds.volume_p99, counts))
 
 
 def _between_thresholds(col: str, old: float | None, new: float | None):
@@ -146,23 +183,26 @@ def _between_thresholds(col: str, old: float | None, new: float | None):
 
 
 def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: DataFrame, products: DataFrame,
-                    late_orders: DataFrame, late_items: DataFrame) -> None:
-    """Bring stored enriched orders up to date after late orders and lines arrived.
+                    late_orders: DataFrame, late_items: DataFrame, name: str) -> None:
+    """Bring stored enriched orders up to date after the batch ``name`` of late orders and lines arrived.
 
-    ``orders`` and ``items`` are all raw rows so far (early and late).  Thresholds are
-    recomputed over all lines; the orders to recompute are those touched by the late
-    batches plus those having a line whose outlier verdict flips between the stored
-    and the new thresholds.
+    ``orders`` and ``items`` are all raw rows so far (early and late); ``late_items`` are lines
+    that no batch of another name held.  The thresholds come from the stored line counts and the
+    late lines.  The orders to recompute are those touched by the late batch, and those with a
+    product whose outlier verdict differs between the stored and the new thresholds.
     """
     old = _version(spark, path)[0]
-    t = enrichment.size_thresholds(enrichment.sold_products(items, products), weight="lines")
-    lines = enrichment.order_lines(items, products)
-    flips = lines.filter(_between_thresholds("product_weight_g", old["weight_p99"], t.weight_p99)
-                         | _between_thresholds("item_volume_cm3", old["volume_p99"], t.volume_p99))
-    affected = materialize(late_orders.select("order_id").unionByName(late_items.select("order_id"))
-                           .unionByName(flips.select("order_id")).filter(F.col("order_id").isNotNull()).distinct(), "affected-orders")
+    counts = _add_counts(spark, path, old["counts"], name, late_items)
+    attributes = enrichment.product_attributes(products)
+    t = enrichment.size_thresholds(_line_counts(spark, path, counts).join(attributes, "product_id", "left"), weight="lines")
+    flips = attributes.where(_between_thresholds("product_weight_g", old["weight_p99"], t.weight_p99)
+                             | _between_thresholds("item_volume_cm3", old["volume_p99"], t.volume_p99))
+    touched = late_orders.select("order_id").unionByName(late_items.select("order_id"))
+    if not flips.isEmpty():
+        touched = touched.unionByName(items.join(flips, "product_id", "left_semi").select("order_id"))
+    affected = materialize(touched.where(F.col("order_id").isNotNull()).distinct(), "affected-orders")
     clean = cleaning.clean_orders(orders.join(affected, "order_id", "left_semi"))
-    metrics = enrichment.order_metrics(enrichment.flag_lines(lines.join(affected, "order_id", "left_semi"), t))
-    recomputed = enrichment.assemble(clean, metrics).select(*ENRICHED_ORDER_COLUMNS)
+    lines = enrichment.order_lines(items.join(affected, "order_id", "left_semi"), products)
+    recomputed = enrichment.assemble(clean, enrichment.order_metrics(enrichment.flag_lines(lines, t))).select(*ENRICHED_ORDER_COLUMNS)
     _merge(spark, path, affected, lambda stored: stored(recomputed.schema).join(affected, "order_id", "left_anti")
-           .select(*ENRICHED_ORDER_COLUMNS).unionByName(recomputed), t)
+           .select(*ENRICHED_ORDER_COLUMNS).unionByName(recomputed), _Sizes(t.weight_p99, t.volume_p99, counts))
