@@ -564,3 +564,19 @@ def overdue_orders(spark, root):
 def sales_breakdown(spark, root):
     return insights.sales_breakdown(_raw(spark, root).items, clean_orders_frame(spark, root), clean_products_frame(spark, root),
                                     clean_customers_frame(spark, root))
+
+
+def seller_deadlines(spark, root):
+    return insights.seller_deadlines(_raw(spark, root).items, clean_orders_frame(spark, root))
+
+
+def open_orders_by_day(spark, root):
+    return insights.open_orders_by_day(clean_orders_frame(spark, root))
+
+
+def product_revenue_classes(spark, root):
+    return insights.product_revenue_classes(_raw(spark, root).items, clean_products_frame(spark, root))
+
+
+def linked_sample(spark, root):
+    return publish.export_linked_sample(spark, _declared(spark, root), f"{output_root(spark)}/linked_sample")

@@ -651,3 +651,55 @@ SQL_STATEMENTS.update({
     "purchase_cohorts": PURCHASE_COHORTS_SQL,
     "untranslated_category_revenue": UNTRANSLATED_CATEGORY_REVENUE_SQL,
 })
+
+SELLER_DEADLINES_SQL = f"""
+WITH d AS (SELECT order_id, seller_id, min({_ts('shipping_limit_date')}) AS deadline FROM shop_order_items GROUP BY 1, 2),
+o AS (SELECT d.seller_id, c.order_delivered_carrier_date > d.deadline AS missed,
+             coalesce(CAST(c.order_delivered_customer_date AS DATE) > CAST(c.order_estimated_delivery_date AS DATE), false) AS late
+      FROM d JOIN ({CLEAN_ORDERS_SQL}) c USING (order_id)
+      WHERE d.seller_id IS NOT NULL AND d.deadline IS NOT NULL AND c.order_delivered_carrier_date IS NOT NULL)
+SELECT seller_id, count(*) AS orders, count(*) FILTER (WHERE missed) AS missed_orders,
+       count(*) FILTER (WHERE missed) / count(*) AS missed_share, count(*) FILTER (WHERE late) AS late_orders,
+       count(*) FILTER (WHERE missed AND late) AS missed_and_late
+FROM o GROUP BY seller_id"""
+
+# Compares every day with every order, which only suits small tables.
+OPEN_ORDERS_BY_DAY_SQL = f"""
+WITH o AS (SELECT CAST(order_purchase_timestamp AS DATE) AS placed, CAST(order_delivered_customer_date AS DATE) AS delivered,
+                  CAST(order_estimated_delivery_date AS DATE) AS promised
+           FROM ({CLEAN_ORDERS_SQL}) c
+           WHERE order_purchase_timestamp IS NOT NULL AND (order_delivered_customer_date IS NOT NULL
+                 OR order_status IN ('created', 'approved', 'invoiced', 'processing', 'shipped'))),
+days AS (SELECT CAST(unnest(generate_series(min(placed), max(placed), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, count(*) FILTER (WHERE placed = day) AS placed, count(*) FILTER (WHERE delivered = day) AS delivered,
+       count(*) FILTER (WHERE placed <= day AND coalesce(delivered > day, true)) AS open_orders,
+       count(*) FILTER (WHERE placed <= day AND coalesce(delivered > day, true) AND promised < day) AS past_promise
+FROM days, o GROUP BY day"""
+
+PRODUCT_REVENUE_CLASSES_SQL = f"""
+WITH r AS (SELECT p.product_id, p.product_category_name, coalesce(s.revenue, 0) AS revenue, greatest(coalesce(s.revenue, 0), 0) AS earned
+           FROM ({CLEAN_PRODUCTS_SQL}) p
+           LEFT JOIN (SELECT product_id, sum(CAST(price AS DECIMAL(18,2))) AS revenue FROM shop_order_items GROUP BY 1) s USING (product_id)),
+t AS (SELECT *, row_number() OVER w AS revenue_rank, sum(earned) OVER w AS upto, sum(earned) OVER () AS total
+      FROM r WINDOW w AS (ORDER BY revenue DESC, product_id))
+SELECT product_id, product_category_name, revenue, revenue_rank, CASE WHEN total > 0 THEN upto / total ELSE 0 END AS cumulative_share,
+       CASE WHEN earned <= 0 THEN 'C' WHEN (upto - earned) * 100 < total * 80 THEN 'A'
+            WHEN (upto - earned) * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM t"""
+
+LINKED_SAMPLE_SQL = """
+WITH ids AS (SELECT order_id FROM (SELECT DISTINCT order_id FROM shop_orders WHERE order_id IS NOT NULL) o
+             ORDER BY sha256(order_id) LIMIT 1000),
+o AS (SELECT * FROM shop_orders WHERE order_id IN (FROM ids)),
+l AS (SELECT * FROM shop_order_items WHERE order_id IN (FROM ids))
+SELECT 'shop_orders' AS table_name, order_id AS record_id, count(*) AS row_count FROM o GROUP BY 2
+UNION ALL SELECT 'shop_order_items', order_id, count(*) FROM l GROUP BY 2
+UNION ALL SELECT 'shop_customers', customer_id, count(*) FROM shop_customers WHERE customer_id IN (SELECT customer_id FROM o) GROUP BY 2
+UNION ALL SELECT 'shop_products', product_id, count(*) FROM shop_products WHERE product_id IN (SELECT product_id FROM l) GROUP BY 2"""
+
+SQL_STATEMENTS.update({
+    "seller_deadlines": SELLER_DEADLINES_SQL,
+    "open_orders_by_day": OPEN_ORDERS_BY_DAY_SQL,
+    "product_revenue_classes": PRODUCT_REVENUE_CLASSES_SQL,
+    "linked_sample": LINKED_SAMPLE_SQL,
+})

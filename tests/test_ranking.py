@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
-from orderlens.operators.ranking import equal_groups, rows_below
+from pyspark.sql import functions as F
+
+from orderlens.operators.ranking import equal_groups, rows_below, running_totals
 from orderlens.plans.reports import customer_scores
 
 
@@ -32,3 +34,16 @@ def test_customer_scores_with_ties_and_missing_dates(spark):
     assert [found[f"p{i}"] for i in range(10)] == [
         (1, 1, 1), (1, 1, 1), (2, 1, 2), (2, 1, 2), (2, 1, 3), (2, 1, 3), (4, 1, 4), (4, 4, 4), (5, 5, 5), (5, 5, 5)]
     assert customer_scores(lifetime.limit(0)).collect() == []
+
+
+def test_running_totals_number_all_rows_in_order(spark):
+    rows = [(i, i * 7 % 5) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, amount long").repartition(6)
+    found = {r.k: (r.position, r.total_before, r.grand_total)
+             for r in running_totals(df, [F.desc("amount"), F.asc("k")], "amount").collect()}
+    before, want = 0, {}
+    for position, (k, amount) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1):
+        want[k] = (position, before, 80)
+        before += amount
+    assert found == want
+    assert running_totals(df.limit(0), [F.asc("k")], "amount").collect() == []
