@@ -18,7 +18,7 @@ from orderlens.operators.contract import report_frame
 from orderlens.operators.joins import orphan_count
 from orderlens.operators import profile as prof
 from orderlens.operators.quantiles import approx_percentiles
-from orderlens.plans import cleaning, customers, enrichment, insights, products, publish, reports, staging, validation
+from orderlens.plans import cleaning, customers, enrichment, forecasts, insights, products, publish, reports, staging, validation
 from orderlens.schemas import RAW_TABLES, TABLE_KEYS
 from orderlens.session import ensure_checkpoint_dir, materialize
 from orderlens.sources import raw as raw_src
@@ -580,3 +580,11 @@ def product_revenue_classes(spark, root):
 
 def linked_sample(spark, root):
     return publish.export_linked_sample(spark, _declared(spark, root), f"{output_root(spark)}/linked_sample")
+
+
+def late_delivery_risk(spark, root):
+    return forecasts.late_delivery_risk(clean_orders_frame(spark, root))
+
+
+def revenue_forecast(spark, root):
+    return forecasts.revenue_forecast(_raw(spark, root).items, clean_orders_frame(spark, root), clean_products_frame(spark, root))
