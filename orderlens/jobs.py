@@ -124,7 +124,7 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
         facts = groups.agg(
             rows.alias("row_count"), F.coalesce(F.sum(F.col("__n") - 1), zero).alias("duplicate_rows"),
             key_distinct.alias("key_distinct"), key_unique.alias("key_unique"),
-            *[F.coalesce(F.sum(F.when(prof._missing(df, c), F.col("__n"))), zero).alias(f"n{i}")
+            *[F.coalesce(F.sum(F.when(prof.missing(df, c), F.col("__n"))), zero).alias(f"n{i}")
               for i, c in enumerate(df.columns)])
         columns = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(f.name).alias("column_name"),
                                      F.lit(f.dataType.simpleString()).alias("data_type"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 _FLOATS = (T.DoubleType, T.FloatType)
 
 
-def _missing(df: DataFrame, c: str):
+def missing(df: DataFrame, c: str):
     col = F.col(c)
     if isinstance(df.schema[c].dataType, _FLOATS):
         return col.isNull() | F.isnan(col)
@@ -42,7 +42,7 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, ordinal, column_name, null_count): NULLs (and NaN in float columns) per column."""
     parts = []
     for name, df in tables.items():
-        counts = df.agg(*[F.count_if(_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
+        counts = df.agg(*[F.count_if(missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
         rows = F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("column_name"),
                                   F.col(f"c{i}").alias("null_count")) for i, c in enumerate(df.columns)])
         parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(rows)))
@@ -132,7 +132,7 @@ def leading_values(df: DataFrame, col: str, n: int) -> DataFrame:
     return df.where(F.col(col).isNull() | (F.col(col) <= F.lit(bound)))
 
 
-def _sketchable(df: DataFrame, c: str):
+def sketchable(df: DataFrame, c: str):
     """A column in a type the HLL sketch accepts, with equal values mapping to equal inputs."""
     dtype = df.schema[c].dataType
     col = F.col(c)
@@ -156,7 +156,7 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], lg_config_k: int = 1
     """
     parts = []
     for name, df in tables.items():
-        est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_config_k)).alias(f"c{i}")
+        est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketchable(df, c), lg_config_k)).alias(f"c{i}")
                        for i, c in enumerate(df.columns)]).first()
         small = [c for i, c in enumerate(df.columns) if (est[f"c{i}"] or 0) < exact_below]
         exact = {}
