@@ -120,3 +120,15 @@ def test_staging_reattaches_existing_folders(spark):
         spark.sql(f"DROP TABLE {qualified(db, table)}")
     again = dict(staging.load_staging(spark, customers.limit(1), products, orders, enriched, db).collect())
     assert again == {"stg_customers": 1, "stg_products": 1, "stg_orders": 2, "stg_order_revenue": 2}
+
+
+def test_a_new_load_leaves_readers_of_the_earlier_one_alone(spark):
+    customers, products, orders, enriched = _staging_inputs(spark)
+    db = "staging_readers"
+    staging.load_staging(spark, customers, products, orders, enriched, db).collect()
+    report, rows = staging.staging_check_report(spark, db), spark.table(qualified(db, "stg_customers"))
+    other = spark.newSession()
+    staging.load_staging(other, *(df.limit(1) for df in (customers, products, orders, enriched)), db).collect()
+    assert dict(report.collect())["stg_customers_rows"] == "2"
+    assert {r.customer_id for r in rows.collect()} == {"c1", "c2"}
+    assert dict(staging.staging_check_report(other, db).collect())["stg_customers_rows"] == "1"
