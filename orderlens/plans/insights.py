@@ -68,6 +68,9 @@ def sales_breakdown(items: DataFrame, orders_clean: DataFrame, products_clean: D
     """Lines, orders and revenue by purchase month, customer state and category, with all subtotals.
 
     Lines are first combined per order and product, so hot products and customers join as few rows.
+    An order has one month and one state, so it counts once in each total over all categories, on its
+    first category, and once for each of its categories elsewhere.  All subtotals thus come from the
+    few rows of the finest level, and no order id has to be kept for each of them.
     """
     states = (customers_clean.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state")))
     orders = orders_clean.select("order_id", "customer_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month"))
@@ -75,9 +78,15 @@ def sales_breakdown(items: DataFrame, orders_clean: DataFrame, products_clean: D
              .join(products_clean.select("product_id", "product_category_name"), "product_id", "left")
              .groupBy("order_id", "product_category_name").agg(F.sum("lines").alias("lines"), F.sum("price").alias("price")))
     dimensions = {"all_months": "purchase_month", "all_states": "customer_state", "all_categories": "product_category_name"}
-    return (lines.join(orders, "order_id").join(states, "customer_id", "left").cube(*dimensions.values())
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("product_category_name")) == 1
+    finest = (lines.join(orders, "order_id").withColumn("is_first", is_first).join(states, "customer_id", "left")
+              .groupBy(*dimensions.values())
+              .agg(F.sum("lines").alias("lines"), F.count("*").alias("with_category"), F.count_if("is_first").alias("orders"),
+                   F.sum("price").alias("price")))
+    orders_of = F.when(F.grouping("product_category_name") == 1, F.sum("orders")).otherwise(F.sum("with_category"))
+    return (finest.cube(*dimensions.values())
             .agg(*[(F.grouping(c) == 1).alias(name) for name, c in dimensions.items()],
-                 F.sum("lines").alias("lines"), F.count_distinct("order_id").alias("orders"), money_sum("price").cast(MONEY_SUM).alias("revenue"))
+                 F.sum("lines").alias("lines"), orders_of.alias("orders"), money_sum("price").cast(MONEY_SUM).alias("revenue"))
             .select(*dimensions, *dimensions.values(), "lines", "orders", "revenue"))
 
 

@@ -53,6 +53,16 @@ def test_sales_breakdown(spark):
     assert found[True, True, False, None, None, "toys"] == (3, 2, Decimal(20))
 
 
+def test_sales_subtotals_come_from_totals_and_not_from_single_orders(spark, capsys):
+    clean = cleaning.clean_orders(orders(spark, [("A", "c1", "x", "2020-01-09 00:00:00", None, 1)]))
+    items = spark.createDataFrame([("A", "p1", 10.0)], "order_id string, product_id string, price double")
+    products = spark.createDataFrame([("p1", "toys")], "product_id string, product_category_name string")
+    customers = spark.createDataFrame([("c1", "SP")], "customer_id string, customer_state string")
+    insights.sales_breakdown(items, clean, products, customers).explain()
+    copied = [line for line in capsys.readouterr().out.splitlines() if "Expand" in line]
+    assert copied and not any("order_id" in line for line in copied)
+
+
 def test_a_merge_that_stops_before_the_switch_changes_nothing(spark, scratch_dir, monkeypatch):
     early = [(f"o{i}", "c", "shipped", "2020-01-01 00:00:00", None, i) for i in range(20)]
     late = [("o3", "c", "canceled", "2020-01-01 00:00:00", None, 50), ("new", "c", "shipped", "2020-01-01 00:00:00", None, 51)]
