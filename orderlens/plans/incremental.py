@@ -8,7 +8,8 @@ table as it was; one that runs twice changes nothing.
 
 Enriched orders also keep how many lines each product was sold on.  A merge adds the lines of
 its batch to these counts, and so gets exact size thresholds without counting old lines again.
-Every batch has a name, by which a repeated one is known.
+Every batch has a name, by which a repeated one is known.  Orders that come out as they are
+stored are not written again.
 """
 
 from __future__ import annotations
@@ -71,9 +72,10 @@ def _switch(spark: SparkSession, path: str, number: int, buckets: int, batches:
 def _write(df: DataFrame, path: str, buckets: int) -> dict[int, str]:
     """Write rows as a new batch of bucket folders; returns the batch of each bucket."""
     batch = uuid.uuid4().hex
-    rows = df.withColumn("bucket", bucket_of("order_id", buckets))
-    rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/data/batch={batch}")
-    return {r["bucket"]: batch for r in rows.select("bucket").distinct().collect()}
+    folder = f"{path}/data/batch={batch}"
+    rows = df.withColumn("bucket", bucket_of("order_id", buckets)).repartition("bucket")
+    rows.write.option("compression", "zstd").partitionBy("bucket").parquet(folder)
+    return {r["bucket"]: batch for r in df.sparkSession.read.schema("bucket int").parquet(folder).distinct().collect()}
 
 
 def _store(df: DataFrame, path: str, sizes: _Sizes = _Sizes()) -> None:
@@ -103,8 +105,8 @@ def _merge(spark: SparkSession, path: str, keys: DataFrame, merge, sizes: _Sizes
     current = {r["bucket"]: r["batch"] for r in version if r["bucket"] is not None}
     touched = {r[0] for r in keys.select(bucket_of("order_id", buckets)).distinct().collect()}
     if touched:
-        replacement = materialize(merge(lambda schema: _read(
-            spark, path, schema, {b: batch for b, batch in current.items() if b in touched})), "merged-orders")
+        replacement = merge(lambda schema: _read(
+            spark, path, schema, {b: batch for b, batch in current.items() if b in touched}))
         current = {b: batch for b, batch in current.items() if b not in touched} | _write(replacement, path, buckets)
     _switch(spark, path, version[0]["number"] + 1, buckets, current, sizes)
 
@@ -182,6 +184,11 @@ def _between_thresholds(col: str, old: float | None, new: float | None):
     return (F.col(col) > F.lit(lo)) & (F.col(col) <= F.lit(hi))
 
 
+def _fingerprint(columns: list[str]):
+    """A hash of a row; hashes pass over NULLs, so their places are hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: DataFrame, products: DataFrame,
                     late_orders: DataFrame, late_items: DataFrame, name: str) -> None:
     """Bring stored enriched orders up to date after the batch ``name`` of late orders and lines arrived.
@@ -189,7 +196,9 @@ def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: Da
     ``orders`` and ``items`` are all raw rows so far (early and late); ``late_items`` are lines
     that no batch of another name held.  The thresholds come from the stored line counts and the
     late lines.  The orders to recompute are those touched by the late batch, and those with a
-    product whose outlier verdict differs between the stored and the new thresholds.
+    product whose outlier verdict differs between the stored and the new thresholds.  Of these, only
+    the ones that differ from their stored row are merged: a repeated batch is computed again, but
+    finds nothing to write.
     """
     old = _version(spark, path)[0]
     counts = _add_counts(spark, path, old["counts"], name, late_items)
@@ -204,5 +213,9 @@ def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: Da
     clean = cleaning.clean_orders(orders.join(affected, "order_id", "left_semi"))
     lines = enrichment.order_lines(items.join(affected, "order_id", "left_semi"), products)
     recomputed = enrichment.assemble(clean, enrichment.order_metrics(enrichment.flag_lines(lines, t))).select(*ENRICHED_ORDER_COLUMNS)
-    _merge(spark, path, affected, lambda stored: stored(recomputed.schema).join(affected, "order_id", "left_anti")
-           .select(*ENRICHED_ORDER_COLUMNS).unionByName(recomputed), _Sizes(t.weight_p99, t.volume_p99, counts))
+    fingerprint = _fingerprint(ENRICHED_ORDER_COLUMNS)
+    held = read_stored(spark, path, ENRICHED_ORDER_COLUMNS).select("order_id", fingerprint.alias("held"))
+    changed = materialize(recomputed.join(held, "order_id", "left").where(~fingerprint.eqNullSafe(F.col("held")))
+                          .select(*ENRICHED_ORDER_COLUMNS), "changed-orders")
+    _merge(spark, path, changed, lambda stored: stored(changed.schema).join(changed.select("order_id"), "order_id", "left_anti")
+           .select(*ENRICHED_ORDER_COLUMNS).unionByName(changed), _Sizes(t.weight_p99, t.volume_p99, counts))

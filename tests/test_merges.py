@@ -48,3 +48,19 @@ def test_thresholds_of_merges_come_from_stored_counts(spark, scratch_dir, monkey
         assert diff(stored, want.enriched.collect()) == ""
         version = incremental._version(spark, path)[0]
         assert (version["weight_p99"], version["volume_p99"]) == (want.thresholds.weight_p99, want.thresholds.volume_p99)
+
+
+def test_a_repeated_batch_writes_no_orders(spark, scratch_dir):
+    products = spark.createDataFrame([("p1", "toys", 1.0, 1.0, 1.0, 1.0)], PRODUCTS)
+    orders, items = _orders(spark, range(4)), _items(spark, [("o1", "p1"), ("o2", "p1")])
+    path = f"{scratch_dir}/enriched"
+    incremental.store_enriched(spark, enrichment.enrich_orders(cleaning.clean_orders(orders), items, products), path)
+    late_orders, late_items = _orders(spark, range(4, 6)), _items(spark, [("o4", "p1"), ("o1", "p1")])
+    written = []
+    for _ in range(2):
+        incremental.update_enriched(spark, path, orders.union(late_orders), items.union(late_items), products, late_orders,
+                                    late_items, "late")
+        written.append({r["batch"] for r in incremental._version(spark, path)})
+    assert written[0] == written[1]
+    stored = {r.order_id: r.items_count for r in incremental.read_stored(spark, path, ENRICHED_ORDER_COLUMNS).collect()}
+    assert stored == {"o0": 0, "o1": 2, "o2": 1, "o3": 0, "o4": 1, "o5": 0}
