@@ -149,7 +149,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", key: str = "doc_id
     whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
     marked = _marked(whole, F.col(f"doc.`{key}`"), found.select("id"))  # only texts to cut have to meet their spans
     body = F.col(f"doc.`{text}`")
-    cut = (marked.where("marked").join(found, F.col(f"doc.`{key}`") == F.col("id"), "left")
+    # Stored spans take some 25 times their size in memory, so the size of their files must not decide on a broadcast.
+    cut = (marked.where("marked").join(found.hint("merge"), F.col(f"doc.`{key}`") == F.col("id"), "left")
            .select("doc", F.when(F.col("spans").isNotNull(), _without(body, F.col("spans"))).alias("lines")))
 
     def result(rows: DataFrame, new_text: Column, lines_cut: Column) -> DataFrame:

@@ -107,6 +107,14 @@ def test_passages_inside_longer_lines_are_cut(documents):
         assert (found[i].text, found[i].cut) == (" ".join(sentences(name, 2)) + "\n" + sentences(name * 3, 1)[0], 2)
 
 
+def test_texts_meet_their_cuts_without_a_broadcast(documents, capsys):
+    rows = [(i, "\n".join([*sentences("xyz"[i], 2), *sentences("p", 1)])) for i in range(3)]
+    cut = line_dedup.drop_recurring_lines(documents(rows))
+    cut.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 1
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: rows[0][1], **{i: "\n".join(sentences("xyz"[i], 2)) for i in (1, 2)}}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (50, None), (130, 131), (131, 129)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
