@@ -75,7 +75,9 @@ def _write(df: DataFrame, path: str, buckets: int) -> dict[int, str]:
     folder = f"{path}/data/batch={batch}"
     rows = df.withColumn("bucket", bucket_of("order_id", buckets)).repartition("bucket")
     rows.write.option("compression", "zstd").partitionBy("bucket").parquet(folder)
-    return {r["bucket"]: batch for r in df.sparkSession.read.schema("bucket int").parquet(folder).distinct().collect()}
+    # A bucket has one file at most, and the folder it lies in names the bucket, so no row is read again.
+    files = df.sparkSession.read.schema("bucket int").parquet(folder).inputFiles()
+    return {int(file.split("/")[-2].removeprefix("bucket=")): batch for file in files}
 
 
 def _store(df: DataFrame, path: str, sizes: _Sizes = _Sizes()) -> None:
@@ -208,6 +210,8 @@ def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: Da
                              | _between_thresholds("item_volume_cm3", old["volume_p99"], t.volume_p99))
     touched = late_orders.select("order_id").unionByName(late_items.select("order_id"))
     if not flips.isEmpty():
+        # Stored, they are known to be few, so that Spark sends them to the lines instead of shuffling all lines.
+        flips = materialize(flips.select("product_id"), "flipped-products")
         touched = touched.unionByName(items.join(flips, "product_id", "left_semi").select("order_id"))
     affected = materialize(touched.where(F.col("order_id").isNotNull()).distinct(), "affected-orders")
     clean = cleaning.clean_orders(orders.join(affected, "order_id", "left_semi"))
@@ -216,6 +220,12 @@ def update_enriched(spark: SparkSession, path: str, orders: DataFrame, items: Da
     fingerprint = _fingerprint(ENRICHED_ORDER_COLUMNS)
     held = read_stored(spark, path, ENRICHED_ORDER_COLUMNS).select("order_id", fingerprint.alias("held"))
     changed = materialize(recomputed.join(held, "order_id", "left").where(~fingerprint.eqNullSafe(F.col("held")))
-                          .select(*ENRICHED_ORDER_COLUMNS), "changed-orders")
-    _merge(spark, path, changed, lambda stored: stored(changed.schema).join(changed.select("order_id"), "order_id", "left_anti")
-           .select(*ENRICHED_ORDER_COLUMNS).unionByName(changed), _Sizes(t.weight_p99, t.volume_p99, counts))
+                          .select(*ENRICHED_ORDER_COLUMNS, F.col("held").isNotNull().alias("is_held")), "changed-orders")
+
+    def merge(stored):
+        # Most changed orders are new and replace no stored row. Where the others are few, the stored rows are not shuffled to find them.
+        replaced = materialize(changed.where("is_held").select("order_id"), "replaced-orders")
+        new = changed.select(*ENRICHED_ORDER_COLUMNS)
+        return stored(new.schema).join(replaced, "order_id", "left_anti").select(*ENRICHED_ORDER_COLUMNS).unionByName(new)
+
+    _merge(spark, path, changed, merge, _Sizes(t.weight_p99, t.volume_p99, counts))

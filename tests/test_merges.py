@@ -64,3 +64,28 @@ def test_a_repeated_batch_writes_no_orders(spark, scratch_dir):
     assert written[0] == written[1]
     stored = {r.order_id: r.items_count for r in incremental.read_stored(spark, path, ENRICHED_ORDER_COLUMNS).collect()}
     assert stored == {"o0": 0, "o1": 2, "o2": 1, "o3": 0, "o4": 1, "o5": 0}
+
+
+def test_a_merge_looks_only_for_stored_rows_that_it_replaces(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 2)
+    products = spark.createDataFrame([("p1", "toys", 1.0, 1.0, 1.0, 1.0), ("p2", "toys", 9.0, 1.0, 1.0, 1.0)], PRODUCTS)
+    no_id = _orders(spark, [99]).selectExpr("ingest_line", "cast(null as string) order_id", "* except (ingest_line, order_id)")
+    orders, items = _orders(spark, range(6)).union(no_id), _items(spark, [("o1", "p1"), ("o2", "p2"), (None, "p1")])
+    path = f"{scratch_dir}/enriched"
+    incremental.store_enriched(spark, enrichment.enrich_orders(cleaning.clean_orders(orders), items, products), path)
+    # o1 gets a line, o4 comes again unchanged, o6 and o7 are new, o6 twice.
+    late_orders, late_items = _orders(spark, [4, 6, 6, 7]), _items(spark, [("o1", "p1"), ("o6", "p1"), ("o6", "p1"), ("o7", None)])
+    orders, items = orders.union(late_orders), items.union(late_items)
+    written, store = {}, incremental.materialize
+    monkeypatch.setattr(incremental, "materialize", lambda df, name: written.setdefault(name, store(df, name)))
+    incremental.update_enriched(spark, path, orders, items, products, late_orders, late_items, "late")
+    assert {r.order_id for r in written["replaced-orders"].collect()} == {"o1"}
+    stored = incremental.read_stored(spark, path, ENRICHED_ORDER_COLUMNS).collect()
+    assert diff(stored, enrichment.enrich_orders(cleaning.clean_orders(orders), items, products).enriched.collect()) == ""
+
+
+def test_written_buckets_are_those_that_hold_rows(spark, scratch_dir):
+    rows = spark.range(50).selectExpr("concat('o', id) order_id")
+    found = incremental._write(rows, scratch_dir, 40)
+    assert set(found) == {r[0] for r in rows.select(incremental.bucket_of("order_id", 40)).collect()}
+    assert incremental._write(rows.limit(0), scratch_dir, 40) == {}
