@@ -57,16 +57,20 @@ def staging_row_counts(spark: SparkSession, database: str = DEFAULT_DATABASE) ->
                    .select(F.lit(t).alias("table_name"), "row_count") for t in STAGING_TABLES])
 
 
-def staging_check_report(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Nine (check_name, value) text rows over the staging tables."""
+def staging_check_report(spark: SparkSession, database: str = DEFAULT_DATABASE, counts: DataFrame | None = None) -> DataFrame:
+    """Nine (check_name, value) text rows over the staging tables.
+
+    ``counts`` are the row counts that :func:`load_staging` returned; without them the tables are counted here.
+    """
     t = {name: spark.table(qualified(database, name)) for name in STAGING_TABLES}
     revenue, orders, customers = t["stg_order_revenue"], t["stg_orders"], t["stg_customers"]
     checks = [spark.range(1).select(F.lit("current_database").alias("check_name"),
                                     F.lit(database).alias("value"))]
-    for name, df in t.items():
-        checks.append(df.agg(F.count(F.lit(1)).cast("string").alias("value"))
-                      .select(F.lit(f"{name}_rows").alias("check_name"), "value"))
-    checks.append(revenue.agg(F.count_if(F.col("order_id").isNull()).cast("string").alias("value"))
+    counts = staging_row_counts(spark, database) if counts is None else counts
+    checks.append(counts.select(F.concat("table_name", F.lit("_rows")).alias("check_name"),
+                                F.col("row_count").cast("string").alias("value")))
+    # As a filter, the condition reaches the files, and those without a missing id are passed over.
+    checks.append(revenue.where("order_id is null").agg(F.count(F.lit(1)).cast("string").alias("value"))
                   .select(F.lit("missing_order_id").alias("check_name"), "value"))
     checks.append(repeated_keys(revenue, ["order_id"])
                   .select(F.lit("duplicate_order_ids_count").alias("check_name"),

@@ -6,7 +6,7 @@ import pytest
 from compare import diff
 from orderlens.operators.profile import leading_files
 from orderlens.plans import publish, staging
-from orderlens.sources.catalog import qualified
+from orderlens.sources.catalog import qualified, replace_contents
 from orderlens.sources.files import read_csv, write_csv
 
 SCHEMA = ("id string, note string, t timestamp_ntz, amount decimal(28,2), share double, n bigint, "
@@ -100,6 +100,19 @@ def test_staging_load_is_repeatable_and_checked(spark):
     assert (summary.order_rows, summary.total_revenue, summary.avg_order_revenue) == (2, Decimal("15.00"), 7.5)
 
 
+def test_staging_report_looks_for_missing_ids_only_where_files_hold_some(spark):
+    customers, products, orders, enriched = _staging_inputs(spark)
+    db = "staging_missing"
+    counts = staging.load_staging(spark, customers, products, orders, enriched, db)
+    # A row without an id, which a load would refuse, put into the table past the check.
+    replace_contents(spark.createDataFrame([(None,), ("o1",), (None,)], "order_id string")
+                     .selectExpr("order_id", "1.0 order_revenue", "1.0 total_freight", "1 items_count", "1.0 avg_item_price"), db, "stg_order_revenue")
+    report = staging.staging_check_report(spark, db)
+    assert dict(report.collect()).items() >= {"missing_order_id": "2", "stg_order_revenue_rows": "3"}.items()
+    assert "PushedFilters: [IsNull(order_id)]" in report._jdf.queryExecution().executedPlan().toString()
+    assert dict(staging.staging_check_report(spark, db, counts).collect())["stg_order_revenue_rows"] == "2"  # as they were loaded
+
+
 def test_staging_refuses_repeated_revenue_keys(spark):
     import pytest
 
