@@ -43,7 +43,9 @@ def key_census(tables: Sequence[TableKeys]) -> DataFrame:
         tags = [_tag(name, columns, 1) for name, columns in table.owns.items()]
         tags += [_tag(name, columns, 0) for name, columns in table.refers.items()]
         tags += [F.when(broken, _tag(name, [], 1)) for name, broken in table.rules.items()]
-        tagged.append(table.rows.select(F.inline(F.array_compact(F.array(*tags)))))
+        # Rules that a row does not break give rows without a name. They are dropped here and not inside
+        # the array, since Spark does not compile what a higher-order function works on.
+        tagged.append(table.rows.select(F.inline(F.array(*tags))).where("name is not null"))
     return union_all(tagged).groupBy("name", "value").agg(F.sum("owned").alias("owned"), F.sum("referred").alias("referred"))
 
 

@@ -27,3 +27,10 @@ def test_a_missing_value_is_no_orphan_where_a_parent_misses_it_too(spark):
 def test_raw_validation_reads_each_table_once(spark, data_dir):
     plan = raw_validation(RawTables(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 4
+    assert "lambda" not in plan  # which Spark would not compile
+
+
+def test_rules_over_missing_values_hold_for_no_row(spark):
+    rows = spark.createDataFrame([(None, None), (None, None), ("a", 1)], "k string, n int")
+    facts = key_facts(key_census([TableKeys(rows, owns={"k": ["k"]}, rules={"small": F.col("n") < 1, "one": F.col("n") == 1})]), ["k", "small", "one"])
+    assert [(r.name, r.owned_rows, r.repeated_keys) for r in facts.collect()] == [("k", 3, 1), ("small", 0, 0), ("one", 1, 0)]
